@@ -1,9 +1,10 @@
 """DuckDB SQL that states the expected result of jobs, used to test them.
 
-Each ``<job>.sql`` file holds one query body. Bodies may refer to the shared
-common table expressions in ``_canonical.sql`` (canonical history rows),
-``_latest.sql`` (current merchant record) and ``_silver.sql`` (scored Silver);
-:func:`oracle_query` prepends the ones a body uses.
+Each ``<job>.sql`` file holds one query over the project tables, registered as
+views under their names. Bodies may refer to shared common table expressions:
+``canonical`` (canonical history rows), ``latest`` (current merchant record),
+``silver`` (scored history), and ``canonical_holdout`` / ``silver_holdout`` for
+the held-out export. :func:`oracle_query` prepends the ones a body uses.
 """
 
 from __future__ import annotations
@@ -11,42 +12,46 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_SHARED = ["canonical", "latest", "silver"]
-_DEPENDS = {"canonical": [], "latest": [], "silver": ["canonical", "latest"]}
+# name -> (template file, substitutions, dependencies)
+_CTES = {
+    "canonical": ("_canonical", {"history": "txn_history"}, []),
+    "canonical_holdout": ("_canonical", {"history": "txn_holdout"}, []),
+    "latest": ("_latest", {}, []),
+    "silver": ("_silver", {"canonical": "canonical"}, ["canonical", "latest"]),
+    "silver_holdout": ("_silver", {"canonical": "canonical_holdout"}, ["canonical_holdout", "latest"]),
+}
 
 
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def _uses(body: str, cte: str) -> bool:
-    return re.search(rf"\b{cte}\b", body) is not None
-
-
-def oracle_query(name: str, history_table: str = "txn_history") -> str:
+def oracle_query(name: str) -> str:
     """Self-contained SQL for job ``name``; shared CTEs are prepended as needed."""
     body = _read(name).strip().rstrip(";")
     needed: list[str] = []
 
     def need(cte: str) -> None:
-        for dep in _DEPENDS[cte]:
+        for dep in _CTES[cte][2]:
             need(dep)
         if cte not in needed:
             needed.append(cte)
 
-    for cte in _SHARED:
-        if _uses(body, cte):
+    for cte in _CTES:
+        if re.search(rf"\b{cte}\b", body):
             need(cte)
     if not needed:
         return body
-    ctes = []
+    parts = []
     for cte in needed:
-        text = _read(f"_{cte}").strip().rstrip(";").replace("{history}", history_table)
-        ctes.append(f"{cte} AS (\n{text}\n)")
-    if body.lstrip().upper().startswith("WITH "):
-        body = body.lstrip()[5:]
-        return "WITH " + ",\n".join(ctes) + ",\n" + body
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+        template, subs, _ = _CTES[cte]
+        text = _read(template).strip().rstrip(";")
+        for key, value in subs.items():
+            text = text.replace("{" + key + "}", value)
+        parts.append(f"{cte} AS (\n{text}\n)")
+    if body[:5].upper() == "WITH ":
+        return "WITH " + ",\n".join(parts) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(parts) + "\n" + body
 
 
 def oracle_queries() -> dict[str, str]:
