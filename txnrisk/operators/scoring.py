@@ -109,6 +109,33 @@ def build_silver(
     return scored.select(*SILVER_COLUMNS, batch_col, *keep)
 
 
+def rescore_velocity(
+    silver: DataFrame, counts: DataFrame, rules: RuleConfig = DEFAULT_RULES, batch_col: str = "batch_id"
+) -> DataFrame:
+    """Replace velocity, signals and score of Silver rows whose (batch, card) appears in ``counts``.
+
+    ``counts`` comes from :func:`silver_velocity_counts`. Rows without a
+    matching key keep their values; the column order is unchanged.
+    """
+    cols = silver.columns
+    keyed = silver.select("*", *_velocity_key(F.col(batch_col), F.col("cc_num_hash")))
+    fresh = counts.withColumnRenamed("txn_count_in_batch", "_new_count")
+    joined = keyed.join(fresh, on=["_vk_batch", "_vk_card"], how="left")
+    updated = joined.withColumn(
+        "txn_count_in_batch", F.coalesce(F.col("_new_count"), F.col("txn_count_in_batch"))
+    ).drop("_new_count", "_vk_batch", "_vk_card", *SIGNAL_COLUMNS, "risk_score_computed", "fraud_flag")
+    return signal_flags(updated, rules).select(*cols)
+
+
+def silver_velocity_counts(silver: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Velocity counts (non-null ids per batch and card hash) recomputed from Silver rows."""
+    return (
+        silver.select(*_velocity_key(F.col(batch_col), F.col("cc_num_hash")), F.col("transaction_id"))
+        .groupBy("_vk_batch", "_vk_card")
+        .agg(F.count("transaction_id").cast("int").alias("txn_count_in_batch"))
+    )
+
+
 def with_event_batches(txns: DataFrame, slot_seconds: int, batch_col: str = "batch_id") -> DataFrame:
     """Add ``batch_col``: the event-time slot of each row (null when the time is unreadable)."""
     from txnrisk.functions.timefmt import event_slot

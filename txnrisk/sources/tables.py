@@ -49,6 +49,8 @@ def write_table(
     fmt: str = "parquet",
 ) -> None:
     """Write a layer table (append by default)."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -60,12 +60,19 @@ def read_topic_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*TOPIC_COLUMNS)
 
 
-def stream_topic_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream Kafka-shaped topic records landed as Parquet files (an offline stand-in for Kafka)."""
-    reader = spark.readStream.schema(TOPIC_RECORD_DDL)
+def stream_topic_records(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, glob: str | None = None
+) -> DataFrame:
+    """Stream Kafka-shaped topic records landed as Parquet files in ``folder`` (an offline stand-in for Kafka).
+
+    ``glob`` restricts the files read (for a folder that also holds other tables).
+    """
+    reader = spark.readStream.schema(TOPIC_RECORD_DDL).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(folder)
 
 
 def stream_kafka_topic(
