@@ -90,6 +90,34 @@ def quantile_points(df: DataFrame, keys: list[str], value: str, probs: list[floa
     )
 
 
+def global_ranks(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` with ``_rank``: each row's 0-based position in the total order ``order``.
+
+    The frame is range-partitioned and sorted by Spark, numbered inside each
+    partition and checkpointed; one small row per partition gives the offsets,
+    which are broadcast back. No task holds more than its own partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    numbered = (
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    parts = sorted(
+        (r["_pid"], r["_n"], r["_first"])
+        for r in numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")).collect()
+    )
+    offsets, seen = [], 0
+    for pid, n, first in parts:
+        offsets.append((pid, seen - first))
+        seen += n
+    shift = spark.createDataFrame(offsets, "_pid int, _shift bigint")
+    ranked = numbered.join(F.broadcast(shift), on="_pid", how="inner")
+    return ranked.withColumn("_rank", F.col("_row") + F.col("_shift")).drop("_pid", "_row", "_shift")
+
+
 def linear_interpolation(lo: Column, hi: Column, frac: Column) -> Column:
     """Linear interpolation between neighbouring ranks, evaluated as numpy does it."""
     diff = hi - lo

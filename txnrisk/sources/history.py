@@ -66,13 +66,24 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = Non
     return df
 
 
+# Marker written for null values, so empty text and null stay distinct in CSV.
+CSV_NULL = "\\N"
+
+
 def write_clean_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed CSV copy without an index column; quotes keep multi-line values intact."""
+    """Write a headed CSV copy without an index column.
+
+    Values are written as stored: no trimming of leading or trailing spaces,
+    quotes around values holding line breaks, and nulls as ``\\N`` so they stay
+    apart from empty text.
+    """
     (
         df.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
-        .option("quoteAll", True)
+        .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -84,6 +95,7 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("enforceSchema", False)
         .csv(path)
     )
