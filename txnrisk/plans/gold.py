@@ -28,7 +28,9 @@ def refresh_gold_tables(spark: SparkSession, silver_df: DataFrame, lake: Lake) -
 
     Returns the locations written, including ``gold_check_report``.
     """
-    write_table(silver_df, lake.silver_transactions, mode="overwrite", partition_by=["batch_id"])
+    # A full refresh rewrites Silver whole; it is stored unpartitioned because six-hour
+    # batch partitions would mean thousands of small folders per year of history.
+    write_table(silver_df, lake.silver_transactions, mode="overwrite")
     stored_silver = read_table(spark, lake.silver_transactions)
     stg = star.stg_transactions(stored_silver)
     stg.createOrReplaceTempView(STAGING_VIEW)

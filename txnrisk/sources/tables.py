@@ -92,5 +92,5 @@ def create_layers(spark: SparkSession, lake: Lake) -> None:
     cols = ", ".join(f"`{c}` {silver_types[c]}" for c in SILVER_COLUMNS)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS silver.transactions_enriched ({cols}, batch_id bigint) "
-        f"USING parquet PARTITIONED BY (batch_id) LOCATION '{lake.silver_transactions}'"
+        f"USING parquet LOCATION '{lake.silver_transactions}'"
     )
