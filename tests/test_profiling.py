@@ -93,3 +93,10 @@ def test_pii_audit_finds_clear_lines_and_card_leaks(spark):
     )
     out = profiling.silver_pii_audit(df).collect()[0]
     assert (out["rows_checked"], out["unmasked_rows"], out["card_number_leaks"]) == (3, 2, 2)
+
+
+def test_keep_frequent_is_a_semi_join(spark):
+    rows = [{"merchant": "A"}] * 3 + [{"merchant": "B"}] * 2 + [{"merchant": None}] * 5
+    kept = profiling.keep_frequent(txns(spark, *rows), "merchant", 3).collect()
+    assert [r["merchant"] for r in kept] == ["A", "A", "A"]
+    assert profiling.preview(txns(spark, *rows), 5).count() == 5

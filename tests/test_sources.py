@@ -127,3 +127,28 @@ def test_topic_parse_counts_match_records(spark, sf001):
     parsed = parse_transactions(records)
     assert parsed.count() == records.count()
     assert parsed.filter(F.col("transaction_id").isNull()).count() > 0
+
+
+def test_merchant_topic_values_parse_as_arrays_or_objects(spark):
+    from txnrisk.sources.topic import parse_merchant_updates
+
+    one = '{"merchant": "A", "risk_score": 5, "is_blacklisted": true, "last_flagged_date": null, ' \
+          '"compliance_status": "clear", "last_updated": "2025-01-01T00:00:00"}'
+    values = [f"[{one}, {one.replace('A', 'B')}]", one, "not json", "[]", '[{"merchant": "C"']
+    out = parse_merchant_updates(messages(spark, *values)).collect()
+    merchants = [r["merchant"] for r in out]
+    assert merchants.count("A") == 2 and merchants.count("B") == 1
+    assert sum(1 for r in out if r["merchant"] is None) == 2
+    assert len(out) == 5
+
+
+def test_layers_are_created_once_and_kept(spark, tmp_path):
+    from txnrisk.sources.tables import Lake, create_layers, write_table
+
+    lake = Lake(str(tmp_path / "lake"))
+    create_layers(spark, lake)
+    rows = txns(spark, {}).drop("batch_id")
+    write_table(rows, lake.bronze_transactions)
+    create_layers(spark, lake)
+    assert spark.table("bronze.transactions").count() == 1
+    assert spark.table("silver.transactions_enriched").columns[-1] == "batch_id"

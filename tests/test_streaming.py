@@ -147,3 +147,22 @@ def test_merchant_feed_takes_at_most_ten_files_per_batch_and_each_once(spark, tm
     assert len(counts) >= 3 and max(counts) <= 10
     assert sorted(r["merchant"] for r in valid.collect()) == sorted(f"M{i}" for i in range(23) if i not in (3, 5))
     assert [r["file_path"] for r in rejects.collect()] == ["dz/2025/01/05/merchant_batch_5.json"]
+
+
+def test_bronze_merchant_updates_stream_appends_every_record_once(spark, tmp_path):
+    from txnrisk.streaming.bronze import start_bronze_merchant_updates
+
+    record = '{"merchant": "M%d", "risk_score": 5, "is_blacklisted": false, "last_flagged_date": null, ' \
+             '"compliance_status": "clear", "last_updated": "2025-01-01T00:00:00"}'
+    folder = str(tmp_path / "merchant_topic")
+    for i in range(3):
+        values = [(f"[{record % (10 * i)}, {record % (10 * i + 1)}]".encode(),), ((record % (10 * i + 2)).encode(),)]
+        spark.createDataFrame(values, "value binary").write.parquet(f"{folder}/part={i}")
+    lake = Lake(str(tmp_path / "lake"))
+    for trigger in (FIRST_BATCH, RUN_TO_END):
+        stream = spark.readStream.schema("value binary").option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", True).parquet(folder)
+        finish(start_bronze_merchant_updates(stream, lake.bronze_merchant_updates, lake.checkpoint("m"),
+                                             trigger_of(trigger)), trigger)
+    merchants = sorted(r["merchant"] for r in spark.read.parquet(lake.bronze_merchant_updates).collect())
+    assert merchants == sorted(f"M{10 * i + j}" for i in range(3) for j in range(3))

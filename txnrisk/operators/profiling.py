@@ -64,6 +64,27 @@ def dataset_overview(raw: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows), F.col("_rows").alias("row_count"))
 
 
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the table, for a look at its values."""
+    return df.limit(n)
+
+
+def keep_frequent(df: DataFrame, key: str, min_rows: int = 100) -> DataFrame:
+    """Rows whose ``key`` occurs on at least ``min_rows`` rows (null keys never qualify).
+
+    The key counts are aggregated map-side and the rows are kept with a
+    left-semi join, so no row is duplicated and no group is gathered whole.
+    """
+    frequent = (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= min_rows)
+        .select(key)
+    )
+    return df.join(frequent, on=key, how="left_semi")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """Names of the numeric columns, in stored order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

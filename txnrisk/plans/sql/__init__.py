@@ -3,8 +3,8 @@
 Each ``<job>.sql`` file holds one query over the project tables, registered as
 views under their names. Bodies may refer to shared common table expressions:
 ``canonical`` (canonical history rows), ``latest`` (current merchant record),
-``silver`` (scored history), and ``canonical_holdout`` / ``silver_holdout`` for
-the held-out export. :func:`oracle_query` prepends the ones a body uses.
+``silver`` (scored history), ``canonical_holdout`` / ``silver_holdout`` for
+the held-out export, and ``topic_parsed`` / ``silver_topic`` for the topic. :func:`oracle_query` prepends the ones a body uses.
 """
 
 from __future__ import annotations
@@ -12,13 +12,25 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+# Six-hour event-time batches of the history exports; one-hour broker-arrival slots of the topic.
+_EVENT_BATCH = (
+    "CAST(floor(epoch(CASE WHEN regexp_full_match(event_timestamp, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(event_timestamp, '%Y-%m-%d %H:%M:%S') END) / 21600) AS BIGINT)"
+)
+_ARRIVAL_BATCH = 'CAST(floor(epoch("timestamp") / 3600) AS BIGINT)'
+
 # name -> (template file, substitutions, dependencies)
 _CTES = {
     "canonical": ("_canonical", {"history": "txn_history"}, []),
     "canonical_holdout": ("_canonical", {"history": "txn_holdout"}, []),
+    "topic_parsed": ("_topic_parsed", {}, []),
     "latest": ("_latest", {}, []),
-    "silver": ("_silver", {"canonical": "canonical"}, ["canonical", "latest"]),
-    "silver_holdout": ("_silver", {"canonical": "canonical_holdout"}, ["canonical_holdout", "latest"]),
+    "silver": ("_silver", {"canonical": "canonical", "batch_id": _EVENT_BATCH}, ["canonical", "latest"]),
+    "silver_holdout": (
+        "_silver", {"canonical": "canonical_holdout", "batch_id": _EVENT_BATCH}, ["canonical_holdout", "latest"]
+    ),
+    "silver_topic": ("_silver", {"canonical": "topic_parsed", "batch_id": _ARRIVAL_BATCH}, ["topic_parsed", "latest"]),
 }
 
 

@@ -33,10 +33,7 @@ FROM (
                c.batch_id
         FROM (
             SELECT *,
-                   CAST(floor(epoch(CASE WHEN regexp_full_match(event_timestamp,
-                            '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-                        THEN try_strptime(event_timestamp, '%Y-%m-%d %H:%M:%S') END) / 21600) AS BIGINT)
-                       AS batch_id,
+                   {batch_id} AS batch_id,
                    trunc(date_diff('day',
                        CAST(CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                                  THEN try_strptime(dob, '%Y-%m-%d') END AS DATE),

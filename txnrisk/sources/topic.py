@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.schemas import TOPIC_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from pyspark.sql.types import ArrayType
+
+from txnrisk.schemas import MERCHANT_COLUMNS, MERCHANT_SCHEMA, TOPIC_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 # Kafka-shaped record schema used when the topic is read from files.
 TOPIC_RECORD_DDL = (
@@ -40,6 +42,21 @@ def parse_transactions(messages: DataFrame, keep: list[str] | None = None) -> Da
     return out.select(*[F.col(c) for c in (keep or [])], *cols)
 
 
+def parse_merchant_updates(messages: DataFrame) -> DataFrame:
+    """Decode merchant-topic values into the six merchant columns, one row per record.
+
+    A value may hold a JSON array of records (as the feed publishes whole files)
+    or a lone record object; both are read. An empty array holds no records. A
+    value that parses as neither gives one all-null row, so no message disappears.
+    """
+    text = F.col("value").cast("string")
+    as_array = F.from_json(text, ArrayType(MERCHANT_SCHEMA), {"mode": "PERMISSIVE"})
+    as_object = F.from_json(text, MERCHANT_SCHEMA, {"mode": "PERMISSIVE"})
+    is_array = F.coalesce(F.trim(text).startswith("["), F.lit(False)) & as_array.isNotNull()
+    records = F.when(is_array, as_array).otherwise(F.array(as_object))
+    return messages.select(F.inline(records)).select(*MERCHANT_COLUMNS)
+
+
 def encode_events(df: DataFrame, key: str = "cc_num", extra: list[str] | None = None) -> DataFrame:
     """Encode canonical rows as ``(key, value)`` messages.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.sources.topic import parse_transactions
+from txnrisk.sources.topic import parse_merchant_updates, parse_transactions
 from txnrisk.streaming.common import with_trigger
 
 
@@ -32,3 +32,22 @@ def start_bronze_transactions(
         .outputMode("append")
     )
     return with_trigger(writer, trigger).start()
+
+
+def start_bronze_merchant_updates(
+    records: DataFrame,
+    updates_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    query_name: str = "bronze_merchant_updates",
+) -> StreamingQuery:
+    """Parse merchant-topic records (arrays or lone objects) and append every record to Bronze, exactly once."""
+    writer = (
+        parse_merchant_updates(records)
+        .writeStream.format("parquet")
+        .queryName(query_name)
+        .option("path", updates_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return with_trigger(writer, trigger).start()
