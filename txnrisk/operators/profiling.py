@@ -243,9 +243,13 @@ def _top_per_column(long: DataFrame, measure: str, k: int | dict[str, int]) -> D
     w = Window.partitionBy("column_name").orderBy(F.col(measure).desc_nulls_last(), F.col("value").asc())
     if isinstance(k, dict):
         limit = F.element_at(F.create_map(*[F.lit(x) for kv in k.items() for x in kv]), F.col("column_name"))
+        largest = max(k.values())
     else:
         limit = F.lit(k)
-    return long.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= limit).drop("_rank")
+        largest = k
+    # The constant bound lets Spark keep only the top rows per column before the window shuffle.
+    ranked = long.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= largest)
+    return ranked.filter(F.col("_rank") <= limit).drop("_rank")
 
 
 DESCRIPTIVE_COLUMNS = ["category", "state", "job", "gender"]

@@ -36,7 +36,9 @@ def quantile_points(df: DataFrame, keys: list[str], value: str, probs: list[floa
     vals = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan(F.col("_v"))
     )
-    ordered = vals.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("_v").asc())
+    # A seeded random tiebreak lets range partitioning split a long run of one
+    # repeated value over several tasks; equal values are interchangeable for ranks.
+    ordered = vals.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("_v").asc(), F.rand(17))
     ranked = (
         ordered.withColumn("_pid", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
