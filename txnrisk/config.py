@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Reference date for age bands in reproducible reports.
+# Date the age bands are measured against in reproducible reports.
 REPORT_AS_OF = "2025-02-01"
 
 # Six-hour slots group the history export into batches for velocity.
@@ -58,5 +58,5 @@ RISK_BUCKET_TOP = "Very High (75-100)"
 DAY_START_HOUR = 6
 DAY_END_HOUR = 21
 
-# Largest merchant reference table that enrichment broadcasts to every task.
+# Largest current-merchant table that enrichment broadcasts to every task.
 MAX_BROADCAST_MERCHANTS = 2_000_000

@@ -60,7 +60,7 @@ MERCHANT_SCHEMA = StructType(
 )
 MERCHANT_COLUMNS = [f.name for f in MERCHANT_SCHEMA.fields]
 
-# Silver column order; the sink is positional, so this order is part of the contract.
+# Silver column order; the sink is positional, so this order is part of the table definition.
 SILVER_COLUMNS = [
     "transaction_id", "event_timestamp", "cc_num_hash", "merchant", "category",
     "amt", "customer_first_name", "customer_last_name", "gender", "street",
