@@ -54,8 +54,8 @@ def score_micro_batch(
     slot_seconds: int = TOPIC_BATCH_SECONDS,
     rules: RuleConfig = DEFAULT_RULES,
     as_of: str | date | None = None,
-) -> list[int]:
-    """Score one micro-batch into Silver; returns the slots (batch ids) it wrote."""
+) -> tuple[list[int], list[str]]:
+    """Score one micro-batch into Silver; returns the slots (batch ids) and the partition folders it wrote."""
     spark = batch.sparkSession
     checkpoint_root(spark)
     day = F.floor(F.col("batch_id") * F.lit(slot_seconds) / F.lit(86400)).cast("bigint")
@@ -80,16 +80,17 @@ def score_micro_batch(
                 .collect()
             )
             earlier = sorted((r["arrival_day"], r["epoch"]) for r in found)
+        written = _partition_paths(silver_path, [(d, epoch) for d in sorted({r["arrival_day"] for r in touched})])
         if not earlier:
             overwrite_partitions(fresh, silver_path, PARTITION_COLUMNS)
-            return slots
+            return slots, written
         previous = spark.read.option("basePath", silver_path).parquet(*_partition_paths(silver_path, earlier))
         both = fresh.unionByName(previous.select(*fresh.columns))
         counts = silver_velocity_counts(both.filter(F.col("batch_id").isin(slots)))
         # The earlier partitions are read and rewritten, so the result is checkpointed first.
         rescored = rescore_velocity(both, counts, rules).checkpoint(eager=True)
         overwrite_partitions(rescored, silver_path, PARTITION_COLUMNS)
-        return slots
+        return slots, written + _partition_paths(silver_path, earlier)
     finally:
         fresh.unpersist()
 
@@ -118,8 +119,8 @@ def start_silver(
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        slots = score_micro_batch(batch, epoch, merchant_history(), silver_path, slot_seconds, rules, as_of)
-        written = spark.read.parquet(silver_path).filter(F.col("batch_id").isin(slots))
+        slots, folders = score_micro_batch(batch, epoch, merchant_history(), silver_path, slot_seconds, rules, as_of)
+        written = spark.read.option("basePath", silver_path).parquet(*folders).filter(F.col("batch_id").isin(slots))
         metrics = batch_metrics(written).withColumn("epoch", F.lit(epoch).cast("bigint"))
         overwrite_partitions(metrics, metrics_path, ["epoch"])
         for r in read_partitions(spark, metrics_path, "epoch", [epoch]).collect():
