@@ -59,14 +59,14 @@ def enrich(txns: DataFrame, latest: DataFrame, max_broadcast_rows: int = MAX_BRO
 
 
 def enrichment_coverage(txns: DataFrame, latest: DataFrame) -> DataFrame:
-    """How many transactions found their merchant in the risk feed.
+    """How many transactions found their merchant in the risk feed (``latest`` has one row per merchant).
 
     One row: total, matched, unmatched (non-null merchant without a feed record),
     null-merchant rows and the match rate in percent (half-up, 2 places).
     """
     from txnrisk.functions.numeric import pct_half_up
 
-    known = latest.select("merchant").distinct().withColumn("_known", F.lit(True))
+    known = latest.select("merchant").withColumn("_known", F.lit(True))
     joined = txns.select("merchant").join(broadcast_if_small(known), on="merchant", how="left")
     agg = joined.agg(
         F.count(F.lit(1)).alias("total_rows"),
