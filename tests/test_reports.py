@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.rows import merchants, txns
 from txnrisk.operators import checks, evaluation, reports, star
 from txnrisk.operators.alerts import alert_records, fraud_exposure
@@ -98,7 +100,7 @@ def test_checks_pass_on_clean_and_fail_on_dirty_gold(spark):
     ))
     t = star.gold_tables(dirty)
     orphan_fact = t["fact_transactions"].unionByName(
-        t["fact_transactions"].limit(1).withColumn("customer_id", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("ghost"))
+        t["fact_transactions"].limit(1).withColumn("customer_id", F.lit("ghost"))
     )
     report = {r["check_name"]: r["failures"] for r in checks.gold_checks(t["dim_customers"], t["dim_merchants"], t["dim_time"], orphan_fact).collect()}
     assert report["unique_dim_customers_customer_id"] == 1

@@ -6,6 +6,7 @@ import os
 
 import pyspark.sql.functions as F
 import pytest
+from pyspark.sql import Window
 
 from tests.conftest import as_multiset
 from txnrisk.operators.merchants import latest_merchant_risk
@@ -13,7 +14,6 @@ from txnrisk.operators.scoring import build_silver
 from txnrisk.plans.inputs import read_input
 from txnrisk.schemas import SILVER_COLUMNS
 from txnrisk.sources.tables import Lake
-from txnrisk.sources.topic import stream_topic_records
 from txnrisk.streaming.alerts import start_fraud_alert
 from txnrisk.streaming.bronze import start_bronze_transactions
 from txnrisk.streaming.feed import start_merchant_feed, stream_landed_files
@@ -45,7 +45,7 @@ def topic_chunks(spark, sf001, tmp_path_factory):
     """The topic table split into 6 Parquet files by offset order (one landing per file)."""
     folder = str(tmp_path_factory.mktemp("topic"))
     records = read_input(spark, sf001, "txn_topic")
-    ordered = records.withColumn("_chunk", F.ntile(6).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("timestamp", "partition", "offset")))
+    ordered = records.withColumn("_chunk", F.ntile(6).over(Window.orderBy("timestamp", "partition", "offset")))
     for i in range(1, 7):
         records_i = ordered.filter(F.col("_chunk") == i).drop("_chunk")
         records_i.coalesce(1).write.parquet(os.path.join(folder, f"chunk={i:02d}"))
