@@ -100,3 +100,31 @@ def test_keep_frequent_is_a_semi_join(spark):
     kept = profiling.keep_frequent(txns(spark, *rows), "merchant", 3).collect()
     assert [r["merchant"] for r in kept] == ["A", "A", "A"]
     assert profiling.preview(txns(spark, *rows), 5).count() == 5
+
+
+def test_band_selection_and_full_sort_agree_with_numpy(spark):
+    from txnrisk.operators.quantiles import _quantile_points_by_sort, linear_interpolation, quantile_points
+
+    rng = random.Random(11)
+    rows = [("x", float(rng.choice([0, 0, 0, rng.randint(1, 9), rng.random() * 1e6]))) for _ in range(3000)]
+    rows += [("y", 7.0)] * 5 + [(None, 1.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+
+    def values(points):
+        out = points.withColumn("pv", linear_interpolation(F.col("lo"), F.col("hi"), F.col("frac"))).collect()
+        return {(r["k"], r["q"]): r["pv"] for r in out}
+
+    expected = {}
+    for key in ("x", "y", None):
+        vals = np.array([v for k, v in rows if k == key])
+        for q, p in enumerate(probs):
+            expected[(key, q)] = float(np.percentile(vals, p * 100))
+    for accuracy in (10, 1000, 100000):
+        got = values(quantile_points(df, ["k"], "v", probs, accuracy=accuracy))
+        assert got.keys() == expected.keys()
+        for k, v in expected.items():
+            assert math.isclose(got[k], v, rel_tol=1e-12, abs_tol=1e-9)
+    by_sort = values(_quantile_points_by_sort(df.withColumnRenamed("v", "_v"), ["k"], "_v", probs))
+    for k, v in expected.items():
+        assert math.isclose(by_sort[k], v, rel_tol=1e-12, abs_tol=1e-9)

@@ -2,12 +2,20 @@
 
 Exact percentiles are usually computed by buffering every distinct value of a
 group in one aggregation buffer, which does not scale for near-unique columns
-such as ids or epoch times. Instead the values are globally sorted (a
-range-partitioned shuffle that Spark spreads over all tasks), each row is
-numbered inside its partition, and the result is checkpointed so the numbering
-is stable. Per-partition row counts (one small row per partition and key) then
-locate every requested rank, and only those few rows are fetched back with a
-broadcast join. Nothing larger than the partition count reaches the driver.
+such as ids or epoch times. Here a wanted rank is found in three steps:
+
+1. one pass builds mergeable quantile sketches (``percentile_approx``) whose
+   rank error is bounded, giving for each wanted rank a narrow value bracket
+   that must contain it;
+2. one pass counts, per bracket, the rows below it and keeps only the rows
+   inside it (a band of a few ten-thousandths of the data);
+3. the band alone is globally sorted (a range-partitioned shuffle), numbered
+   and checkpointed, and the rows at the wanted ranks are fetched back with a
+   broadcast join.
+
+Should a bracket miss its rank, that key falls back to sorting all of its
+values the same way, so the result is always exact. Nothing larger than the
+number of keys and partitions reaches the driver.
 """
 
 from __future__ import annotations
@@ -23,19 +31,128 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from txnrisk.session import checkpoint_root
 
 
-def quantile_points(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+def _ranks(p: float, n: int) -> tuple[int, int, float]:
+    pos = Fraction(p) * (n - 1)
+    lo, hi = floor(pos), ceil(pos)
+    return lo, hi, float(pos - lo)
+
+
+def quantile_points(
+    df: DataFrame, keys: list[str], value: str, probs: list[float], accuracy: int = 10000
+) -> DataFrame:
     """Neighbouring order statistics for each requested probability, per key.
 
     Returns ``keys..., q, lo, hi, frac``: for probability ``probs[q]`` over the
     ``n`` non-null, non-NaN values of a key, ``lo`` and ``hi`` are the values at
     0-based ranks ``floor(p*(n-1))`` and ``ceil(p*(n-1))`` and ``frac`` is the
     fractional part of ``p*(n-1)``. Keys with no values produce no rows.
+    ``accuracy`` sets the sketch size and so the width of the sorted band.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     vals = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan(F.col("_v"))
     )
+    eps = 1.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, p + d * eps)) for p in probs for d in (-3, 3)})
+    sketch = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_probe")
+    ).collect()
+    brackets = []
+    for r in sketch:
+        at = dict(zip(probes, r["_probe"]))
+        for q, p in enumerate(probs):
+            lo, hi, frac = _ranks(p, r["_n"])
+            low_v = at[min(1.0, max(0.0, p - 3 * eps))]
+            high_v = at[min(1.0, max(0.0, p + 3 * eps))]
+            brackets.append((*[r[k] for k in keys], q, float(low_v), float(high_v), lo, hi, frac))
+    key_fields = [StructField(f.name, f.dataType, True) for f in (df.schema[k] for k in keys)]
+    schema = StructType(
+        key_fields
+        + [
+            StructField("q", IntegerType()),
+            StructField("_a", DoubleType()),
+            StructField("_b", DoubleType()),
+            StructField("_lo", LongType()),
+            StructField("_hi", LongType()),
+            StructField("frac", DoubleType()),
+        ]
+    )
+    wanted = F.broadcast(spark.createDataFrame(brackets, schema))
+    on = [vals[k].eqNullSafe(wanted[k]) for k in keys]
+    paired = vals.join(wanted, on, "inner").select(
+        *[wanted[k] for k in keys], "q", "_v", "_a", "_b", "_lo", "_hi", "frac"
+    )
+    below = paired.groupBy(*keys, "q").agg(
+        F.count_if(F.col("_v") < F.col("_a")).alias("_below"),
+        F.count_if((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b"))).alias("_inside"),
+    )
+    band = paired.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+    counts = {tuple(r[k] for k in keys) + (r["q"],): (r["_below"], r["_inside"]) for r in below.collect()}
+    hits, missed = [], set()
+    for b in brackets:
+        key, q, lo, hi = tuple(b[: len(keys)]), b[len(keys)], b[-3], b[-2]
+        under, inside = counts.get(key + (q,), (0, 0))
+        if under <= lo and hi < under + inside:
+            hits.append((key, q, lo - under, hi - under, b[-1]))
+        else:
+            missed.add(key)
+    parts = []
+    if hits:
+        parts.append(_points_in_band(band, keys, hits, schema))
+    if missed:
+        cond = None
+        for key in missed:
+            match = None
+            for k, v in zip(keys, key):
+                c = F.col(k).eqNullSafe(F.lit(v))
+                match = c if match is None else match & c
+            cond = match if cond is None else cond | match
+        parts.append(_quantile_points_by_sort(vals.filter(cond), keys, "_v", probs))
+    if not parts:
+        return spark.createDataFrame(
+            [], StructType(key_fields + [StructField("q", IntegerType()), StructField("lo", DoubleType()),
+                                         StructField("hi", DoubleType()), StructField("frac", DoubleType())])
+        )
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
+def _points_in_band(band: DataFrame, keys: list[str], hits: list, schema: StructType) -> DataFrame:
+    """Values at band-relative ranks: the band of each (key, q) is sorted and numbered globally."""
+    spark = band.sparkSession
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("q"), F.col("_v"), F.rand(17)]
+    ranked = global_ranks(band.select(*keys, "q", "_v"), order)
+    starts = ranked.groupBy(*keys, "q").agg(F.min("_rank").alias("_start"))
+    targets = []
+    for key, q, lo, hi, frac in hits:
+        targets.append((*key, q, "lo", lo, frac))
+        targets.append((*key, q, "hi", hi, frac))
+    key_fields = schema.fields[: len(keys)]
+    tschema = StructType(
+        list(key_fields)
+        + [StructField("q", IntegerType()), StructField("_role", StringType()),
+           StructField("_offset", LongType()), StructField("frac", DoubleType())]
+    )
+    wanted = spark.createDataFrame(targets, tschema)
+    on = [starts[k].eqNullSafe(wanted[k]) for k in keys] + [starts["q"] == wanted["q"]]
+    located = starts.join(F.broadcast(wanted), on, "inner").select(
+        *[wanted[k] for k in keys], wanted["q"], "_role", "frac", (F.col("_start") + F.col("_offset")).alias("_rank")
+    )
+    fetched = ranked.select("_rank", "_v").join(F.broadcast(located), "_rank", "inner")
+    return fetched.groupBy(*keys, "q").agg(
+        F.max(F.when(F.col("_role") == "lo", F.col("_v"))).alias("lo"),
+        F.max(F.when(F.col("_role") == "hi", F.col("_v"))).alias("hi"),
+        F.max("frac").alias("frac"),
+    )
+
+
+def _quantile_points_by_sort(vals: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Neighbouring order statistics from a sort of every value (the exact fallback)."""
+    spark = vals.sparkSession
+    checkpoint_root(spark)
+    vals = vals.select(*keys, F.col(value).alias("_v"))
     # A seeded random tiebreak lets range partitioning split a long run of one
     # repeated value over several tasks; equal values are interchangeable for ranks.
     ordered = vals.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("_v").asc(), F.rand(17))
@@ -67,13 +184,11 @@ def quantile_points(df: DataFrame, keys: list[str], value: str, probs: list[floa
             raise ValueError("rank out of range")
 
         for q, p in enumerate(probs):
-            pos = Fraction(p) * (total - 1)
-            lo, hi = floor(pos), ceil(pos)
-            frac = float(pos - lo)
+            lo, hi, frac = _ranks(p, total)
             targets.append((*key, q, "lo", row_at(lo), frac))
             targets.append((*key, q, "hi", row_at(hi), frac))
 
-    key_fields = [df.schema[k] for k in keys]
+    key_fields = [vals.schema[k] for k in keys]
     schema = StructType(
         [StructField(f.name, f.dataType, True) for f in key_fields]
         + [
