@@ -138,3 +138,13 @@ def test_cutoff_tradeoff_laws(spark):
     lift = evaluation.signal_lift(silver).collect()
     for signal in {r["signal"] for r in lift}:
         assert sum(r["txn_count"] for r in lift if r["signal"] == signal) == 5
+
+
+def test_empty_inputs_give_null_rates_not_errors(spark):
+    empty = silver_of(spark, {}).limit(0)
+    assert evaluation.flag_rate(empty).collect()[0]["my_detection_flag_rate_pct"] is None
+    pr = evaluation.precision_recall(empty).collect()[0]
+    assert (pr["true_positives"], pr["precision_pct"], pr["recall_pct"]) == (0, None, None)
+    assert reports.fraud_rate_by_category(empty).count() == 0
+    tradeoff = evaluation.cutoff_tradeoff(empty).collect()
+    assert len(tradeoff) == 11 and all(r["precision_pct"] is None for r in tradeoff)
