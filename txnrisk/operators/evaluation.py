@@ -133,6 +133,24 @@ def signal_lift(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_detection_quality(silver: DataFrame) -> DataFrame:
+    """Detection quality per event date: volume, flags, labels, confusion cells, precision and recall.
+
+    Rows with an unreadable event time form one null-date group. Used to watch
+    whether the rules drift from day to day.
+    """
+    from txnrisk.functions.timefmt import parse_event_time
+
+    day = F.to_date(parse_event_time(F.col("event_timestamp"))).alias("event_date")
+    daily = silver.groupBy(day).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count_if(F.col("fraud_flag")).alias("flagged_count"),
+        F.count_if(F.col("is_fraud") == 1).alias("labelled_fraud_count"),
+        *_confusion_aggs(F.col("fraud_flag"))[:3],
+    )
+    return with_precision_recall(daily).orderBy(F.col("event_date").asc_nulls_last())
+
+
 def velocity_distribution(silver: DataFrame) -> DataFrame:
     """Rows and fraud rate per card-velocity value."""
     return rate_table(silver, ["txn_count_in_batch"], count_name="txn_count").orderBy("txn_count_in_batch")

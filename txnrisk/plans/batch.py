@@ -180,6 +180,11 @@ def signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.signal_lift(silver(spark, data_dir))
 
 
+def daily_detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date of the history: flags, labels, confusion cells, precision and recall."""
+    return evaluation.daily_detection_quality(silver(spark, data_dir))
+
+
 def velocity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.velocity_distribution(silver(spark, data_dir))
 
