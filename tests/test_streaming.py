@@ -166,3 +166,22 @@ def test_bronze_merchant_updates_stream_appends_every_record_once(spark, tmp_pat
                                              trigger_of(trigger)), trigger)
     merchants = sorted(r["merchant"] for r in spark.read.parquet(lake.bronze_merchant_updates).collect())
     assert merchants == sorted(f"M{10 * i + j}" for i in range(3) for j in range(3))
+
+
+def test_drop_zone_folder_stream_validates_files(spark, tmp_path):
+    import json
+
+    from txnrisk.sources.dropzone import stream_dropzone
+
+    good = {"merchant": "Z", "risk_score": 1, "is_blacklisted": True, "last_flagged_date": "2024-01-01",
+            "compliance_status": "flagged", "last_updated": "2025-01-02T00:00:00"}
+    zone = tmp_path / "dropzone" / "2025" / "01" / "02"
+    zone.mkdir(parents=True)
+    (zone / "merchant_batch_1.json").write_text(json.dumps([good, {**good, "risk_score": "x"}], indent=2))
+    (zone / ".merchant_batch_2.json.swp").write_text(json.dumps([good]))
+    lake = Lake(str(tmp_path / "lake"))
+    q = start_merchant_feed(stream_dropzone(spark, str(tmp_path / "dropzone")), lake.bronze_merchant_updates,
+                            lake.merchant_rejects, lake.checkpoint("zone"), RUN_TO_END)
+    q.awaitTermination()
+    assert [r["merchant"] for r in spark.read.parquet(lake.bronze_merchant_updates).collect()] == ["Z"]
+    assert [r["position"] for r in spark.read.parquet(lake.merchant_rejects).collect()] == [1]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_RULES, MAX_BROADCAST_MERCHANTS, RuleConfig
 from txnrisk.functions.age import age_band
 from txnrisk.functions.privacy import card_hash, mask_lines
+from txnrisk.functions.timefmt import event_slot
 from txnrisk.operators.merchants import enrich
 from txnrisk.schemas import MASKED_COLUMNS, SIGNAL_COLUMNS, SILVER_COLUMNS
 
@@ -29,17 +30,21 @@ def _velocity_key(batch: Column, card: Column) -> list[Column]:
     ]
 
 
+def _velocity_counts(df: DataFrame, batch: Column, card: Column) -> DataFrame:
+    return (
+        df.select(*_velocity_key(batch, card), F.col("transaction_id"))
+        .groupBy("_vk_batch", "_vk_card")
+        .agg(F.count("transaction_id").cast("int").alias("txn_count_in_batch"))
+    )
+
+
 def card_velocity_counts(txns: DataFrame, batch_col: str = "batch_id") -> DataFrame:
-    """Non-null transaction ids per (batch, card hash); null batch and null card are keys too.
+    """Non-null transaction ids per (batch, card hash) of canonical rows; null batch and null card are keys too.
 
     Reads only three columns and aggregates with map-side combining, so a card
     that holds a large share of all rows is counted without gathering its rows.
     """
-    return (
-        txns.select(*_velocity_key(F.col(batch_col), card_hash(F.col("cc_num"))), F.col("transaction_id"))
-        .groupBy("_vk_batch", "_vk_card")
-        .agg(F.count("transaction_id").cast("int").alias("txn_count_in_batch"))
-    )
+    return _velocity_counts(txns, F.col(batch_col), card_hash(F.col("cc_num")))
 
 
 def _flag(cond: Column) -> Column:
@@ -129,25 +134,9 @@ def rescore_velocity(
 
 def silver_velocity_counts(silver: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Velocity counts (non-null ids per batch and card hash) recomputed from Silver rows."""
-    return (
-        silver.select(*_velocity_key(F.col(batch_col), F.col("cc_num_hash")), F.col("transaction_id"))
-        .groupBy("_vk_batch", "_vk_card")
-        .agg(F.count("transaction_id").cast("int").alias("txn_count_in_batch"))
-    )
+    return _velocity_counts(silver, F.col(batch_col), F.col("cc_num_hash"))
 
 
 def with_event_batches(txns: DataFrame, slot_seconds: int, batch_col: str = "batch_id") -> DataFrame:
     """Add ``batch_col``: the event-time slot of each row (null when the time is unreadable)."""
-    from txnrisk.functions.timefmt import event_slot
-
     return txns.withColumn(batch_col, event_slot(F.col("event_timestamp"), slot_seconds))
-
-
-__all__ = [
-    "SIGNAL_COLUMNS",
-    "build_silver",
-    "card_velocity_counts",
-    "possible_scores",
-    "signal_flags",
-    "with_event_batches",
-]
