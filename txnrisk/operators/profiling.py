@@ -186,13 +186,15 @@ def _as_text(df: DataFrame, c: str) -> Column:
 def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact number of distinct non-null values per column (text compared exactly, doubles by value)."""
     cols = columns or df.columns
-    long = _unpivot(df, cols, lambda c: _as_text(df, c)).filter(F.col("value").isNotNull())
-    per_value = long.select("column_name", "value").distinct()
-    counts = per_value.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(counts, "column_name", "left").select(
+    # A small column index rather than the column name travels through the shuffle.
+    pairs = F.array(*[F.struct(F.lit(i).alias("_c"), _as_text(df, c).alias("value")) for i, c in enumerate(cols)])
+    long = df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
+    per_value = long.distinct()
+    counts = per_value.groupBy("_c").agg(F.count(F.lit(1)).alias("distinct_count"))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_c int, column_name string")
+    return names.join(F.broadcast(counts), "_c", "left").select(
         "column_name", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count")
-    )
+    ).orderBy("_c")
 
 
 def approx_distinct_counts(
