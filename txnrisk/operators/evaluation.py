@@ -6,7 +6,7 @@ work on the tiny per-score distribution, never on the rows again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_RULES, RuleConfig
@@ -57,29 +57,23 @@ def flag_rate(silver: DataFrame) -> DataFrame:
 def cutoff_tradeoff(silver: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Confusion counts, precision and recall at every score the rules can produce, used as a cutoff.
 
-    The rows are reduced to labelled counts per score (at most 16 groups); the
-    counts at or above each cutoff then come from a running sum over that small table.
+    One pass counts, for every possible cutoff at once, the labelled rows at or
+    above it and the positives below it; the single result row is then unpivoted
+    into one row per cutoff.
     """
-    spark = silver.sparkSession
-    per_score = silver.groupBy(F.col("risk_score_computed").alias("cutoff")).agg(
-        F.count_if(F.col("is_fraud") == 1).alias("_pos"),
-        F.count_if(F.col("is_fraud") == 0).alias("_neg"),
-    )
-    grid = spark.createDataFrame([(c, 0, 0) for c in possible_scores(rules)], "cutoff int, _pos bigint, _neg bigint")
-    dist = grid.unionByName(per_score.select(F.col("cutoff").cast("int"), "_pos", "_neg")).groupBy("cutoff").agg(
-        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")
-    )
-    dist = dist.filter(F.col("cutoff").isin(possible_scores(rules)))
-    at_or_above = Window.orderBy(F.col("cutoff").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy(F.lit(1))
-    cum = dist.select(
-        "cutoff",
-        F.sum("_pos").over(at_or_above).alias("true_positives"),
-        F.sum("_neg").over(at_or_above).alias("false_positives"),
-        F.sum("_pos").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_all_pos"),
-    )
-    cum = cum.withColumn("false_negatives", F.col("_all_pos") - F.col("true_positives"))
-    return with_precision_recall(cum).select(*_TRADEOFF_COLUMNS).orderBy("cutoff")
+    score, label = F.col("risk_score_computed"), F.col("is_fraud")
+    cells = []
+    for c in possible_scores(rules):
+        cells.append(
+            F.struct(
+                F.lit(c).alias("cutoff"),
+                F.count_if((score >= c) & (label == 1)).alias("true_positives"),
+                F.count_if((score >= c) & (label == 0)).alias("false_positives"),
+                F.count_if(~(score >= c) & (label == 1)).alias("false_negatives"),
+            )
+        )
+    table = silver.agg(F.array(*cells).alias("_cells")).select(F.inline("_cells"))
+    return with_precision_recall(table).select(*_TRADEOFF_COLUMNS)
 
 
 def fit_rule_cutoff(
@@ -116,22 +110,24 @@ def fit_rule_cutoff(
 def signal_lift(silver: DataFrame) -> DataFrame:
     """Fraud rate with and without each single signal.
 
-    Rows are first reduced to the (at most 16) signal combinations, then each
-    signal's two values are summed from that small table.
+    One pass computes, for each signal and value, the row count and the label
+    sum; the single result row is unpivoted and values that never occur dropped.
     """
-    combos = silver.groupBy(*SIGNAL_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("is_fraud").cast("bigint").alias("_f")
-    )
-    pairs = F.array(
-        *[F.struct(F.lit(s).alias("signal"), F.col(s).alias("flag_value")) for s in SIGNAL_COLUMNS]
-    )
-    long = combos.select(F.inline(pairs), "_n", "_f")
-    agg = long.groupBy("signal", "flag_value").agg(
-        F.sum("_n").alias("txn_count"), F.sum("_f").cast("bigint").alias("fraud_count")
-    )
-    return agg.withColumn("fraud_rate_pct", pct_half_up(F.col("fraud_count"), F.col("txn_count"))).orderBy(
-        "signal", "flag_value"
-    )
+    cells = []
+    for signal in SIGNAL_COLUMNS:
+        for value in (0, 1):
+            hit = F.col(signal) == value
+            cells.append(
+                F.struct(
+                    F.lit(signal).alias("signal"),
+                    F.lit(value).alias("flag_value"),
+                    F.count_if(hit).alias("txn_count"),
+                    F.sum(F.when(hit, F.col("is_fraud"))).cast("bigint").alias("fraud_count"),
+                )
+            )
+    table = silver.agg(F.array(*cells).alias("_cells")).select(F.inline("_cells"))
+    present = table.filter(F.col("txn_count") > 0)
+    return present.withColumn("fraud_rate_pct", pct_half_up(F.col("fraud_count"), F.col("txn_count")))
 
 
 def daily_detection_quality(silver: DataFrame) -> DataFrame:
