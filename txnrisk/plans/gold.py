@@ -7,6 +7,7 @@ tables, so every check reads stored Parquet rather than recomputing Silver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,12 @@ def refresh_gold_tables(spark: SparkSession, silver_df: DataFrame, lake: Lake) -
     stored_silver = read_table(spark, lake.silver_transactions)
     stg = star.stg_transactions(stored_silver)
     stg.createOrReplaceTempView(STAGING_VIEW)
-    written = {}
-    for name, df in star.gold_tables(spark.table(STAGING_VIEW)).items():
-        write_table(df, lake.gold(name), mode="overwrite")
-        written[name] = lake.gold(name)
+    # The four tables only read the stored Silver, so they are written as concurrent Spark jobs.
+    gold = star.gold_tables(spark.table(STAGING_VIEW))
+    with ThreadPoolExecutor(max_workers=len(gold)) as pool:
+        for done in [pool.submit(write_table, df, lake.gold(name), "overwrite") for name, df in gold.items()]:
+            done.result()
+    written = {name: lake.gold(name) for name in gold}
     tables = {name: read_table(spark, path) for name, path in written.items()}
     report = gold_checks(tables["dim_customers"], tables["dim_merchants"], tables["dim_time"], tables["fact_transactions"])
     write_table(report, lake.gold("gold_check_report"), mode="overwrite")
