@@ -17,8 +17,16 @@ def card_hash(cc_num: Column) -> Column:
 
 
 def mask_lines(text: Column, token: str = MASK_TOKEN) -> Column:
-    """Replace every non-empty line with the mask token; empty text and null stay as they are."""
-    return F.regexp_replace(text, _LINE, token)
+    """Replace every non-empty line with the mask token; empty text and null stay as they are.
+
+    Single-line values (nearly all) are decided without running the regular
+    expression; only text containing a line feed is masked line by line.
+    """
+    return (
+        F.when(text.isNull() | (text == F.lit("")), text)
+        .when(text.contains("\n"), F.regexp_replace(text, _LINE, token))
+        .otherwise(F.lit(token))
+    )
 
 
 def has_clear_line(text: Column, token: str = MASK_TOKEN) -> Column:
