@@ -127,7 +127,8 @@ def signal_lift(silver: DataFrame) -> DataFrame:
             )
     table = silver.agg(F.array(*cells).alias("_cells")).select(F.inline("_cells"))
     present = table.filter(F.col("txn_count") > 0)
-    return present.withColumn("fraud_rate_pct", pct_half_up(F.col("fraud_count"), F.col("txn_count")))
+    rated = present.withColumn("fraud_rate_pct", pct_half_up(F.col("fraud_count"), F.col("txn_count")))
+    return rated.orderBy("signal", "flag_value")
 
 
 def daily_detection_quality(silver: DataFrame) -> DataFrame:

@@ -4,3 +4,4 @@ SELECT is_fraud, count(*) AS txn_count,
        CAST(round(max(CAST(amt AS DECIMAL(38, 6))), 2) AS DOUBLE) AS max_amount
 FROM canonical
 GROUP BY is_fraud
+ORDER BY is_fraud NULLS LAST

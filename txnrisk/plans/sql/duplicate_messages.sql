@@ -6,3 +6,4 @@ FROM versions
 WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id
 HAVING sum(n) > 1
+ORDER BY copies DESC, transaction_id

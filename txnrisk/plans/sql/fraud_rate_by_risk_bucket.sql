@@ -3,3 +3,4 @@ SELECT CASE WHEN risk_score < 25 THEN 'Low (0-24)' WHEN risk_score < 50 THEN 'Me
 FROM silver
 WHERE risk_score IS NOT NULL
 GROUP BY 1
+ORDER BY risk_bucket

@@ -1,3 +1,4 @@
+SELECT * FROM (
 SELECT * FROM (SELECT 'category' AS column_name, category AS value, CAST(sum(CAST(amt AS DECIMAL(38, 6))) AS DOUBLE) / count(amt) AS avg_amount FROM canonical WHERE category IS NOT NULL GROUP BY 2
 ORDER BY avg_amount DESC NULLS LAST, value LIMIT 10)
 UNION ALL
@@ -12,3 +13,5 @@ ORDER BY avg_amount DESC NULLS LAST, value LIMIT 10)
 UNION ALL
 SELECT * FROM (SELECT 'gender' AS column_name, gender AS value, CAST(sum(CAST(amt AS DECIMAL(38, 6))) AS DOUBLE) / count(amt) AS avg_amount FROM canonical WHERE gender IS NOT NULL GROUP BY 2
 ORDER BY avg_amount DESC NULLS LAST, value LIMIT 2)
+)
+ORDER BY column_name, avg_amount DESC NULLS LAST, value
