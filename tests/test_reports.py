@@ -148,3 +148,12 @@ def test_empty_inputs_give_null_rates_not_errors(spark):
     assert reports.fraud_rate_by_category(empty).count() == 0
     tradeoff = evaluation.cutoff_tradeoff(empty).collect()
     assert len(tradeoff) == 11 and all(r["precision_pct"] is None for r in tradeoff)
+
+
+def test_alert_predicate_can_use_rule_flags(spark, sf001):
+    from txnrisk.plans.gold import fraud_alert
+
+    by_label = fraud_alert(spark, sf001).collect()[0]
+    by_flag = fraud_alert(spark, sf001, predicate=F.col("fraud_flag")).collect()[0]
+    assert by_label["send_alert"] and by_flag["send_alert"]
+    assert by_flag["high_risk_count"] != by_label["high_risk_count"]

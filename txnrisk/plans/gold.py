@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import REPORT_AS_OF
@@ -70,12 +70,18 @@ def gold_check_report(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS
     return read_table(spark, written["gold_check_report"])
 
 
-def fraud_alert(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Alert metrics over the whole fact table; an alert record is appended when one must go out."""
+def fraud_alert(
+    spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF, predicate: Column | None = None
+) -> DataFrame:
+    """Alert metrics over the whole fact table; an alert record is appended when one must go out.
+
+    ``predicate`` selects the rows that count (default: labelled fraud, ``is_fraud = 1``);
+    ``F.col("fraud_flag")`` alerts on rule flags instead.
+    """
     lake = Lake(new_run_folder(spark, "alerts"))
     fact = star.fact_transactions(star.stg_transactions(silver(spark, data_dir, as_of=as_of)))
     metrics_path = lake.gold("alert_metrics")
-    write_table(fraud_exposure(fact), metrics_path, mode="overwrite")
+    write_table(fraud_exposure(fact, predicate), metrics_path, mode="overwrite")
     metrics = read_table(spark, metrics_path)
     append_alerts(metrics, lake.gold("alerts"))
     return metrics

@@ -55,15 +55,15 @@ def run_silver_stream(spark: SparkSession, data_dir: str, slot_seconds: int = TO
     return lake
 
 
-def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming Silver over the whole topic, one row per record, with its one-hour arrival slot."""
-    lake = run_silver_stream(spark, data_dir)
+def stream_silver(spark: SparkSession, data_dir: str, slot_seconds: int = TOPIC_BATCH_SECONDS) -> DataFrame:
+    """Streaming Silver over the whole topic, one row per record, with its arrival slot (one hour by default)."""
+    lake = run_silver_stream(spark, data_dir, slot_seconds)
     return read_silver(spark, lake.silver_transactions)
 
 
-def silver_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_batch_metrics(spark: SparkSession, data_dir: str, slot_seconds: int = TOPIC_BATCH_SECONDS) -> DataFrame:
     """Rows written and flagged per Silver batch of the streamed topic."""
-    lake = run_silver_stream(spark, data_dir)
+    lake = run_silver_stream(spark, data_dir, slot_seconds)
     return batch_metrics(spark.read.parquet(lake.silver_transactions))
 
 
