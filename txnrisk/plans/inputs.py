@@ -17,6 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one project table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -26,6 +27,7 @@ def canonical(spark: SparkSession, data_dir: str, table: str = "txn_history") ->
 
 
 def merchant_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze merchant-risk history (all records, repeats and all-null rows included)."""
     return read_input(spark, data_dir, "merchant_updates")
 
 
