@@ -102,9 +102,12 @@ def test_keep_frequent_is_a_semi_join(spark):
     assert profiling.preview(txns(spark, *rows), 5).count() == 5
 
 
-def test_band_selection_and_full_sort_agree_with_numpy(spark):
+def test_band_selection_and_full_sort_agree_with_numpy(spark, monkeypatch):
+    import txnrisk.operators.quantiles as quantiles
     from txnrisk.operators.quantiles import _quantile_points_by_sort, linear_interpolation, quantile_points
 
+    monkeypatch.setattr(quantiles, "SMALL_SORT_LIMIT", 0)
+
     rng = random.Random(11)
     rows = [("x", float(rng.choice([0, 0, 0, rng.randint(1, 9), rng.random() * 1e6]))) for _ in range(3000)]
     rows += [("y", 7.0)] * 5 + [(None, 1.0), (None, 3.0)]

@@ -14,7 +14,8 @@ such as ids or epoch times. Here a wanted rank is found in three steps:
    broadcast join.
 
 Should a bracket miss its rank, that key falls back to sorting all of its
-values the same way, so the result is always exact. Nothing larger than the
+values the same way, so the result is always exact. Inputs of at most
+``SMALL_SORT_LIMIT`` values skip the sketch and are sorted directly. Nothing larger than the
 number of keys and partitions reaches the driver.
 """
 
@@ -31,6 +32,10 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from txnrisk.session import checkpoint_root
 
 
+# Up to this many values in total a plain distributed sort is cheaper than sketching.
+SMALL_SORT_LIMIT = 5_000_000
+
+
 def _ranks(p: float, n: int) -> tuple[int, int, float]:
     pos = Fraction(p) * (n - 1)
     lo, hi = floor(pos), ceil(pos)
@@ -52,6 +57,8 @@ def quantile_points(
     vals = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan(F.col("_v"))
     )
+    if vals.count() <= SMALL_SORT_LIMIT:
+        return _quantile_points_by_sort(vals, keys, "_v", probs)
     eps = 1.0 / accuracy
     probes = sorted({min(1.0, max(0.0, p + d * eps)) for p in probs for d in (-3, 3)})
     sketch = vals.groupBy(*keys).agg(
