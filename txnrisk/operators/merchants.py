@@ -32,6 +32,30 @@ def latest_merchant_risk(updates: DataFrame) -> DataFrame:
     )
 
 
+def merchant_risk_summary(updates: DataFrame) -> DataFrame:
+    """How stable each merchant's feed risk is: records, time span, score range, current score, flags.
+
+    One row per non-null merchant. ``latest_risk_score`` is the score of the
+    record :func:`latest_merchant_risk` keeps. All measures are combining
+    aggregates, so a merchant with very many records is reduced map-side.
+    """
+    best = F.max(F.struct(*[F.col(c) for c in _LATEST_ORDER]))
+    return (
+        updates.filter(F.col("merchant").isNotNull())
+        .groupBy("merchant")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("last_updated").alias("first_updated"),
+            F.max("last_updated").alias("last_updated"),
+            F.min("risk_score").alias("min_risk_score"),
+            F.max("risk_score").alias("max_risk_score"),
+            best.getField("risk_score").alias("latest_risk_score"),
+            F.count_if(F.col("is_blacklisted")).alias("blacklisted_records"),
+            F.count_distinct("compliance_status").alias("statuses"),
+        )
+    )
+
+
 def high_risk_merchants(updates: DataFrame, above: int = 70) -> DataFrame:
     """Risk records with a score strictly above ``above``, over the whole history."""
     return updates.filter(F.col("risk_score") > above).select("merchant", "risk_score")

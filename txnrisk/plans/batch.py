@@ -18,6 +18,7 @@ from txnrisk.operators.merchants import (
     enrichment_coverage as _coverage,
     high_risk_merchants as _high_risk,
     latest_merchant_risk as _latest,
+    merchant_risk_summary as _risk_summary,
 )
 from txnrisk.plans.inputs import canonical, merchant_updates, read_input, silver
 from txnrisk.schemas import TRANSACTION_COLUMNS
@@ -36,6 +37,11 @@ def latest_merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest(merchant_updates(spark, data_dir))
 
 
+def merchant_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: feed records, time span, score range, current score, blacklisted records, statuses."""
+    return _risk_summary(merchant_updates(spark, data_dir))
+
+
 def high_risk_merchants(spark: SparkSession, data_dir: str, above: int = 70) -> DataFrame:
     """Risk records scored strictly above ``above`` over the whole merchant history."""
     return _high_risk(merchant_updates(spark, data_dir), above)
