@@ -13,6 +13,7 @@ from txnrisk.config import DEFAULT_RULES, TOPIC_BATCH_SECONDS, RuleConfig
 from txnrisk.schemas import MERCHANT_COLUMNS
 from txnrisk.sources.tables import Lake
 from txnrisk.streaming.bronze import start_bronze_transactions
+from txnrisk.streaming.common import path_exists
 from txnrisk.streaming.feed import start_merchant_feed
 from txnrisk.streaming.silver import start_silver
 
@@ -43,10 +44,9 @@ def merchant_history_reader(spark: SparkSession, app: StreamingApp) -> Callable[
         history = None
         if app.merchant_seed:
             history = spark.read.parquet(app.merchant_seed).select(*MERCHANT_COLUMNS)
-        try:
+        landed = None
+        if path_exists(spark, app.lake.bronze_merchant_updates):
             landed = spark.read.parquet(app.lake.bronze_merchant_updates).select(*MERCHANT_COLUMNS)
-        except Exception:  # the feed has not landed anything yet
-            landed = None
         parts = [p for p in (history, landed) if p is not None]
         if not parts:
             return spark.createDataFrame([], ", ".join(f"{c} string" for c in MERCHANT_COLUMNS)).selectExpr(
