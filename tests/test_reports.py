@@ -157,3 +157,47 @@ def test_alert_predicate_can_use_rule_flags(spark, sf001):
     by_flag = fraud_alert(spark, sf001, predicate=F.col("fraud_flag")).collect()[0]
     assert by_label["send_alert"] and by_flag["send_alert"]
     assert by_flag["high_risk_count"] != by_label["high_risk_count"]
+
+
+def test_merchant_dimension_takes_the_latest_row_then_the_greatest_id(spark):
+    feed = [("M", 10, False, None, "clear", "2024-01-01"), ("N", 90, True, None, "flagged", "2024-01-01")]
+    rows = [
+        {"transaction_id": "A", "merchant": "M", "category": "old", "event_timestamp": "2024-01-01 00:00:00"},
+        {"transaction_id": "C", "merchant": "M", "category": "newest-c", "event_timestamp": "2024-02-01 00:00:00"},
+        {"transaction_id": "B", "merchant": "M", "category": "newest-b", "event_timestamp": "2024-02-01 00:00:00"},
+        {"transaction_id": "D", "merchant": "M", "category": "no-time", "event_timestamp": None},
+        {"transaction_id": None, "merchant": "N", "category": "only", "event_timestamp": None},
+        {"transaction_id": "E", "merchant": None, "category": "none"},
+    ]
+    stg = star.stg_transactions(silver_of(spark, *rows, feed=feed))
+    dims = {r["merchant_id"]: r for r in star.dim_merchants(stg).collect()}
+    assert set(dims) == {"M", "N"}
+    assert dims["M"]["merchant_category"] == "newest-c" and dims["M"]["risk_score"] == 10
+    assert dims["N"]["merchant_category"] == "only" and dims["N"]["is_blacklisted"] is True
+
+
+def test_lateness_is_strictly_above_an_hour(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from txnrisk.plans.feeds import late_arrivals
+
+    def record(offset, event, arrived):
+        value = json.dumps({"transaction_id": f"t{offset}", "event_timestamp": event}).encode()
+        return (b"k", value, "raw.transactions", 0, offset, arrived, 0)
+
+    utc = dt.timezone.utc
+    rows = [
+        record(0, "2025-01-01 10:00:00", dt.datetime(2025, 1, 1, 11, 0, 0, 900000, tzinfo=utc)),
+        record(1, "2025-01-01 10:00:00", dt.datetime(2025, 1, 1, 11, 0, 1, tzinfo=utc)),
+        record(2, "01/01/2025 10:00", dt.datetime(2025, 1, 1, 23, 0, 0, tzinfo=utc)),
+        record(3, "2025-01-01 23:59:00", dt.datetime(2025, 1, 2, 0, 1, 0, tzinfo=utc)),
+    ]
+    folder = tmp_path / "data"
+    spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    ).coalesce(1).write.parquet(str(folder / "txn_topic.parquet"))
+    out = {r["arrival_date"].isoformat(): r for r in late_arrivals(spark, str(folder)).collect()}
+    assert (out["2025-01-01"]["records"], out["2025-01-01"]["late_records"]) == (3, 1)
+    assert out["2025-01-01"]["max_lateness_seconds"] == 3601
+    assert (out["2025-01-02"]["records"], out["2025-01-02"]["late_records"]) == (1, 0)
