@@ -201,3 +201,32 @@ def test_lateness_is_strictly_above_an_hour(spark, tmp_path):
     assert (out["2025-01-01"]["records"], out["2025-01-01"]["late_records"]) == (3, 1)
     assert out["2025-01-01"]["max_lateness_seconds"] == 3601
     assert (out["2025-01-02"]["records"], out["2025-01-02"]["late_records"]) == (1, 0)
+
+
+def test_high_risk_listing_is_strictly_above_seventy(spark):
+    from txnrisk.operators.merchants import blacklisted_merchants, high_risk_merchants
+
+    feed = merchants(spark, ("A", 70, False, None, "clear", "x"), ("B", 71, True, None, "clear", "x"),
+                     ("B", 150, False, None, "clear", "y"), (None, 99, None, None, None, None))
+    assert sorted(r["risk_score"] for r in high_risk_merchants(feed).collect()) == [71, 99, 150]
+    assert [r["merchant"] for r in blacklisted_merchants(feed).collect()] == ["B"]
+
+
+def test_malformed_message_is_kept_in_silver_and_left_out_of_the_fact(spark):
+    import datetime as dt
+
+    from txnrisk.streaming.silver import staged_records
+
+    when = dt.datetime(2025, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame(
+        [(b'{"transaction_id": "ok", "cc_num": 4000, "amt": 5.0}', when), (b'{"transaction_id": "bro', when)],
+        "value binary, timestamp timestamp",
+    )
+    latest = latest_merchant_risk(merchants(spark, ("M0", 1, False, None, "clear", "2024-01-01")))
+    silver = build_silver(staged_records(records), latest, as_of="2025-02-01")
+    rows = silver.collect()
+    assert len(rows) == 2
+    broken = [r for r in rows if r["transaction_id"] is None][0]
+    assert broken["fraud_flag"] is False and broken["risk_score_computed"] == 0
+    fact = star.fact_transactions(star.stg_transactions(silver)).collect()
+    assert [r["transaction_id"] for r in fact] == ["ok"]
