@@ -85,6 +85,7 @@ def test_top_values_keeps_two_genders_and_breaks_ties_by_text(spark):
 
 
 def test_pii_audit_finds_clear_lines_and_card_leaks(spark):
+    # made-up rows and card numbers for the test
     df = spark.createDataFrame(
         [("***MASKED***", "***MASKED***", "***MASKED***\n***MASKED***", "", "city 4111", "4111"),
          ("Ann", "***MASKED***", None, None, "x", "4222"),

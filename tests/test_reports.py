@@ -218,6 +218,7 @@ def test_malformed_message_is_kept_in_silver_and_left_out_of_the_fact(spark):
     from txnrisk.streaming.silver import staged_records
 
     when = dt.datetime(2025, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
+    # made-up messages for the test; the second is deliberately cut off
     records = spark.createDataFrame(
         [(b'{"transaction_id": "ok", "cc_num": 4000, "amt": 5.0}', when), (b'{"transaction_id": "bro', when)],
         "value binary, timestamp timestamp",

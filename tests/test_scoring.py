@@ -120,6 +120,7 @@ def test_masking_keeps_null_and_empty_and_masks_each_line(spark):
 def test_card_hash_is_sha256_hex(spark):
     import hashlib
 
+    # a made-up card number for the test
     out = silver_of(spark, {"cc_num": "4000123412341234"}).collect()[0]
     assert out["cc_num_hash"] == hashlib.sha256(b"4000123412341234").hexdigest()
 

@@ -22,6 +22,7 @@ def messages(spark, *values):
 
 
 def test_parse_keeps_every_record_and_nulls_what_does_not_fit(spark):
+    # made-up messages for the test; some are deliberately empty, cut off or not objects
     values = [
         '{"transaction_id": "a", "cc_num": 4000123412341234, "zip": 958, "amt": "45.10", "is_fraud": 1, "channel": "web"}',
         '{"transaction_id": "b", "amt": NaN, "city_pop": 12}',
@@ -134,6 +135,7 @@ def test_merchant_topic_values_parse_as_arrays_or_objects(spark):
 
     one = '{"merchant": "A", "risk_score": 5, "is_blacklisted": true, "last_flagged_date": null, ' \
           '"compliance_status": "clear", "last_updated": "2025-01-01T00:00:00"}'
+    # made-up merchant messages; two are deliberately malformed
     values = [f"[{one}, {one.replace('A', 'B')}]", one, "not json", "[]", '[{"merchant": "C"']
     out = parse_merchant_updates(messages(spark, *values)).collect()
     merchants = [r["merchant"] for r in out]

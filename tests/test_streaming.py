@@ -125,6 +125,7 @@ def test_merchant_feed_takes_at_most_ten_files_per_batch_and_each_once(spark, tm
     good = {"merchant": "M", "risk_score": 7, "is_blacklisted": False, "last_flagged_date": None,
             "compliance_status": "clear", "last_updated": "2025-01-01T00:00:00"}
     landing = str(tmp_path / "landing")
+    # made-up drop files; one is hidden and one is deliberately not JSON
     rows = []
     for i in range(23):
         name = f"dz/2025/01/{i:02d}/" + ("." if i == 3 else "_" if i == 4 else "") + f"merchant_batch_{i}.json"
