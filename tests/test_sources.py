@@ -154,3 +154,23 @@ def test_layers_are_created_once_and_kept(spark, tmp_path):
     create_layers(spark, lake)
     assert spark.table("bronze.transactions").count() == 1
     assert spark.table("silver.transactions_enriched").columns[-1] == "batch_id"
+
+
+def test_raw_csv_is_read_by_column_name(spark, sf001, tmp_path):
+    from txnrisk.sources.dropzone import valid_updates
+    from txnrisk.sources.history import canonicalize, read_raw_csv
+
+    raw = read_input(spark, sf001, "txn_history")
+    shuffled = raw.select(*reversed(raw.columns))
+    # the export written with its columns in another order and an extra column
+    shuffled.withColumn("Unnamed: 0", F.col("row_index")).write.option("header", True).option(
+        "escape", '"').option("nullValue", "\\N").csv(str(tmp_path / "raw"))
+    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option(
+        "nullValue", "\\N").csv(str(tmp_path / "raw"))
+    assert read_raw_csv(spark, str(tmp_path / "raw"), ["trans_num", "amt"]).columns == ["trans_num", "amt"]
+    assert text.count() == raw.count()
+    from_csv = canonicalize(text).select("transaction_id", "amt", "city_pop", "is_fraud")
+    from_parquet = canonicalize(raw).select("transaction_id", "amt", "city_pop", "is_fraud")
+    assert as_multiset(from_csv.collect()) == as_multiset(from_parquet.collect())
+    checked = validate_merchant_files(read_input(spark, sf001, "merchant_drops").select("file_path", "content"))
+    assert valid_updates(checked).count() == checked.filter(F.col("is_valid")).count()
