@@ -231,3 +231,23 @@ def test_malformed_message_is_kept_in_silver_and_left_out_of_the_fact(spark):
     assert broken["fraud_flag"] is False and broken["risk_score_computed"] == 0
     fact = star.fact_transactions(star.stg_transactions(silver)).collect()
     assert [r["transaction_id"] for r in fact] == ["ok"]
+
+
+def test_merchant_risk_summary_agrees_with_the_current_record(spark):
+    from txnrisk.operators.merchants import merchant_risk_summary
+
+    feed = merchants(
+        spark,
+        ("M", 10, False, None, "clear", "2024-01-01"),
+        ("M", 80, True, "2024-01-15", "flagged", "2024-02-01"),
+        ("M", 80, True, "2024-01-15", "flagged", "2024-02-01"),
+        ("M", 30, False, None, "Clear ", "2024-01-15"),
+        (None, 99, True, None, "clear", "2025-01-01"),
+    )
+    rows = {r["merchant"]: r for r in merchant_risk_summary(feed).collect()}
+    assert set(rows) == {"M"}
+    m = rows["M"]
+    assert (m["records"], m["first_updated"], m["last_updated"]) == (4, "2024-01-01", "2024-02-01")
+    assert (m["min_risk_score"], m["max_risk_score"], m["latest_risk_score"]) == (10, 80, 80)
+    assert (m["blacklisted_records"], m["statuses"]) == (2, 3)
+    assert latest_merchant_risk(feed).collect()[0]["risk_score"] == m["latest_risk_score"]
