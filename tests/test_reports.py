@@ -251,3 +251,20 @@ def test_merchant_risk_summary_agrees_with_the_current_record(spark):
     assert (m["min_risk_score"], m["max_risk_score"], m["latest_risk_score"]) == (10, 80, 80)
     assert (m["blacklisted_records"], m["statuses"]) == (2, 3)
     assert latest_merchant_risk(feed).collect()[0]["risk_score"] == m["latest_risk_score"]
+
+
+def test_gold_refresh_twice_gives_the_same_tables(spark, tmp_path):
+    from txnrisk.plans.gold import refresh_gold_tables
+    from txnrisk.sources.tables import Lake
+
+    from tests.conftest import as_multiset
+
+    lake = Lake(str(tmp_path / "lake"))
+    rows = [{"cc_num": "1", "amt": 300.0, "is_fraud": 1}, {"cc_num": "1", "city": "Moved"}, {"amt": -1.0}]
+    first = refresh_gold_tables(spark, silver_of(spark, *rows), lake)
+    before = {n: as_multiset(spark.read.parquet(p).collect()) for n, p in first.items()}
+    second = refresh_gold_tables(spark, silver_of(spark, *rows), lake)
+    after = {n: as_multiset(spark.read.parquet(p).collect()) for n, p in second.items()}
+    assert before == after
+    report = {r["check_name"]: r["failures"] for r in spark.read.parquet(second["gold_check_report"]).collect()}
+    assert report["assert_no_negative_amounts"] == 1 and report["unique_dim_customers_customer_id"] == 1
