@@ -186,3 +186,17 @@ def test_drop_zone_folder_stream_validates_files(spark, tmp_path):
     q.awaitTermination()
     assert [r["merchant"] for r in spark.read.parquet(lake.bronze_merchant_updates).collect()] == ["Z"]
     assert [r["position"] for r in spark.read.parquet(lake.merchant_rejects).collect()] == [1]
+
+
+def test_longer_arrival_slots_merge_batches(spark, data_root):
+    from txnrisk.plans.streams import stream_silver
+
+    folder = os.path.join(data_root, "sf0.001")
+    hourly = stream_silver(spark, folder)
+    two_hourly = stream_silver(spark, folder, slot_seconds=7200)
+    assert hourly.count() == two_hourly.count()
+    assert two_hourly.select("batch_id").distinct().count() <= hourly.select("batch_id").distinct().count()
+    by_id = {r["transaction_id"]: r["txn_count_in_batch"] for r in hourly.collect() if r["transaction_id"]}
+    for r in two_hourly.collect():
+        if r["transaction_id"] and r["transaction_id"] in by_id:
+            assert r["txn_count_in_batch"] >= by_id[r["transaction_id"]]
