@@ -25,7 +25,7 @@ SEED = 20
 
 #: Letters are folded to this many symbols by code point; the Latin letters of
 #: European languages stay apart. Symbol 0 stands for anything between words.
-SYMBOLS = 80
+SYMBOLS = 81
 
 #: Test documents of the job: those in fold 2 of 4.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -117,7 +117,7 @@ def identify(docs: DataFrame, languages: dict[str, np.ndarray], id_col: str = "d
     when there are no prototypes. Between equal languages the first by name wins.
     """
     names = sorted(languages)
-    table = np.array([languages[n] for n in names]).reshape(len(names), -1)
+    table = np.array([languages[n] for n in names] or [np.zeros(DIMENSIONS)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_rows(batches):
