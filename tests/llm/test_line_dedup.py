@@ -56,7 +56,9 @@ def test_repeated_rows_and_null_ids(make_docs):
     docs = make_docs([(1, "one\ntwo"), (1, "one\ntwo"), (1, "two\nthree"), (None, "one\nfour"), (2, "four\nfive")])
     got = sorted((str(r["doc_id"]), r["text"]) for r in line_dedup.dedup_lines(docs).collect())
     assert [t for i, t in got if i == "None"] == ["one\nfour"]
-    assert ("2", "five") in got and [t for i, t in got if i == "1"] in (["", "three", "three"], ["two", "two", "three"], ["three", "two", "two"])
+    assert [t for i, t in got if i == "2"] == ["five"]
+    first, second, third = (t for i, t in got if i == "1")
+    assert sorted((first, second, third)) in (["three", "two", "two"], ["", "", "two\nthree"])
     assert line_dedup.dedup_lines(make_docs([])).count() == 0
 
 

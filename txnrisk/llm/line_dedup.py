@@ -25,67 +25,73 @@ CHAR_HASH_BITS = 40
 
 
 def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(line, place, words)`` for each line that is not blank.
+    """``(a, b, place, words)`` for each line that is not blank.
 
-    ``line`` is a 128-bit hash of the line's text ``words``; ``place`` orders the lines of the corpus by document
-    id, then by a hash of the document's text (which tells rows with the same id apart), then by line number.
+    ``a`` and ``b`` are a 128-bit hash of the line's text ``words``; ``place`` orders the lines of the corpus by
+    document id, then by a hash of the document's text (which tells rows with the same id apart), then by line number.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
                        F.posexplode(F.split(text_col, "\n")).alias("number", "words"))
     return rows.filter(F.trim("words") != "").select(
-        F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit("line"), "words").alias("b")).alias("line"),
+        F.xxhash64("words").alias("a"), F.xxhash64(F.lit("line"), "words").alias("b"),
         F.struct("id", "mark", "number").alias("place"), "words")
 
 
-def half_keys(words: str) -> Column:
-    """Hashes of a line's halves: of two lines one edit apart, one half is the same in both.
+def intact_keys(words: str, blocks: int) -> Column:
+    """Hashes of a line without one of its blocks, for each block; lines one edit apart share at least one.
 
-    The half is that of the shorter line, so a line also offers the halves it would have with one character less.
+    ``blocks`` divides 8. The edit lies in one block, and the text before and behind that block is the same in both
+    lines. Blocks are measured on the line's length rounded down to a multiple of 8. A line whose length is such a
+    multiple also offers the keys of lines with one character less.
     """
     length = F.char_length(words)
-    sizes = F.array_distinct(F.array(F.floor(length / 2).cast("int"), F.floor((length - 1) / 2).cast("int")))
-    return F.flatten(F.transform(sizes, lambda h: F.array(
-        F.xxhash64(F.lit("start"), h, F.left(F.col(words), h)), F.xxhash64(F.lit("end"), h, F.right(F.col(words), h)))))
+    sizes = F.array_distinct(F.array(*(((length - less) / 8).cast("int") * 8 for less in (0, 1))))
+    return F.flatten(F.transform(sizes, lambda size: F.array(*(
+        F.xxhash64(size, F.lit(block), F.left(F.col(words), (size / blocks).cast("int") * block),
+                   F.right(F.col(words), size - (size / blocks).cast("int") * (block + 1)))
+        for block in range(blocks)))))
+
+
+def with_partner(lines: DataFrame, blocks: int) -> DataFrame:
+    """Distinct hashes ``a`` of lines that share a key of ``intact_keys`` with a different line."""
+    keys = lines.select("a", F.explode(intact_keys("words", blocks)).alias("key"))
+    shared = cut_lineage(keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"))
+                         .filter("low <> high").select("key"))
+    return cut_lineage(keys.join(shared, "key", "left_semi").select("a").distinct())
 
 
 def deletion_keys(lines: DataFrame) -> DataFrame:
-    """``(line, place, key)``: a hash of each line and of the line without each one of its characters.
+    """``(a, key)``: a hash of each line and of the line without each one of its characters.
 
     The hash of a string is the sum of hashes of its characters with their positions. After a deletion the
     characters behind it stand one position earlier, so running sums give all variants' hashes in one pass.
     """
-    chars = lines.select("line", "place", F.posexplode(F.regexp_extract_all("words", F.lit("(?s)."), F.lit(0))).alias("at", "char"))
-    mask = F.lit(2**CHAR_HASH_BITS - 1)
-    chars = chars.select("line", "place", "at", F.xxhash64("char", "at").bitwiseAND(mask).alias("here"),
-                         F.xxhash64("char", F.col("at") - 1).bitwiseAND(mask).alias("moved"))
-    whole = Window.partitionBy("line").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = Window.partitionBy("line").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    without = F.sum("here").over(so_far) - F.col("here") + F.sum("moved").over(whole) - F.sum("moved").over(so_far)
+    chars = lines.select("a", F.posexplode(F.regexp_extract_all("words", F.lit("(?s)."), F.lit(0))).alias("at", "char"))
+    here, moved = (F.xxhash64("char", F.col("at") - back).bitwiseAND(F.lit(2**CHAR_HASH_BITS - 1)) for back in (0, 1))
+    whole = Window.partitionBy("a").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy("a").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    without = F.sum(here).over(so_far) - here + F.sum(moved).over(whole) - F.sum(moved).over(so_far)
     # The whole line rides along with its first character.
-    keys = F.when(F.col("at") == 0, F.array(without, F.sum("here").over(whole))).otherwise(F.array(without))
-    return chars.select("line", "place", keys.alias("keys")).select("line", "place", F.explode("keys").alias("key"))
+    keys = F.when(F.col("at") == 0, F.array(without, F.sum(here).over(whole))).otherwise(F.array(without))
+    return chars.select("a", keys.alias("keys")).select("a", F.explode("keys").alias("key")).distinct()
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """Hashes ``line`` of distinct lines for which an earlier line lies one edit away.
+    """Hashes ``(a, b)`` of distinct lines for which an earlier line lies one edit away.
 
-    Only lines that share a half with another line can have such a neighbour; the deletions are made for
-    these alone. Lines that share a deletion number at most a line's length times the alphabet, however often each
-    repeats, since repeats of a line count once.
+    A line with such a neighbour shares a half with it, and of eight blocks all but one; the deletions are made
+    only for lines that do. Lines that share a deletion number at most a line's length times the alphabet, however
+    often each repeats, since repeats of a line count once.
     """
     long = lines.filter(F.char_length("words") >= NEAR_MIN_CHARS)
-    halves = long.select("line", F.explode(half_keys("words")).alias("half")).distinct()
-    shared = cut_lineage(halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high"))
-                         .filter("low <> high").select("half"))
-    suspects = cut_lineage(halves.join(shared, "half", "left_semi").select("line").distinct())
-    texts = cut_lineage(long.join(suspects, "line", "left_semi")
-                        .groupBy("line").agg(F.min("place").alias("place"), F.first("words").alias("words")))
-    keys = deletion_keys(texts).distinct()
-    earlier = keys.select(F.col("line").alias("first_line"), F.col("place").alias("first_place"), "key")
-    met = keys.join(earlier, "key").filter("first_place < place").select("first_line", "line").distinct()
-    firsts = texts.select(F.col("line").alias("first_line"), F.col("words").alias("first_words"))
-    return (met.join(firsts, "first_line").join(texts.select("line", "words"), "line")
-            .filter(F.levenshtein("first_words", "words", MAX_EDITS) >= 0).select("line").distinct())
+    texts = cut_lineage(long.join(with_partner(long, 2), "a", "left_semi")
+                        .groupBy("a", "b").agg(F.min("place").alias("place"), F.first("words").alias("words")))
+    texts = cut_lineage(texts.join(with_partner(texts, 8), "a", "left_semi"))
+    keys = deletion_keys(texts)
+    pairs = keys.join(keys.select(F.col("a").alias("other"), "key"), "key").filter("other <> a").select("other", "a").distinct()
+    others = texts.select(F.col("a").alias("other"), F.col("place").alias("other_place"), F.col("words").alias("other_words"))
+    return (pairs.join(others, "other").join(texts, "a").filter("other_place < place")
+            .filter(F.levenshtein("other_words", "words", MAX_EDITS) >= 0).select("a", "b").distinct())
 
 
 def without_lines(text: Column, numbers: Column) -> Column:
@@ -108,13 +114,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     id and text count as one document: each gets the same text back. A column named ``removed_lines`` is replaced.
     """
     lines = corpus_lines(docs, id_col, text_col)
-    repeated = cut_lineage(lines.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-                           .filter("first <> last").select("line", "first"))
+    repeated = cut_lineage(lines.groupBy("a", "b").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+                           .filter("copies > 1").select("a", "b", "first"))
     near = cut_lineage(near_repeats(lines))
     # Near repeats have no place at which they may stay.
-    rules = cut_lineage(repeated.join(near, "line", "left_anti").union(
-        near.select("line", F.lit(None).cast(repeated.schema["first"].dataType))))
-    cuts = (lines.select("line", "place").join(rules, "line").filter("first is null or place <> first")
+    rules = cut_lineage(repeated.join(near, ["a", "b"], "left_anti").union(
+        near.select("a", "b", F.lit(None).cast(repeated.schema["first"].dataType))))
+    cuts = (lines.select("a", "b", "place").join(rules, ["a", "b"]).filter("first is null or place <> first")
             .groupBy(F.col("place.id").alias("cut_id"), F.col("place.mark").alias("cut_mark"))
             .agg(F.collect_set("place.number").alias("cut_numbers")))
     kept = [c for c in docs.columns if c != "removed_lines"]
@@ -128,4 +134,4 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier place of the corpus already has."""
-    return dedup_lines(read_documents(spark, data_dir)).select("doc_id", "removed_lines", "text")
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
