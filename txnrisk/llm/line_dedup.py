@@ -20,6 +20,9 @@ MAX_EDITS = 1
 #: Shorter lines, such as numbered headings, repeat only if they are equal.
 NEAR_MIN_CHARS = 20
 
+#: Blocks of the finer search for lines that may be one edit apart.
+SMALL_BLOCKS = 32
+
 #: Character hashes are cut to this many bits, so that the sum over a line stays a long.
 CHAR_HASH_BITS = 40
 
@@ -40,12 +43,12 @@ def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def intact_keys(words: str, blocks: int) -> Column:
     """Hashes of a line without one of its blocks, for each block; lines one edit apart share at least one.
 
-    ``blocks`` divides 8. The edit lies in one block, and the text before and behind that block is the same in both
-    lines. Blocks are measured on the line's length rounded down to a multiple of 8. A line whose length is such a
-    multiple also offers the keys of lines with one character less.
+    The edit lies in one block, and the text before and behind that block is the same in both lines. Blocks are
+    measured on the line's length rounded down to a multiple of ``blocks`` (of 8, if that is more). A line whose
+    length is such a multiple also offers the keys of lines with one character less.
     """
-    length = F.char_length(words)
-    sizes = F.array_distinct(F.array(*(((length - less) / 8).cast("int") * 8 for less in (0, 1))))
+    length, step = F.char_length(words), max(8, blocks)
+    sizes = F.array_distinct(F.array(*(((length - less) / step).cast("int") * step for less in (0, 1))))
     return F.flatten(F.transform(sizes, lambda size: F.array(*(
         F.xxhash64(size, F.lit(block), F.left(F.col(words), (size / blocks).cast("int") * block),
                    F.right(F.col(words), size - (size / blocks).cast("int") * (block + 1)))
@@ -54,7 +57,7 @@ def intact_keys(words: str, blocks: int) -> Column:
 
 def with_partner(lines: DataFrame, blocks: int) -> DataFrame:
     """Distinct hashes ``a`` of lines that share a key of ``intact_keys`` with a different line."""
-    keys = lines.select("a", F.explode(intact_keys("words", blocks)).alias("key"))
+    keys = cut_lineage(lines.select("a", F.explode(intact_keys("words", blocks)).alias("key")))
     shared = cut_lineage(keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"))
                          .filter("low <> high").select("key"))
     return cut_lineage(keys.join(shared, "key", "left_semi").select("a").distinct())
@@ -79,14 +82,16 @@ def deletion_keys(lines: DataFrame) -> DataFrame:
 def near_repeats(lines: DataFrame) -> DataFrame:
     """Hashes ``(a, b)`` of distinct lines for which an earlier line lies one edit away.
 
-    A line with such a neighbour shares a half with it, and of eight blocks all but one; the deletions are made
+    A line with such a neighbour shares a half with it, and of many small blocks all but one; the deletions are made
     only for lines that do. Lines that share a deletion number at most a line's length times the alphabet, however
     often each repeats, since repeats of a line count once.
     """
     long = lines.filter(F.char_length("words") >= NEAR_MIN_CHARS)
     texts = cut_lineage(long.join(with_partner(long, 2), "a", "left_semi")
                         .groupBy("a", "b").agg(F.min("place").alias("place"), F.first("words").alias("words")))
-    texts = cut_lineage(texts.join(with_partner(texts, 8), "a", "left_semi"))
+    is_short = F.char_length("words") < 2 * SMALL_BLOCKS
+    close = texts.filter(~is_short).join(with_partner(texts.filter(~is_short), SMALL_BLOCKS), "a", "left_semi")
+    texts = cut_lineage(close.union(texts.filter(is_short).select(close.columns)))
     keys = deletion_keys(texts)
     pairs = keys.join(keys.select(F.col("a").alias("other"), "key"), "key").filter("other <> a").select("other", "a").distinct()
     others = texts.select(F.col("a").alias("other"), F.col("place").alias("other_place"), F.col("words").alias("other_words"))
