@@ -34,11 +34,11 @@ class PrefixEncoder:
         self.splits: dict[str, tuple[str, str]] = {}
         self.tokens = {t for t in tokens if len(t) == 1 or self.merged(t) == [t]}
         self.edges: dict[str, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {}
-        # Lengths worth trying for a token that ends with given two symbols, longest first.
-        lengths: dict[str, set[int]] = {}
+        # Lengths worth trying for a token that ends with given three, or else two, symbols, longest first.
+        lengths: dict[str, set[int]] = {t: {2, 1} for t in self.tokens if len(t) == 2}
         for t in self.tokens:
-            if len(t) > 1:
-                lengths.setdefault(t[-2:], {1}).add(len(t))
+            if len(t) > 2:
+                lengths.setdefault(t[-3:], {1} | ({2} if t[-2:] in self.tokens else set())).add(len(t))
         self.lengths = {c: sorted(n, reverse=True) for c, n in lengths.items()}
 
     def merged(self, text: str) -> list[str]:
@@ -108,7 +108,8 @@ class PrefixEncoder:
         """Appends the last token of each prefix of ``text`` up to length ``end`` to those of shorter ones."""
         tokens, lengths, fits, compatible = self.tokens, self.lengths, self.fits, self.compatible
         for stop in range(len(last), end + 1):
-            for size in lengths.get(text[stop - 2:stop], ONE) if stop > 1 else ONE:
+            sizes = stop > 2 and lengths.get(text[stop - 3:stop]) or stop > 1 and lengths.get(text[stop - 2:stop]) or ONE
+            for size in sizes:
                 at = stop - size
                 if at < 0:
                     continue

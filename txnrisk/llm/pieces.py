@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,9 @@ from txnrisk.llm.bpe import CACHE_ENTRIES, PrefixEncoder
 from txnrisk.llm.common import read_documents, text_rows
 
 SPACE = "▁"
-#: Pieces never reach over a space into the text before it, so these units are encoded apart.
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Ways to cut a text into units that are encoded apart, finest first: at spaces and where letters meet other
+#: characters, or at spaces only. A way fits a vocabulary if no piece reaches over such a place.
+UNITS = (re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:(?!{SPACE})[\W\d_])+)|{SPACE}+"), re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+"))
 
 #: Characters of a chunk; longer documents are encoded by several tasks.
 CHUNK_CHARS = 65_536
@@ -54,15 +56,19 @@ class PieceCoder:
                 or not rules.escape_whitespaces or not rules.add_dummy_prefix):
             raise ValueError("only byte-pair models with byte fallback and unchanged text are supported")
         self.index = {p.piece: k for k, p in enumerate(spec.pieces) if p.type == NORMAL}
-        if any(SPACE in p.lstrip(SPACE) for p in self.index):
+        self.cut = next((u.findall for u in UNITS if all(map(u.fullmatch, self.index))), None)
+        if self.cut is None:
             raise ValueError("pieces that reach over a space are not supported")
         scores = {p.piece: -p.score for p in spec.pieces if p.type == NORMAL}
         self.encoder = PrefixEncoder(set(self.index), lambda a, b: scores.get(a + b))
         self.reach = max(map(len, self.index))
         self.byte_ids = {int(p.piece[1:-1], 16): k for k, p in enumerate(spec.pieces) if p.type == BYTE}
-        self.texts = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in spec.pieces]
+        texts = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in spec.pieces]
         for byte, k in self.byte_ids.items():
-            self.texts[k] = bytes([byte])
+            texts[k] = bytes([byte])
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(texts), dtype=np.uint8)
         self.units: dict[str, bytes] = {}
 
     def unit(self, text: str) -> bytes:
@@ -73,20 +79,22 @@ class PieceCoder:
         for token in self.encoder.encode(text):
             found = self.index.get(token)
             ids += [found] if found is not None else [self.byte_ids[b] for b in token.encode("utf-8", "replace")]
-        packed = self.units[text] = np.array(ids, dtype=np.int32).tobytes()
+        packed = self.units[text] = array("i", ids).tobytes()
         return packed
 
     def encode_escaped(self, text: str) -> bytes:
         """Ids of a text with escaped spaces that starts and ends between pieces."""
         known, unit = self.units.get, self.unit
-        return b"".join([known(u) or unit(u) for u in UNIT.findall(text)])
+        return b"".join([known(u) or unit(u) for u in self.cut(text)])
 
     def encode(self, text: str | None) -> np.ndarray:
         return np.frombuffer(self.encode_escaped(SPACE + text.replace(" ", SPACE)) if text else b"", dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; bytes that form no character become U+FFFD."""
-        text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        text = self.letters[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
 
     def states(self, text: str, cut: int) -> list[State]:
