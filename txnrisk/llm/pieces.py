@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as sentencepiece_model
 
-from txnrisk.llm.bpe import CACHE_ENTRIES, PrefixEncoder
+from txnrisk.llm.bpe import GENERATION, PrefixEncoder
 from txnrisk.llm.common import read_documents, text_rows
 
 SPACE = "▁"
@@ -70,11 +70,15 @@ class PieceCoder:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.letters = np.frombuffer(b"".join(texts), dtype=np.uint8)
         self.units: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def unit(self, text: str) -> bytes:
         """Ids of a unit as 32-bit numbers, kept for the next time."""
-        if len(self.units) >= CACHE_ENTRIES:
-            self.units.clear()
+        if len(self.units) >= GENERATION:
+            self.older, self.units = self.units, {}
+        if text in self.older:
+            packed = self.units[text] = self.older[text]
+            return packed
         ids: list[int] = []
         for token in self.encoder.encode(text):
             found = self.index.get(token)

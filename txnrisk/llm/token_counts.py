@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.bpe import CACHE_ENTRIES, PrefixEncoder
+from txnrisk.llm.bpe import GENERATION, PrefixEncoder
 from txnrisk.llm.common import read_documents, text_rows
 
 MAX_TOKENS = 2048
@@ -56,6 +56,7 @@ class PrefixCounter:
         self.marks = {s[:1] for s in special}
         self.bytes = byte_symbols()
         self.words: dict[str, int] = {}
+        self.older: dict[str, int] = {}
 
     @staticmethod
     def symbols(token: str) -> str:
@@ -72,8 +73,11 @@ class PrefixCounter:
 
     def count_word(self, word: str) -> int:
         """Tokens of a word, kept for the next time."""
-        if len(self.words) >= CACHE_ENTRIES:
-            self.words.clear()
+        if len(self.words) >= GENERATION:
+            self.older, self.words = self.words, {}
+        if word in self.older:
+            count = self.words[word] = self.older[word]
+            return count
         text = self.bytes_of(word)
         text = text[:-1] + chr(ord(text[-1]) + FINAL)
         last = self.encoder.prefix_tokens(text)
