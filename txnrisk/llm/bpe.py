@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable
 
 #: Entries a cache may hold before it starts anew; bounds the memory of a task.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 300_000
 
 #: Entries of each of two generations of known words: when the younger is full it replaces the older, and words
 #: that are still in use move on, so frequent words stay known.

@@ -96,10 +96,14 @@ class PieceCoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; bytes that form no character become U+FFFD."""
+        text = self.spell(ids)
+        return text[1:] if text[:1] == " " else text
+
+    def spell(self, ids: np.ndarray) -> str:
+        """Text of ids from the middle of a document: a space in front stays."""
         sizes = self.sizes[ids]
         shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
-        text = self.letters[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")
-        return text[1:] if text[:1] == " " else text
+        return self.letters[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")
 
     def states(self, text: str, cut: int) -> list[State]:
         """All pieces of the vocabulary that lie across ``text[cut]``'s left edge, or end there."""
@@ -223,17 +227,22 @@ def encode_long(texts: DataFrame, name: str, chunk_chars: int) -> DataFrame:
         own = coder(name)
         for batch in batches:
             rows = batch.to_pylist()
-            found = [np.frombuffer(own.encode_escaped(r["text"][r["start"] + r["skip"]:r["end"] + r["more"]]), np.int32) for r in rows]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), id_lists(found)], names=["mark", "number", "pieces"])
+            texts = [r["text"][r["start"] + r["skip"]:r["end"] + r["more"]] for r in rows]
+            found = [np.frombuffer(own.encode_escaped(t), np.int32) for t in texts]
+            same = [own.spell(ids) == t.replace(SPACE, " ") for ids, t in zip(found, texts, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), id_lists(found), pa.array(same, pa.bool_())],
+                                             names=["mark", "number", "pieces", "lossless"])
 
-    parts = chunks.join(cuts, ["mark", "number"]).mapInArrow(encode, f"mark {mark}, number int, pieces array<int>")
-    return parts.groupBy("mark").agg(F.array_sort(F.collect_list(F.struct("number", "pieces"))).alias("parts")).select(
-        "mark", F.flatten(F.col("parts.pieces")).alias("pieces"))
+    parts = chunks.join(cuts, ["mark", "number"]).mapInArrow(encode, f"mark {mark}, number int, pieces array<int>, lossless boolean")
+    return parts.groupBy("mark").agg(F.array_sort(F.collect_list(F.struct("number", "pieces"))).alias("parts"),
+                                      F.bool_and("lossless").alias("lossless")).select(
+        "mark", F.flatten(F.col("parts.pieces")).alias("pieces"), "lossless")
 
 
 def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
            chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``(id, pieces)`` per row: the piece ids of the whole text, without begin or end pieces.
+    """``(id, pieces, lossless)`` per row: the piece ids of the whole text, without begin or end pieces, and
+    whether they decode to the text again.
 
     Null and empty texts have no pieces. Repeated rows stay repeated; long texts that repeat are encoded once.
     """
@@ -243,16 +252,21 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(name)
         for batch in text_rows(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), id_lists([own.encode(t) for t in batch.column(1).to_pylist()])],
-                                             names=["id", "pieces"])
+            texts = batch.column(1).to_pylist()
+            found = [own.encode(t) for t in texts]
+            same = [own.decode(ids) == (t or "") for ids, t in zip(found, texts, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), id_lists(found), pa.array(same, pa.bool_())], names=["id", "pieces", "lossless"])
 
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("pieces", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("pieces", T.ArrayType(T.IntegerType())),
+                           T.StructField("lossless", T.BooleanType())])
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.char_length("text") >= chunk_chars, F.lit(False))
     short = rows.filter(~is_long).mapInArrow(run, schema)
     long = rows.filter(is_long).select("id", "text", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit("long"), "text").alias("b")).alias("mark"))
     coded = encode_long(long.groupBy("mark").agg(F.first("text").alias("text")), name, chunk_chars)
-    return short.union(long.select("id", "mark").join(coded, "mark").select("id", "pieces"))
+    # Escaping turns a space mark of the text itself into a space.
+    return short.union(long.select("id", "mark", F.contains("text", F.lit(SPACE)).alias("marked")).join(coded, "mark").select(
+        "id", "pieces", F.col("lossless") & ~F.col("marked")))
 
 
 def decode(coded: DataFrame, model_path: str, id_col: str = "id", pieces_col: str = "pieces") -> DataFrame:
@@ -280,8 +294,4 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str = "piece_bp
 
 def encoded(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, n_pieces, lossless, pieces)`` for each of the documents."""
-    marked = docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark")).alias("doc"), "text")
-    coded = encode(marked, model_path, "doc")
-    back = decode(coded.select(F.struct("id", "pieces").alias("row"), "pieces"), model_path, "row")
-    return back.select("id.id.doc_id", F.size("id.pieces").alias("n_pieces"),
-                       (F.xxhash64("text") == F.col("id.id.mark")).alias("lossless"), "id.pieces")
+    return encode(docs, model_path).select(F.col("id").alias("doc_id"), F.size("pieces").alias("n_pieces"), "lossless", "pieces")
