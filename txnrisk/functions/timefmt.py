@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DAY_END_HOUR, DAY_START_HOUR
 
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_event_time(text: Column) -> Column:

@@ -23,7 +23,8 @@ RUN_TO_END = {"availableNow": True}
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``txn_topic`` table of a data folder as a stream of topic records."""
-    return stream_topic_records(spark, data_dir.rstrip("/"), glob="txn_topic.parquet")
+    # A pattern matches the table whether it is one file or a folder of part files; a plain path must be a folder.
+    return stream_topic_records(spark, f"{data_dir.rstrip('/')}/txn_topic.parque[t]")
 
 
 def stream_bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

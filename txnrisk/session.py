@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark's file streams skip files much older than the newest one; this age lets late arrivals in.
+ANY_FILE_AGE = "36500d"
+
 LAKE_CONF = "spark.txnrisk.lake"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from txnrisk.schemas import MERCHANT_COLUMNS, MERCHANT_SCHEMA, TOPIC_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from txnrisk.session import ANY_FILE_AGE
 
 # Kafka-shaped record schema used when the topic is read from files.
 TOPIC_RECORD_DDL = (
@@ -84,7 +85,7 @@ def stream_topic_records(
 
     ``glob`` restricts the files read (for a folder that also holds other tables).
     """
-    reader = spark.readStream.schema(TOPIC_RECORD_DDL).option("latestFirst", False)
+    reader = spark.readStream.schema(TOPIC_RECORD_DDL).option("latestFirst", False).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:

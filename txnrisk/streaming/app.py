@@ -86,6 +86,7 @@ def run_streaming_app(spark: SparkSession, app: StreamingApp, until: str = "any"
     A failure in any stream is raised. Restarting with the same lake resumes
     every stream from its own checkpoint.
     """
+    spark.streams.resetTerminated()  # streams that ended earlier in the session do not count
     running = start_streaming_app(spark, app)
     if until == "all":
         for q in running.values():

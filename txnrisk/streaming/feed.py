@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnrisk.session import ANY_FILE_AGE
 from txnrisk.sources.dropzone import validate_merchant_files
 from txnrisk.schemas import MERCHANT_COLUMNS
 from txnrisk.streaming.common import overwrite_partitions, with_trigger
@@ -28,6 +29,7 @@ def stream_landed_files(spark: SparkSession, landing_dir: str, max_files_per_tri
         spark.readStream.schema(LANDED_FILE_DDL)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", ANY_FILE_AGE)
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
