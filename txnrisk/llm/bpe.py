@@ -14,6 +14,9 @@ from collections.abc import Callable
 #: Entries a cache may hold before it starts anew; bounds the memory of a task.
 CACHE_ENTRIES = 300_000
 
+#: Pairs of tokens whose fit is remembered by number, at about 100 bytes each.
+PAIRS = 1_000_000
+
 #: Entries of each of two generations of known words: when the younger is full it replaces the older, and words
 #: that are still in use move on, so frequent words stay known.
 GENERATION = 250_000
@@ -44,6 +47,15 @@ class PrefixEncoder:
             if len(t) > 2:
                 lengths.setdefault(t[-3:], {1} | ({2} if t[-2:] in self.tokens else set())).add(len(t))
         self.lengths = {c: sorted(n, reverse=True) for c, n in lengths.items()}
+        # The same for a token that begins with given four, three or two symbols.
+        heads: dict[str, set[int]] = {}
+        for t in self.tokens:
+            if len(t) > 1:
+                shorter = {k for k in (1, 2, 3) if k == 1 or t[:k] in self.tokens and k < len(t)}
+                heads.setdefault(t[:4], shorter).add(len(t))
+        self.heads = {c: sorted(n, reverse=True) for c, n in heads.items()}
+        self.numbers = {t: k for k, t in enumerate(sorted(self.tokens))}
+        self.pairs: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Encoding of a short string by merging the best pair, leftmost first, until none merges."""
@@ -80,34 +92,33 @@ class PrefixEncoder:
         return found
 
     def compatible(self, left: str, right: str) -> bool:
-        """Whether two tokens stay as they are side by side.
-
-        Both form merge by merge; they do not stay if at some time the parts at their border
-        merge with each other before either merges within its own token.
-        """
+        """Whether two tokens stay as they are side by side; known pairs are remembered."""
         key = (left, right)
         found = self.fits.get(key)
         if found is None:
             if len(self.fits) >= CACHE_ENTRIES:
                 self.fits.clear()
-            ends, starts = self.edge_parts(left)[1], self.edge_parts(right)[0]
-            i = j = 0
-            while True:
-                (a, a_ends), (b, b_ends) = ends[i], starts[j]
-                r = self.rank(a, b)
-                if r is not None and r < a_ends and r <= b_ends:
-                    found = False
-                    break
-                if a_ends == b_ends == math.inf:
-                    found = True
-                    break
-                if a_ends <= b_ends:
-                    i += 1
-                else:
-                    j += 1
-            self.fits[key] = found
+            found = self.fits[key] = self.stay(left, right)
         return found
 
+    def stay(self, left: str, right: str) -> bool:
+        """Both tokens form merge by merge; they do not stay if at some time the parts at their border
+        merge with each other before either merges within its own token.
+        """
+        ends, starts, rank = self.edge_parts(left)[1], self.edge_parts(right)[0], self.rank
+        i = j = 0
+        while True:
+            (a, a_ends), (b, b_ends) = ends[i], starts[j]
+            r = rank(a, b)
+            if r is not None and r < a_ends and r <= b_ends:
+                return False
+            if a_ends == b_ends == math.inf:
+                return True
+            if a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
+
     def extend(self, text: str, last: list[str | None], end: int) -> None:
         """Appends the last token of each prefix of ``text`` up to length ``end`` to those of shorter ones."""
         tokens, lengths, fits, compatible = self.tokens, self.lengths, self.fits, self.compatible
@@ -134,10 +145,41 @@ class PrefixEncoder:
         return last
 
     def encode(self, text: str) -> list[str]:
-        """Tokens of a string, read back from the last token of each prefix."""
-        last = self.prefix_tokens(text)
-        found, end = [], len(text)
-        while end:
-            found.append(last[end])
-            end -= len(last[end])
-        return found[::-1]
+        """Tokens of a string: the only path on which all neighbours may stand side by side.
+
+        Long tokens are tried first. A prefix has one encoding, so an end from which no path leads on
+        is never tried again, and the work grows with the length of the string.
+        """
+        numbers, heads, pairs = self.numbers.get, self.heads.get, self.pairs
+        if len(pairs) >= PAIRS:
+            pairs.clear()
+        count, size, at = len(self.numbers), len(text), 0
+        found: list[str] = []
+        closed: set[int] = set()
+        row = -1  # where the pairs of the token before begin; negative if everything may follow it
+        while at < size:
+            for length in heads(text[at:at + 4]) or heads(text[at:at + 3]) or heads(text[at:at + 2]) or ONE:
+                token = text[at:at + length]
+                number = numbers(token)
+                if closed and at + len(token) in closed:
+                    continue
+                if number is None:
+                    if length == 1:
+                        break
+                else:
+                    if row < 0:
+                        break
+                    fits = pairs.get(row + number)
+                    if fits is None:
+                        fits = pairs[row + number] = self.stay(found[-1], token)
+                    if fits:
+                        break
+            else:
+                closed.add(at)
+                at -= len(found.pop())
+                row = numbers(found[-1], -1) * count if found else -1
+                continue
+            found.append(token)
+            at += len(token)
+            row = -1 if number is None else number * count
+        return found

@@ -29,9 +29,8 @@ from txnrisk.llm.bpe import GENERATION, PrefixEncoder
 from txnrisk.llm.common import read_documents, text_rows
 
 SPACE = "▁"
-#: Ways to cut a text into units that are encoded apart, finest first: at spaces and where letters meet other
-#: characters, or at spaces only. A way fits a vocabulary if no piece reaches over such a place.
-UNITS = (re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:(?!{SPACE})[\W\d_])+)|{SPACE}+"), re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+"))
+#: Units of a text, which are encoded apart: a word with the spaces before it. No piece may reach over their borders.
+UNIT = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 #: Characters of a chunk; longer documents are encoded by several tasks.
 CHUNK_CHARS = 65_536
@@ -56,8 +55,7 @@ class PieceCoder:
                 or not rules.escape_whitespaces or not rules.add_dummy_prefix):
             raise ValueError("only byte-pair models with byte fallback and unchanged text are supported")
         self.index = {p.piece: k for k, p in enumerate(spec.pieces) if p.type == NORMAL}
-        self.cut = next((u.findall for u in UNITS if all(map(u.fullmatch, self.index))), None)
-        if self.cut is None:
+        if not all(map(UNIT.fullmatch, self.index)):
             raise ValueError("pieces that reach over a space are not supported")
         scores = {p.piece: -p.score for p in spec.pieces if p.type == NORMAL}
         self.encoder = PrefixEncoder(set(self.index), lambda a, b: scores.get(a + b))
@@ -89,7 +87,10 @@ class PieceCoder:
     def encode_escaped(self, text: str) -> bytes:
         """Ids of a text with escaped spaces that starts and ends between pieces."""
         known, unit = self.units.get, self.unit
-        return b"".join([known(u) or unit(u) for u in self.cut(text)])
+        if SPACE + SPACE in text:
+            return b"".join([known(u) or unit(u) for u in UNIT.findall(text)])
+        first, *words = text.split(SPACE)
+        return unit(first) + b"".join([known(u) or unit(u) for u in map(SPACE.__add__, words)])
 
     def encode(self, text: str | None) -> np.ndarray:
         return np.frombuffer(self.encode_escaped(SPACE + text.replace(" ", SPACE)) if text else b"", dtype=np.int32)
