@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from txnrisk.plans import batch, feeds
+from txnrisk.plans import batch, feeds, gold
+from txnrisk.session import lake_root
+from txnrisk.sources.tables import Lake
 
 
 def plan_of(df) -> str:
@@ -39,3 +41,20 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
     assert "partial_max" in plan
     plan = plan_of(batch.fraud_rate_by_merchant(spark, sf001))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [batch.dim_time, batch.dim_customers, batch.dim_merchants, batch.fraud_rate_by_risk_bucket, batch.compliance_listing,
+     batch.silver_pii_audit, batch.layer_counts, batch.customer_profile_conflicts],
+)
+def test_jobs_without_scores_do_not_count_card_velocity(spark, sf001, job):
+    assert "txn_count_in_batch" not in job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_alert_run_appends_to_the_same_table(spark, sf001):
+    alerts = Lake(lake_root(spark)).gold("alerts")
+    metrics = [gold.fraud_alert(spark, sf001).first() for _ in range(2)]
+    found = spark.read.parquet(alerts).orderBy("alerted_at").collect()[-2:]
+    assert [(r["high_risk_count"], r["total_exposure_amount"]) for r in found] == [(m[0], m[1]) for m in metrics]
+    assert len({r["alerted_at"] for r in found}) == 2

@@ -80,6 +80,23 @@ def possible_scores(rules: RuleConfig = DEFAULT_RULES) -> list[int]:
     return sorted(sums)
 
 
+def enrich_and_mask(
+    txns: DataFrame,
+    latest: DataFrame,
+    as_of: str | date | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_MERCHANTS,
+) -> DataFrame:
+    """Silver before scoring: merchant risk joined, age band derived, card hashed, personal lines masked.
+
+    Enough for every use that reads no velocity, signal or score, and free of the join that counts velocity.
+    ``cc_num`` is still there; whoever stores or shows the rows must leave it out.
+    """
+    enriched = enrich(txns, latest, max_broadcast_rows)
+    enriched = enriched.withColumn("age_group", age_band(F.col("dob"), as_of))
+    enriched = enriched.withColumn("cc_num_hash", card_hash(F.col("cc_num")))
+    return enriched.withColumns({c: mask_lines(F.col(c)) for c in MASKED_COLUMNS})
+
+
 def build_silver(
     txns: DataFrame,
     latest: DataFrame,
@@ -99,15 +116,11 @@ def build_silver(
     Silver order followed by ``batch_col`` and any ``keep`` columns.
 
     Velocity is counted by an aggregate joined back on (batch, card) rather than
-    an analytic window, so a hot card is pre-aggregated map-side and the join's
-    skewed partitions can be split by adaptive execution.
+    an analytic window, so a hot card's count is pre-aggregated map-side.
     """
     keep = list(keep or [])
     counts = card_velocity_counts(txns, batch_col)
-    enriched = enrich(txns, latest, max_broadcast_rows)
-    enriched = enriched.withColumn("age_group", age_band(F.col("dob"), as_of))
-    enriched = enriched.withColumn("cc_num_hash", card_hash(F.col("cc_num")))
-    enriched = enriched.withColumns({c: mask_lines(F.col(c)) for c in MASKED_COLUMNS})
+    enriched = enrich_and_mask(txns, latest, as_of, max_broadcast_rows)
     keyed = enriched.select("*", *_velocity_key(F.col(batch_col), F.col("cc_num_hash")))
     with_velocity = keyed.join(counts, on=["_vk_batch", "_vk_card"], how="inner")
     scored = signal_flags(with_velocity, rules)

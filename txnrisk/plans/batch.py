@@ -20,7 +20,7 @@ from txnrisk.operators.merchants import (
     latest_merchant_risk as _latest,
     merchant_risk_summary as _risk_summary,
 )
-from txnrisk.plans.inputs import canonical, merchant_updates, read_input, silver
+from txnrisk.plans.inputs import canonical, merchant_updates, read_input, silver, unscored_silver
 from txnrisk.schemas import TRANSACTION_COLUMNS
 
 
@@ -69,7 +69,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         merchant_updates(spark, data_dir).agg(F.count(F.lit(1)).alias("bronze_merchant_updates_rows")).select(
             F.lit("merchants").alias("_part"), "*"
         ),
-        silver(spark, data_dir).agg(F.count(F.lit(1)).alias("silver_rows")).select(F.lit("silver").alias("_part"), "*"),
+        unscored_silver(spark, data_dir).agg(F.count(F.lit(1)).alias("silver_rows")).select(F.lit("silver").alias("_part"), "*"),
     ]
     stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
     names = [
@@ -127,7 +127,7 @@ def fraud_rate_by_age_group(spark: SparkSession, data_dir: str, as_of: str = REP
 
 def fraud_rate_by_risk_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate per band of the joined merchant risk score: does feed risk track real fraud?"""
-    return reports.fraud_rate_by_risk_bucket(silver(spark, data_dir))
+    return reports.fraud_rate_by_risk_bucket(unscored_silver(spark, data_dir))
 
 
 def fraud_rate_by_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def fraud_rate_by_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compliance_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct merchant, category and compliance status combinations seen in Silver."""
-    return reports.compliance_listing(silver(spark, data_dir))
+    return reports.compliance_listing(unscored_silver(spark, data_dir))
 
 
 def distinct_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def top_groups_by_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_pii_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit Silver for clear personal lines and card numbers leaking from each row's source."""
-    return profiling.silver_pii_audit(silver(spark, data_dir, keep_source_card=True))
+    return profiling.silver_pii_audit(unscored_silver(spark, data_dir, keep_source_card=True))
 
 
 # Star schema (lazy views; refresh_gold writes them)
@@ -306,17 +306,17 @@ def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension: distinct attribute combinations keyed by the card hash."""
-    return star.dim_customers(star.stg_transactions(silver(spark, data_dir)))
+    return star.dim_customers(unscored_silver(spark, data_dir))
 
 
 def dim_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant dimension from each merchant's most recent staged transaction."""
-    return star.dim_merchants(star.stg_transactions(silver(spark, data_dir)))
+    return star.dim_merchants(unscored_silver(spark, data_dir))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time dimension: calendar attributes of each distinct event time."""
-    return star.dim_time(star.stg_transactions(silver(spark, data_dir)))
+    return star.dim_time(unscored_silver(spark, data_dir))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

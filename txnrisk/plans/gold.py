@@ -18,7 +18,7 @@ from txnrisk.operators import star
 from txnrisk.operators.alerts import append_alerts, fraud_exposure
 from txnrisk.operators.checks import gold_checks
 from txnrisk.plans.inputs import silver
-from txnrisk.session import new_run_folder
+from txnrisk.session import lake_root, new_run_folder
 from txnrisk.sources.tables import Lake, read_table, write_table
 
 STAGING_VIEW = "stg_transactions"
@@ -76,12 +76,12 @@ def fraud_alert(
     """Alert metrics over the whole fact table; an alert record is appended when one must go out.
 
     ``predicate`` selects the rows that count (default: labelled fraud, ``is_fraud = 1``);
-    ``F.col("fraud_flag")`` alerts on rule flags instead.
+    ``F.col("fraud_flag")`` alerts on rule flags instead. All runs append to one alerts table below the lake root.
     """
     lake = Lake(new_run_folder(spark, "alerts"))
     fact = star.fact_transactions(star.stg_transactions(silver(spark, data_dir, as_of=as_of)))
     metrics_path = lake.gold("alert_metrics")
     write_table(fraud_exposure(fact, predicate), metrics_path, mode="overwrite")
     metrics = read_table(spark, metrics_path)
-    append_alerts(metrics, lake.gold("alerts"))
+    append_alerts(metrics, Lake(lake_root(spark)).gold("alerts"))
     return metrics

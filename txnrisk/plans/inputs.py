@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_RULES, HISTORY_BATCH_SECONDS, REPORT_AS_OF, RuleConfig
 from txnrisk.operators.merchants import latest_merchant_risk
-from txnrisk.operators.scoring import build_silver, with_event_batches
+from txnrisk.operators.scoring import build_silver, enrich_and_mask, with_event_batches
+from txnrisk.schemas import SIGNAL_COLUMNS, SILVER_COLUMNS
 from txnrisk.sources.history import canonicalize, read_raw_history
 
+#: Silver columns that need the card velocity.
+SCORED_COLUMNS = {"txn_count_in_batch", *SIGNAL_COLUMNS, "risk_score_computed", "fraud_flag"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a project table inside a data folder."""
@@ -37,13 +41,17 @@ def silver(
     table: str = "txn_history",
     as_of: str = REPORT_AS_OF,
     rules: RuleConfig = DEFAULT_RULES,
-    keep_source_card: bool = False,
 ) -> DataFrame:
     """Batch Silver of a history export: six-hour event-time batches, current merchant risk."""
     txns = with_event_batches(canonical(spark, data_dir, table), HISTORY_BATCH_SECONDS)
-    keep = []
-    if keep_source_card:
-        txns = txns.withColumn("_source_cc_num", F.col("cc_num"))
-        keep = ["_source_cc_num"]
     latest = latest_merchant_risk(merchant_updates(spark, data_dir))
-    return build_silver(txns, latest, rules=rules, as_of=as_of, keep=keep)
+    return build_silver(txns, latest, rules=rules, as_of=as_of)
+
+
+def unscored_silver(
+    spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF, keep_source_card: bool = False
+) -> DataFrame:
+    """The rows of :func:`silver` without velocity, signals and scores, for jobs that read none of them."""
+    rows = enrich_and_mask(canonical(spark, data_dir), latest_merchant_risk(merchant_updates(spark, data_dir)), as_of)
+    source_card = [F.col("cc_num").alias("_source_cc_num")] if keep_source_card else []
+    return rows.select(*(c for c in SILVER_COLUMNS if c not in SCORED_COLUMNS), *source_card)
