@@ -174,3 +174,13 @@ def test_raw_csv_is_read_by_column_name(spark, sf001, tmp_path):
     assert as_multiset(from_csv.collect()) == as_multiset(from_parquet.collect())
     checked = validate_merchant_files(read_input(spark, sf001, "merchant_drops").select("file_path", "content"))
     assert valid_updates(checked).count() == checked.filter(F.col("is_valid")).count()
+
+
+def test_one_record_with_a_repeated_key_leaves_the_others_valid(spark):
+    # Made-up records; the second names one key twice.
+    good = '{"merchant": "M", "risk_score": 5, "is_blacklisted": false, "compliance_status": "ok", "last_updated": "t"%s}'
+    content = "[" + ",".join([good % "", good % ', "x": 1, "x": 2', good % ', "note": "a"']) + "]"
+    files = spark.createDataFrame([("/drop/a.json", content), ("/drop/b.json", "[{"), ("/drop/c.json", "[1, null]")], "file_path string, content string")
+    found = validate_merchant_files(files).orderBy("file_path", "position").collect()
+    assert [(r["file_path"][-6], r["position"], r["is_valid"]) for r in found] == [
+        ("a", 0, True), ("a", 1, False), ("a", 2, True), ("b", 0, False), ("c", 0, False), ("c", 1, False)]
