@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.joins import join_lookup
 from txnrisk.operators.merchants import broadcast_if_small
 
 CHECK_COLUMNS = ["check_name", "failures", "should_warn", "should_error"]
@@ -35,7 +36,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-null ``column`` has no matching ``field`` in ``parent``."""
     keys = parent.select(F.col(field).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    orphans = child.filter(F.col(column).isNotNull()).join(keys, on=column, how="left_anti")
+    orphans = join_lookup(child.filter(F.col(column).isNotNull()), keys, [column], "left_anti")
     return orphans.agg(F.count(F.lit(1)).alias("failures"))
 
 

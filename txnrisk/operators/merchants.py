@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import MAX_BROADCAST_MERCHANTS
 from txnrisk.functions.numeric import pct_half_up
+from txnrisk.operators.joins import join_lookup
 from txnrisk.schemas import MERCHANT_COLUMNS
 
 # Fields compared, in order, to pick a merchant's current record: newest
@@ -80,7 +81,7 @@ def enrich(txns: DataFrame, latest: DataFrame, max_broadcast_rows: int = MAX_BRO
     busiest merchant from skewing a shuffle; beyond it, the join shuffles and
     adaptive execution splits skewed partitions.
     """
-    return txns.join(broadcast_if_small(latest, max_broadcast_rows), on="merchant", how="left")
+    return join_lookup(txns, broadcast_if_small(latest, max_broadcast_rows), ["merchant"], "left")
 
 
 def enrichment_coverage(txns: DataFrame, latest: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def enrichment_coverage(txns: DataFrame, latest: DataFrame) -> DataFrame:
     null-merchant rows and the match rate in percent (half-up, 2 places).
     """
     known = latest.select("merchant").withColumn("_known", F.lit(True))
-    joined = txns.select("merchant").join(broadcast_if_small(known), on="merchant", how="left")
+    joined = join_lookup(txns.select("merchant"), broadcast_if_small(known), ["merchant"], "left")
     agg = joined.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("_known").isNotNull()).alias("matched_rows"),

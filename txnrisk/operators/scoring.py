@@ -15,6 +15,7 @@ from txnrisk.config import DEFAULT_RULES, MAX_BROADCAST_MERCHANTS, RuleConfig
 from txnrisk.functions.age import age_band
 from txnrisk.functions.privacy import card_hash, mask_lines
 from txnrisk.functions.timefmt import event_slot
+from txnrisk.operators.joins import join_lookup
 from txnrisk.operators.merchants import enrich
 from txnrisk.schemas import MASKED_COLUMNS, SIGNAL_COLUMNS, SILVER_COLUMNS
 
@@ -116,13 +117,14 @@ def build_silver(
     Silver order followed by ``batch_col`` and any ``keep`` columns.
 
     Velocity is counted by an aggregate joined back on (batch, card) rather than
-    an analytic window, so a hot card's count is pre-aggregated map-side.
+    an analytic window, so a hot card's count is pre-aggregated map-side and
+    its rows can be split over tasks.
     """
     keep = list(keep or [])
     counts = card_velocity_counts(txns, batch_col)
     enriched = enrich_and_mask(txns, latest, as_of, max_broadcast_rows)
     keyed = enriched.select("*", *_velocity_key(F.col(batch_col), F.col("cc_num_hash")))
-    with_velocity = keyed.join(counts, on=["_vk_batch", "_vk_card"], how="inner")
+    with_velocity = join_lookup(keyed, counts, ["_vk_batch", "_vk_card"], "inner")
     scored = signal_flags(with_velocity, rules)
     return scored.select(*SILVER_COLUMNS, batch_col, *keep)
 
@@ -138,7 +140,7 @@ def rescore_velocity(
     cols = silver.columns
     keyed = silver.select("*", *_velocity_key(F.col(batch_col), F.col("cc_num_hash")))
     fresh = counts.withColumnRenamed("txn_count_in_batch", "_new_count")
-    joined = keyed.join(fresh, on=["_vk_batch", "_vk_card"], how="left")
+    joined = join_lookup(keyed, fresh, ["_vk_batch", "_vk_card"], "left")
     updated = joined.withColumn(
         "txn_count_in_batch", F.coalesce(F.col("_new_count"), F.col("txn_count_in_batch"))
     ).drop("_new_count", "_vk_batch", "_vk_card", *SIGNAL_COLUMNS, "risk_score_computed", "fraud_flag")
