@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
@@ -65,14 +66,11 @@ def test_replay_sample_is_exact_repeatable_and_a_sub_multiset(spark, sf001):
     assert all(set(d) == set(TRANSACTION_COLUMNS) | {"unix_time"} for d in decoded)
 
 
-def test_large_samples_use_a_distributed_rank(spark, sf001, monkeypatch):
-    import txnrisk.operators.sampling as sampling
-
+@pytest.mark.parametrize("n", [0, 1, 700, 8000])
+def test_samples_hold_the_rows_that_a_full_sort_puts_first(spark, sf001, n):
     history = read_input(spark, sf001, "txn_history")
-    top = sample_rows(history, 700, 3, "row_index")
-    monkeypatch.setattr(sampling, "MAX_TOP_N", 10)
-    ranked = sampling.sample_rows(history, 700, 3, "row_index")
-    assert as_multiset(ranked.collect()) == as_multiset(top.collect())
+    expected = history.orderBy(F.xxhash64(F.lit(3), "row_index"), "row_index").limit(n)
+    assert as_multiset(sample_rows(history, n, 3, "row_index").collect()) == as_multiset(expected.collect())
 
 
 def test_clean_csv_round_trip(spark, sf001, tmp_path):

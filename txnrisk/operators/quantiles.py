@@ -13,10 +13,10 @@ such as ids or epoch times. Here a wanted rank is found in three steps:
    and checkpointed, and the rows at the wanted ranks are fetched back with a
    broadcast join.
 
-Should a bracket miss its rank, that key falls back to sorting all of its
-values the same way, so the result is always exact. Inputs of at most
-``SMALL_SORT_LIMIT`` values skip the sketch and are sorted directly. Nothing larger than the
-number of keys and partitions reaches the driver.
+A bracket whose ends are equal holds one value, which is the answer: values that
+repeat often are never sorted. Should a bracket miss its rank, that key falls back
+to sorting all of its values the same way, so the result is always exact. Nothing
+larger than the number of keys and partitions reaches the driver.
 """
 
 from __future__ import annotations
@@ -32,10 +32,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from txnrisk.session import checkpoint_root
 
 
-# Up to this many values in total a plain distributed sort is cheaper than sketching.
-SMALL_SORT_LIMIT = 5_000_000
-
-
 def _ranks(p: float, n: int) -> tuple[int, int, float]:
     pos = Fraction(p) * (n - 1)
     lo, hi = floor(pos), ceil(pos)
@@ -57,8 +53,6 @@ def quantile_points(
     vals = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan(F.col("_v"))
     )
-    if vals.count() <= SMALL_SORT_LIMIT:
-        return _quantile_points_by_sort(vals, keys, "_v", probs)
     eps = 1.0 / accuracy
     probes = sorted({min(1.0, max(0.0, p + d * eps)) for p in probs for d in (-3, 3)})
     sketch = vals.groupBy(*keys).agg(
@@ -66,6 +60,8 @@ def quantile_points(
     ).collect()
     brackets = []
     for r in sketch:
+        if not r["_n"]:
+            continue
         at = dict(zip(probes, r["_probe"]))
         for q, p in enumerate(probs):
             lo, hi, frac = _ranks(p, r["_n"])
@@ -93,17 +89,23 @@ def quantile_points(
         F.count_if(F.col("_v") < F.col("_a")).alias("_below"),
         F.count_if((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b"))).alias("_inside"),
     )
-    band = paired.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+    band = paired.filter((F.col("_a") < F.col("_b")) & (F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
     counts = {tuple(r[k] for k in keys) + (r["q"],): (r["_below"], r["_inside"]) for r in below.collect()}
-    hits, missed = [], set()
-    for b in brackets:
-        key, q, lo, hi = tuple(b[: len(keys)]), b[len(keys)], b[-3], b[-2]
+    hits, single, missed = [], [], set()
+    for *key, q, low_v, high_v, lo, hi, frac in brackets:
+        key = tuple(key)
         under, inside = counts.get(key + (q,), (0, 0))
-        if under <= lo and hi < under + inside:
-            hits.append((key, q, lo - under, hi - under, b[-1]))
-        else:
+        if not under <= lo <= hi < under + inside:
             missed.add(key)
-    parts = []
+        elif low_v == high_v:
+            single.append((key, (*key, q, low_v, low_v, frac)))
+        else:
+            hits.append((key, q, lo - under, hi - under, frac))
+    hits = [h for h in hits if h[0] not in missed]
+    single = [row for key, row in single if key not in missed]
+    points = StructType(key_fields + [StructField("q", IntegerType()), StructField("lo", DoubleType()),
+                                      StructField("hi", DoubleType()), StructField("frac", DoubleType())])
+    parts = [spark.createDataFrame(single, points)]
     if hits:
         parts.append(_points_in_band(band, keys, hits, schema))
     if missed:
@@ -115,11 +117,6 @@ def quantile_points(
                 match = c if match is None else match & c
             cond = match if cond is None else cond | match
         parts.append(_quantile_points_by_sort(vals.filter(cond), keys, "_v", probs))
-    if not parts:
-        return spark.createDataFrame(
-            [], StructType(key_fields + [StructField("q", IntegerType()), StructField("lo", DoubleType()),
-                                         StructField("hi", DoubleType()), StructField("frac", DoubleType())])
-        )
     out = parts[0]
     for extra in parts[1:]:
         out = out.unionByName(extra)
