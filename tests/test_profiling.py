@@ -103,12 +103,9 @@ def test_keep_frequent_is_a_semi_join(spark):
     assert profiling.preview(txns(spark, *rows), 5).count() == 5
 
 
-def test_band_selection_and_full_sort_agree_with_numpy(spark, monkeypatch):
-    import txnrisk.operators.quantiles as quantiles
+def test_band_selection_and_full_sort_agree_with_numpy(spark):
     from txnrisk.operators.quantiles import _quantile_points_by_sort, linear_interpolation, quantile_points
 
-    monkeypatch.setattr(quantiles, "SMALL_SORT_LIMIT", 0)
-
     rng = random.Random(11)
     rows = [("x", float(rng.choice([0, 0, 0, rng.randint(1, 9), rng.random() * 1e6]))) for _ in range(3000)]
     rows += [("y", 7.0)] * 5 + [(None, 1.0), (None, 3.0)]
@@ -132,3 +129,45 @@ def test_band_selection_and_full_sort_agree_with_numpy(spark, monkeypatch):
     by_sort = values(_quantile_points_by_sort(df.withColumnRenamed("v", "_v"), ["k"], "_v", probs))
     for k, v in expected.items():
         assert math.isclose(by_sort[k], v, rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_repeated_values_are_not_sorted(spark, monkeypatch):
+    import txnrisk.operators.quantiles as quantiles
+
+    monkeypatch.setattr(quantiles, "global_ranks", None)  # any sort would fail
+    df = spark.createDataFrame([("a", float(i % 10 == 0)) for i in range(1000)], "k string, v double")
+    out = quantiles.exact_percentiles(df, ["k"], "v", [0.25, 0.95], ["low", "high"]).first()
+    assert (out["low"], out["high"]) == (0.0, 1.0)
+
+
+def test_percentiles_of_no_values_are_no_rows(spark):
+    df = spark.createDataFrame([("a", None), ("b", float("nan"))], "k string, v double")
+    assert exact_percentiles(df, ["k"], "v", [0.5], ["median"]).count() == 0
+
+
+def test_class_balance_leaves_out_unlabelled_rows(spark):
+    rows = [{"is_fraud": 1}] + [{"is_fraud": 0}] * 3 + [{"is_fraud": None}] * 4
+    assert [tuple(r) for r in profiling.class_balance(txns(spark, *rows)).collect()] == [(0, 0.75), (1, 0.25)]
+
+
+def test_duplicate_keys_lists_repeated_ids_and_null(spark):
+    rows = [{"transaction_id": t} for t in ("b", "a", "b", "a", "c", None, None, None)]
+    assert [tuple(r) for r in profiling.duplicate_keys(txns(spark, *rows)).collect()] == [(None, 3), ("a", 2), ("b", 2)]
+
+
+def test_top_groups_by_share_and_by_amount(spark):
+    rows = [
+        {"state": "CA", "is_fraud": 1, "amt": 1.0},
+        {"state": "CA", "is_fraud": 0, "amt": 2.0},
+        {"state": "NY", "is_fraud": None, "amt": 9.0},
+        {"state": "NY", "is_fraud": 1, "amt": None},
+        {"state": "TX", "is_fraud": 0, "amt": 1.5},
+        {"state": None, "is_fraud": 1, "amt": 99.0},
+    ]
+    df = txns(spark, *rows)
+    share = profiling.top_groups_by_fraud_share(df, ["state"], k=2).collect()
+    assert [(r["value"], r["fraud_share"]) for r in share] == [("NY", 1.0), ("CA", 0.5)]
+    mean = profiling.top_groups_by_avg_amount(df, ["state"], k=3).collect()
+    assert [(r["value"], r["avg_amount"]) for r in mean] == [("NY", 9.0), ("CA", 1.5), ("TX", 1.5)]
+    often = profiling.top_groups_by_avg_amount(df, ["state"], k=3, min_rows={"state": 2}).collect()
+    assert [r["value"] for r in often] == ["NY", "CA"]

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from tests.rows import merchants, txns
 from txnrisk.operators import checks, evaluation, reports, star
 from txnrisk.operators.alerts import alert_records, fraud_exposure
-from txnrisk.operators.merchants import latest_merchant_risk
+from txnrisk.operators.merchants import enrichment_coverage, latest_merchant_risk
 from txnrisk.operators.scoring import build_silver
+from txnrisk.schemas import SIGNAL_COLUMNS
+from txnrisk.streaming.silver import batch_metrics
 
 
 def silver_of(spark, *rows, feed=None):
@@ -268,3 +270,57 @@ def test_gold_refresh_twice_gives_the_same_tables(spark, tmp_path):
     assert before == after
     report = {r["check_name"]: r["failures"] for r in spark.read.parquet(second["gold_check_report"]).collect()}
     assert report["assert_no_negative_amounts"] == 1 and report["unique_dim_customers_customer_id"] == 1
+
+
+def test_rates_by_age_group(spark):
+    rows = [{"dob": "2000-01-01", "is_fraud": 1}, {"dob": "2000-06-01"}, {"dob": "1930-01-01"}, {"dob": "unknown"}, {"dob": None}]
+    out = [(r["txn_count"], r["fraud_count"], r["fraud_rate_pct"]) for r in reports.fraud_rate_by_age_group(txns(spark, *rows), "2024-02-01").collect()]
+    assert out == [(2, 1, 50.0), (3, 0, 0.0)]
+
+
+def test_rates_by_signal_combination(spark):
+    rows = [{"cc_num": "A", "amt": 500.0, "is_fraud": 1}, {"cc_num": "B", "amt": 300.0}, {"cc_num": "C", "is_fraud": None}]
+    out = [tuple(r) for r in reports.fraud_rate_by_signals(silver_of(spark, *rows)).collect()]
+    amount_only = tuple(int(c == "high_amount_flag") for c in SIGNAL_COLUMNS)
+    assert out == [(*amount_only, 2, 1, 50.0), (0, 0, 0, 0, 1, None, None)]
+
+
+def test_merchant_rankings_count_what_they_name(spark):
+    rows = [
+        {"merchant": "B", "transaction_id": None, "is_fraud": 1},
+        {"merchant": "B", "transaction_id": "1", "is_fraud": 1},
+        {"merchant": "A", "transaction_id": "2", "is_fraud": 1},
+        {"merchant": "A", "transaction_id": "3", "is_fraud": 0},
+        {"merchant": "C", "transaction_id": "4", "is_fraud": None},
+        {"merchant": None, "transaction_id": "5", "is_fraud": 0},
+    ]
+    df = txns(spark, *rows)
+    assert [tuple(r) for r in reports.top_merchants_by_volume(df, 3).collect()] == [("A", 2), ("B", 1), ("C", 1)]
+    assert [tuple(r) for r in reports.top_merchants_by_fraud(df).collect()] == [("B", 2), ("A", 1)]
+    assert sorted(r["merchant"] for r in reports.distinct_merchants(df).collect()) == ["A", "B", "C"]
+
+
+def test_flagged_ranking_follows_the_rules_not_the_labels(spark):
+    feed = [("Bad", 90, True, None, "blocked", "2024-01-01"), ("Good", 1, False, None, "clear", "2024-01-01")]
+    rows = [{"merchant": "Bad", "amt": 900.0, "cc_num": "A"}, {"merchant": "Good", "is_fraud": 1, "cc_num": "B"}]
+    out = reports.top_merchants_by_flagged(silver_of(spark, *rows, feed=feed)).collect()
+    assert [tuple(r) for r in out] == [("Bad", 1)]
+
+
+def test_compliance_listing_is_distinct_and_ordered(spark):
+    feed = [("M1", 1, False, None, "review", "2024-01-01"), ("M2", 1, False, None, "clear", "2024-01-01")]
+    rows = [{"merchant": "M1"}, {"merchant": "M1"}, {"merchant": "M2", "category": "z"}, {"merchant": "M2", "category": "a"}, {"merchant": "M3"}]
+    out = [tuple(r) for r in reports.compliance_listing(silver_of(spark, *rows, feed=feed)).collect()]
+    assert out == [("M2", "a", "clear"), ("M2", "z", "clear"), ("M1", "grocery", "review"), ("M3", "grocery", None)]
+
+
+def test_enrichment_coverage_counts_each_case(spark):
+    feed = merchants(spark, ("M1", 1, False, None, "clear", "2024-01-01"))
+    rows = txns(spark, {"merchant": "M1"}, {"merchant": "M2"}, {"merchant": None})
+    assert tuple(enrichment_coverage(rows, latest_merchant_risk(feed)).first()) == (3, 1, 1, 1, 33.33)
+
+
+def test_metrics_per_silver_batch(spark):
+    feed = [("Bad", 90, True, None, "blocked", "2024-01-01")]
+    out = batch_metrics(silver_of(spark, {"merchant": "Bad", "amt": 900.0, "cc_num": "A"}, {"cc_num": "B"}, feed=feed)).collect()
+    assert [tuple(r) for r in out] == [(0, 2, 1)]

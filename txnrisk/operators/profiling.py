@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 from txnrisk.functions.numeric import money, ratio_half_up, round_money_half_up
 from txnrisk.functions.privacy import has_clear_line
 from txnrisk.operators.quantiles import exact_percentiles, quantile_points
-from txnrisk.schemas import MASKED_COLUMNS, TRANSACTION_COLUMNS
+from txnrisk.schemas import MASKED_COLUMNS
 
 QUARTILES = [0.25, 0.5, 0.75]
 QUARTILE_NAMES = ["p25", "p50", "p75"]
@@ -317,6 +317,3 @@ def silver_pii_audit(silver: DataFrame, source_card: str = "_source_cc_num") ->
         F.count_if(unmasked).alias("unmasked_rows"),
         F.count_if(card.isNotNull() & leak).alias("card_number_leaks"),
     )
-
-
-CANONICAL_COLUMNS = TRANSACTION_COLUMNS
