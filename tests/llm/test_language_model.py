@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -73,6 +74,34 @@ def test_scores_do_not_depend_on_lanes_and_windows(monkeypatch):
     assert alone[2] == pytest.approx(total, rel=1e-4)
 
 
+def test_gradients_equal_differences():
+    net = network()
+    net = replace(net, **{n: getattr(net, n).astype(np.float64) for n in lm.WEIGHTS})
+    rng = np.random.default_rng(2)
+    inputs, targets, count = rng.integers(0, 11, (5, 4)), rng.integers(0, 11, (5, 4)), 18
+    start = rng.normal(0, 0.5, (4, lm.HIDDEN))
+
+    def loss(net):
+        states = [start]
+        for row in inputs:
+            states.append(net.step(states[-1], row)[0])
+        return -net.losses(np.concatenate(states[1:])[:count], targets.ravel()[:count])[0].sum()
+
+    gradients = net.slopes(start, inputs, targets, count)[1]
+    for name in lm.WEIGHTS:
+        way = rng.normal(0, 1e-4, getattr(net, name).shape)
+        more, less = (loss(replace(net, **{name: getattr(net, name) + sign * way})) for sign in (1, -1))
+        assert (more - less) / 2 == pytest.approx((gradients[name] * way).sum(), rel=1e-3, abs=1e-8)
+
+
+def test_network_learns_from_texts_besides_a_very_long_one(spark, make_docs):
+    first = spark.range(1000).orderBy(F.xxhash64("id")).first()["id"]
+    text = "up down left right " * 250
+    training = make_docs([(i, "pad " * 1_600_000 if i == first else text) for i in range(1000) if i == first or i % 3 == 0])
+    got = lm.score_texts(make_docs([(1, text)]), training).first()
+    assert got["score"] > 0.2 * got["base_score"]
+
+
 def test_network_beats_the_shares_on_held_out_documents(spark, sf001):
     got = lm.document_scores(spark, sf001).filter("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
     assert got[2] > 100 and got[0] > got[1]

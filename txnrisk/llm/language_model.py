@@ -2,7 +2,7 @@
 
 Word counts over the whole training part of the corpus give each word its smoothed share. A
 gated recurrent network then tells from the words before how likely each class of words is,
-and each word within its class. The most frequent words have classes of similar weight; all
+and each word within its class. It learns from all training texts, each once. The most frequent words have classes of similar weight; all
 others form one class, within which the counts decide. An untrained network gives every word
 just its smoothed share, and training can only start from there.
 """
@@ -10,11 +10,12 @@ just its smoothed share, and training can only start from there.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +31,13 @@ END = b""
 KNOWN_WORDS, NETWORK_WORDS = 65_536, 4096
 HIDDEN, CLASSES = 32, 64
 
-#: Training documents for the network's weights, chosen by a hash of their ids, and tokens read from them.
-#: Counts come from all training documents.
-SAMPLE_DOCUMENTS, SAMPLE_TOKENS = 4000, 1_500_000
-TRAIN_LANES, TRAIN_WINDOW, RATE, SEED = 128, 16, 0.008, 3
+#: Parts of the training texts, after each of which the tasks' weights are averaged; tokens below which a part is not
+#: split over more tasks; tokens of texts that a task lays out at once; blocks in which weights are averaged.
+ROUNDS, TASK_TOKENS, STREAM_TOKENS, BLOCKS = 4, 500_000, 2_000_000, 64
+TRAIN_LANES, TRAIN_WINDOW, RATE, SEED = 512, 16, 0.012, 3
+
+#: The network's arrays that training changes.
+WEIGHTS = ("enter", "turn", "to_class", "class_offset", "to_word", "word_offset")
 
 #: Texts scored side by side, and steps after which their words' probabilities are taken.
 LANES, WINDOW = 384, 64
@@ -73,6 +77,15 @@ class Network:
                    np.zeros((HIDDEN, len(starts)), np.float32), np.log(np.add.reduceat(weights, starts)).astype(np.float32),
                    np.zeros((HIDDEN, len(weights)), np.float32), np.log(weights).astype(np.float32))
 
+    def weights(self) -> np.ndarray:
+        """All that training changes, in one row."""
+        return np.concatenate([getattr(self, n).ravel() for n in WEIGHTS])
+
+    def with_weights(self, row: np.ndarray) -> Network:
+        """The same network with a copy of other ``weights``."""
+        parts = np.split(row, np.cumsum([getattr(self, n).size for n in WEIGHTS])[:-1])
+        return replace(self, **{n: x.reshape(getattr(self, n).shape).copy() for n, x in zip(WEIGHTS, parts, strict=True)})
+
     def step(self, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state, and what the way back needs. A text starts from an empty state."""
         state = state * (inputs != self.end)[:, None]
@@ -112,42 +125,61 @@ class Network:
                 result[rows] += choose(rows, "to_word", "word_offset", slice(low, high), targets[rows] - low)
         return result, back
 
-    def train(self, tokens: np.ndarray) -> None:
-        """One pass over a stream of texts, back through ``TRAIN_WINDOW`` steps at a time, with the state carried on."""
-        length = len(tokens) // TRAIN_LANES
-        if length < 2:
-            return
-        targets = tokens[:length * TRAIN_LANES].reshape(TRAIN_LANES, length).T
-        inputs = np.vstack([np.full((1, TRAIN_LANES), self.end), targets[:-1]])
-        names = ("enter", "turn", "to_class", "class_offset", "to_word", "word_offset")
-        means = {n: (np.zeros_like(getattr(self, n)), np.zeros_like(getattr(self, n))) for n in names}
-        state = np.zeros((TRAIN_LANES, HIDDEN), np.float32)
-        rounds = range(0, length, TRAIN_WINDOW)
-        for number, start in enumerate(rounds, 1):
-            window = range(start, min(start + TRAIN_WINDOW, length))
-            trace = []
-            for t in window:
-                trace.append(self.step(state, inputs[t]))
-                state = trace[-1][0]
-            gradients = {n: np.zeros_like(getattr(self, n)) for n in names}
-            _, back = self.losses(np.concatenate([x[0] for x in trace]), targets[window.start:window.stop].ravel(), gradients)
-            back = back.reshape(len(window), TRAIN_LANES, HIDDEN)
-            later = np.zeros_like(state)
-            for t in reversed(range(len(window))):
-                _, before, keep, reset, new, turned = trace[t]
-                wanted = back[t] + later
-                to_new = wanted * (1 - keep) * (1 - new**2)
-                to_gates = np.hstack([wanted * (before - new) * keep * (1 - keep), to_new * turned * reset * (1 - reset)])
-                np.add.at(gradients["enter"], inputs[window[t]], np.hstack([to_gates, to_new]))
-                to_turned = np.hstack([to_gates, to_new * reset])
-                gradients["turn"] += before.T @ to_turned
-                later = (wanted * keep + to_turned @ self.turn.T) * (inputs[window[t]] != self.end)[:, None]
-            for name in names:
-                slope, (mean, square) = gradients[name] / TRAIN_LANES, means[name]
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                rate = RATE * (1 - 0.9 * number / len(rounds)) / (1 - 0.9**number)
-                setattr(self, name, getattr(self, name) - (rate * mean / (np.sqrt(square / (1 - 0.99**number)) + 1e-6)).astype(np.float32))
+    def train(self, streams: Iterable[np.ndarray], rate: float) -> None:
+        """One pass over streams of texts. Each is dealt over lanes of nearly equal length, which go on side by side;
+        the way back takes ``TRAIN_WINDOW`` steps at a time, and the state is carried on."""
+        means = {n: (np.zeros_like(getattr(self, n)), np.zeros_like(getattr(self, n))) for n in WEIGHTS}
+        number = 0
+        for tokens in streams:
+            lanes = max(1, min(TRAIN_LANES, len(tokens) // TRAIN_WINDOW))
+            length = -(-len(tokens) // lanes)
+            full = len(tokens) - (length - 1) * lanes  # the other lanes are one token shorter
+            targets = np.full((length, lanes), self.end, np.int32)
+            targets[:, :full] = tokens[:full * length].reshape(full, length).T
+            targets[:-1, full:] = tokens[full * length:].reshape(lanes - full, length - 1).T
+            inputs = np.vstack([np.full((1, lanes), self.end, np.int32), targets[:-1]])
+            state = np.zeros((lanes, HIDDEN), np.float32)
+            for start in range(0, length, TRAIN_WINDOW):
+                number += 1
+                part = slice(start, start + TRAIN_WINDOW)
+                state, gradients = self.slopes(state, inputs[part], targets[part], len(tokens) - start * lanes)
+                for name, (mean, square) in means.items():
+                    slope = gradients[name]
+                    slope /= lanes
+                    mean += 0.1 * (slope - mean)
+                    slope *= slope
+                    square += 0.01 * (slope - square)
+                    np.sqrt(square, out=slope)
+                    slope *= (1 - 0.99**number) ** -0.5
+                    slope += 1e-6
+                    np.divide(mean, slope, out=slope)
+                    slope *= rate / (1 - 0.9**number)
+                    getattr(self, name)[...] -= slope
+
+    def slopes(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """State after a window of steps, and the gradients of the first ``count`` targets' log-loss."""
+        trace, first = [], state
+        for row in inputs:
+            trace.append(self.step(state, row))
+            state = trace[-1][0]
+        gradients = {n: np.zeros_like(getattr(self, n)) for n in WEIGHTS}
+        back = np.zeros((targets.size, HIDDEN), np.float32)
+        back[:count] = self.losses(np.concatenate([x[0] for x in trace])[:count], targets.ravel()[:count], gradients)[1]
+        back = back.reshape(*targets.shape, HIDDEN)
+        later, entered = np.zeros_like(first), np.empty((*targets.shape, 3 * HIDDEN), np.float32)
+        for t in reversed(range(len(inputs))):
+            _, before, keep, reset, new, turned = trace[t]
+            wanted = back[t] + later
+            to_new = wanted * (1 - keep) * (1 - new**2)
+            to_gates = np.hstack([wanted * (before - new) * keep * (1 - keep), to_new * turned * reset * (1 - reset)])
+            entered[t] = np.hstack([to_gates, to_new])
+            to_turned = np.hstack([to_gates, to_new * reset])
+            gradients["turn"] += before.T @ to_turned
+            later = (wanted * keep + to_turned @ self.turn.T) * (inputs[t] != self.end)[:, None]
+        order = np.argsort(inputs, axis=None, kind="stable")
+        words, starts = np.unique(inputs.ravel()[order], return_index=True)
+        gradients["enter"][words] = np.add.reduceat(entered.reshape(-1, 3 * HIDDEN)[order], starts)
+        return state, gradients
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each text, given as its words' numbers with the end. Texts run side by side in lanes,
@@ -203,6 +235,41 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def trained(network: Network, texts: DataFrame, streams: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], rate: float) -> Network:
+    """The network after one pass over all texts: each task trains on its own rows, and the results are averaged by
+    their numbers of tokens. ``streams`` turns a task's rows into words' numbers."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, sizes = network.with_weights(network.weights()), []
+
+        def counted() -> Iterator[np.ndarray]:
+            for tokens in streams(batches):
+                sizes.append(len(tokens))
+                yield tokens
+
+        own.train(counted(), rate)
+        if sizes:
+            blocks = [x.tobytes() for x in np.array_split(own.weights(), BLOCKS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([TaskContext.get().partitionId()] * BLOCKS, pa.int32()),
+                                              pa.array([sum(sizes)] * BLOCKS, pa.int64()), pa.array(blocks, pa.binary())],
+                                             names=["block", "task", "tokens", "data"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        sizes: Counter[int] = Counter()
+        for batch in batches:
+            for row in batch.to_pylist():
+                sums[row["block"]] = sums.get(row["block"], 0) + np.frombuffer(row["data"], np.float32) * float(row["tokens"])
+                sizes[row["block"]] += row["tokens"]
+        data = [(x / sizes[k]).astype(np.float32).tobytes() for k, x in sums.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(data, pa.binary())], names=["block", "data"])
+
+    learned = texts.mapInArrow(learn, "block int, task int, tokens long, data binary")
+    # Sums in the order of the tasks come out the same each time.
+    found = learned.repartition("block").sortWithinPartitions("block", "task").mapInArrow(average, "block int, data binary").collect()
+    return network.with_weights(np.frombuffer(b"".join(r["data"] for r in sorted(found)), np.float32)) if found else network
+
+
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` per row of ``docs``; scores are log10-probabilities.
 
@@ -229,23 +296,25 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         get, missing = index.get, len(words)
         return np.array([get(w, missing) for w in words_of(text)] + [index[END]], dtype=np.int32)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    network = Network.untrained(weights, words.index(END))
+
+    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         index = {w: k for k, w in enumerate(words)}
-        network, texts, size = Network.untrained(weights, index[END]), [], 0
+        texts, size = [], 0
         for batch in text_rows(batches, 100):
             for text in batch.column(0).to_pylist():
-                if size < SAMPLE_TOKENS:
-                    texts.append(np.minimum(numbers(text, index), own))
-                    size += len(texts[-1])
+                texts.append(np.minimum(numbers(text, index), own))
+                size += len(texts[-1])
+                if size >= STREAM_TOKENS:
+                    yield np.concatenate(texts)
+                    texts, size = [], 0
         if texts:
-            network.train(np.concatenate(texts)[:SAMPLE_TOKENS])
-        parts = [(k, v.tobytes()) for k, v in vars(network).items() if isinstance(v, np.ndarray) and v.dtype == np.float32]
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts]), pa.array([v for _, v in parts], pa.binary())], names=["name", "data"])
+            yield np.concatenate(texts)
 
-    sample = training.select(text_col, F.xxhash64(id_col).alias("order")).orderBy("order").limit(SAMPLE_DOCUMENTS).select(text_col)
-    network = Network.untrained(weights, words.index(END))
-    for row in sample.coalesce(1).mapInArrow(learn, "name string, data binary").collect():
-        setattr(network, row["name"], np.frombuffer(row["data"], np.float32).reshape(getattr(network, row["name"]).shape))
+    part = F.pmod(F.xxhash64(F.lit("round"), id_col, text_col), F.lit(ROUNDS))
+    for number in range(ROUNDS):
+        texts = training.filter(part == number).select(text_col).coalesce(max(1, total // (ROUNDS * TASK_TOKENS)))
+        network = trained(network, texts, streams, RATE * (1 - 0.9 * number / (ROUNDS - 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = {w: k for k, w in enumerate(words)}
