@@ -43,6 +43,10 @@ def test_removes_what_the_slow_search_removes(make_docs):
     pool += [mutate(rng, x) for x in pool[:60] for _ in range(2) if len(x) > 3]
     rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(0, 9)))) for i in range(70)]
     rows += [(100, None), (101, ""), (102, "\n\n"), (103, "end\n"), (104, "x" * 3000), (105, "x" * 1500 + "y" + "x" * 1499)]
+    for k in range(0, 64, 9):
+        line = "".join(rng.choices("abcdefgh", k=64))
+        pair = [line, line[:k] + line[k + 1:]]
+        rows += [(200 + 2 * k + i, x) for i, x in enumerate(pair if k % 2 else pair[::-1])]
     docs = make_docs(rows).withColumn("words", F.lit("clash")).withColumn("row", F.lit(1))
     got = line_dedup.dedup_lines(docs)
     assert got.columns == [*docs.columns, "removed_lines"]

@@ -90,7 +90,9 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     texts = cut_lineage(long.join(with_partner(long, 2), "a", "left_semi")
                         .groupBy("a", "b").agg(F.min("place").alias("place"), F.first("words").alias("words")))
     is_short = F.char_length("words") < 2 * SMALL_BLOCKS
-    close = texts.filter(~is_short).join(with_partner(texts.filter(~is_short), SMALL_BLOCKS), "a", "left_semi")
+    # The only neighbour of the shortest of the other lines may have one character less.
+    partners = texts.filter(F.char_length("words") >= 2 * SMALL_BLOCKS - 1)
+    close = texts.filter(~is_short).join(with_partner(partners, SMALL_BLOCKS), "a", "left_semi")
     texts = cut_lineage(close.union(texts.filter(is_short).select(close.columns)))
     keys = deletion_keys(texts)
     pairs = keys.join(keys.select(F.col("a").alias("other"), "key"), "key").filter("other <> a").select("other", "a").distinct()
