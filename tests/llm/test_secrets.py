@@ -46,6 +46,17 @@ def test_encoded_keys_are_confirmed_by_structure():
         assert kinds(broken) == [] or data.startswith(secrets.SSH_MAGIC)
 
 
+def test_keys_in_indented_and_escaped_lines():
+    for data in (RSA, WRAPPED):
+        lines = base64.encodebytes(data).decode().strip()
+        for between in ("\n    ", "\r\n\t", " \n", "\\n", "\\r\\n", "\\\\n"):
+            key = lines.replace("\n", between)
+            assert kinds(f"key: -----BEGIN KEY-----{between}{key}{between}-----END KEY-----{between}") == [(key, "der_key")]
+            assert kinds(f"{key}{between}words follow") == [(key, "der_key")]
+        escaped = json.dumps({"key": f"-----BEGIN KEY-----\n{lines}\n-----END KEY-----\n"})
+        assert kinds(escaped) == [(json.dumps(lines)[1:-1], "der_key")]
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     token = f"{HEADER}.eyJzdWIiOiIxIn0.c2lnbmF0dXJl"
     assert kinds(f"Bearer {token}") == [(token, "signed_token")]

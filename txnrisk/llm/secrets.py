@@ -30,9 +30,13 @@ ASSIGN_MIN = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
+#: What stands between the lines of a key: a line break, also escaped as in JSON strings, and indentation.
+LINE_BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
+
 #: Encoded candidates: base64 text of 40 characters or more, also over several lines of equal
 #: length as key files have it, tokens of three base64url parts, and hexadecimal text.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: The letter of an escaped line break is no part of the text behind it.
+ENCODED = re.compile(rf"(?:(?<!\\)|(?![nrt]))[A-Za-z0-9+/_-]{{40,}}(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 HEX_ENCODED = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){32,}(?![0-9A-Za-z])")
 
@@ -101,7 +105,7 @@ def is_ssh_key(data: bytes) -> bool:
 
 def decoded(text: str) -> bytes:
     """Bytes of a base64 or base64url string; empty if it is none."""
-    plain = re.sub(r"[\r\n=]", "", text).translate(str.maketrans("-_", "+/"))
+    plain = LINE_BREAK.sub("", text).replace("=", "").translate(str.maketrans("-_", "+/"))
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -136,8 +140,9 @@ def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
     spans = []
     for m in ENCODED.finditer(text):
         # The line after a key may hold a word of the text, which the pattern takes for one more line of the key.
-        for end in dict.fromkeys((m.end(), m.start() + len(m[0].rpartition("\n")[0].rstrip("\r")) or m.end())):
-            if end > m.start() and (kind := key_kind(decoded(text[m.start():end]))):
+        breaks = [m.start() + x.start() for x in LINE_BREAK.finditer(m[0])]
+        for end in (m.end(), *breaks[-1:]):
+            if kind := key_kind(decoded(text[m.start():end])):
                 spans.append((m.start(), end, kind))
                 break
     for m in HEX_ENCODED.finditer(text):
