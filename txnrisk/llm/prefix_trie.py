@@ -165,9 +165,9 @@ def subtree_sums(rows: DataFrame, nodes: DataFrame) -> DataFrame:
                   F.coalesce(F.max(end), F.lit(OWN_TURNS)).alias("end"),
                   F.coalesce(F.bool_and(F.when(F.col("ends"), F.col("conv_id") == F.col("first_end"))), F.lit(True)).alias("counts"))
              .filter("counts")  # of equal conversations one path is enough
-             .select(*(F.col(f"path.{c}").alias(c) for c in ("a", "b", "saved")), "end"))
+             .select("conv_id", *(F.col(f"path.{c}").alias(c) for c in ("a", "b", "saved")), "end"))
     # Any split into tasks gives right sums; this one keeps neighbours together, and splits very common openings.
-    dealt = paths.repartitionByRange(F.slice("a", 1, 8), F.xxhash64("a", "b", "saved"))
+    dealt = paths.repartitionByRange(F.slice("a", 1, 8), F.xxhash64("conv_id"))
     size = SHARD_NODES
     return dealt.sortWithinPartitions("a", "b").mapInArrow(lambda batches: shard_sums(batches, size), "a long, b long, n_leaves long, saved_tokens long")
 
