@@ -42,7 +42,7 @@ def test_a_busy_card_is_split_over_tasks(spark, hot):
 
 def test_a_busy_merchant_is_split_over_tasks(spark, hot):
     latest = latest_merchant_risk(merchants(spark, ("M1", 80, False, None, "clear", "2024-01-01")))
-    rows, plan = executed(enrich(hot, latest, max_broadcast_rows=0))
+    rows, plan = executed(enrich(hot, latest))
     assert "skew=true" in plan
     assert sum(r["risk_score"] == 80 for r in rows) == 3000 and len(rows) == 3060
 

@@ -155,14 +155,18 @@ def test_silver_column_order(spark):
     assert silver_of(spark, {}).columns == SILVER_COLUMNS + ["batch_id"]
 
 
-def test_enrichment_broadcasts_only_under_the_limit(spark):
-    t = txns(spark, {"merchant": "M1"})
-    latest = latest_merchant_risk(merchants(spark, ("M1", 80, False, None, "clear", "2024-01-01")))
-    small = enrich(t, latest, max_broadcast_rows=10)
-    large = enrich(t, latest, max_broadcast_rows=0)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert "ResolvedHint (strategy=broadcast)" not in large._jdf.queryExecution().optimizedPlan().toString()
-    assert small.count() == large.count() == 1
+def test_enrichment_broadcasts_by_size_in_bytes(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    merchants(spark, ("M1", 80, False, None, "clear", "2024-01-01")).write.parquet(feed)
+    joined = lambda: enrich(txns(spark, {"merchant": "M1"}), latest_merchant_risk(spark.read.parquet(feed)))
+    small = joined()._jdf.queryExecution().executedPlan().toString()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10b")
+    try:
+        large = joined()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in small and "SortMergeJoin" in large
 
 
 def test_silver_plan_has_no_python_udf_or_cartesian_product(spark):

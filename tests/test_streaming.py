@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyspark.sql.functions as F
 import pytest
@@ -14,6 +15,7 @@ from txnrisk.operators.scoring import build_silver
 from txnrisk.plans.inputs import read_input
 from txnrisk.schemas import SILVER_COLUMNS
 from txnrisk.sources.tables import Lake
+from txnrisk.sources.topic import TOPIC_RECORD_DDL
 from txnrisk.streaming.alerts import start_fraud_alert
 from txnrisk.streaming.bronze import start_bronze_transactions
 from txnrisk.streaming.feed import start_merchant_feed, stream_landed_files
@@ -199,3 +201,52 @@ def test_longer_arrival_slots_merge_batches(spark, data_root):
     # every row's two-hour group contains its one-hour group, so velocity only grows
     total = F.sum("txn_count_in_batch").alias("v")
     assert two_hourly.agg(total).collect()[0]["v"] >= hourly.agg(total).collect()[0]["v"]
+
+
+def test_silver_never_rewrites_a_committed_partition(spark, sf001, topic_chunks, tmp_path):
+    folder, records = topic_chunks
+    lake = Lake(str(tmp_path / "lake"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    updates = os.path.join(sf001, "merchant_updates.parquet")
+    written: dict[str, int] = {}
+    for i in range(1, 7):
+        os.symlink(os.path.join(folder, f"chunk={i:02d}"), landing / f"chunk={i:02d}")
+        start_silver(spark.readStream.schema(TOPIC_RECORD_DDL).parquet(str(landing)), lambda: spark.read.parquet(updates), lake.silver_transactions,
+                     lake.path("silver", "metrics"), lake.checkpoint("silver"), RUN_TO_END, as_of="2025-02-01").awaitTermination()
+        files = {str(p): p.stat().st_mtime_ns for p in (tmp_path / "lake" / "silver").rglob("*.parquet")}
+        assert written.items() <= files.items()
+        written = files
+    assert spark.read.parquet(lake.silver_transactions).count() == records.count()  # each row was written once
+    assert as_multiset(read_silver(spark, lake.silver_transactions).collect()) == as_multiset(batch_silver(spark, sf001, records).collect())
+
+
+def test_silver_of_a_topic_without_records_is_empty(spark, tmp_path):
+    assert read_silver(spark, str(tmp_path / "silver")).columns == [*SILVER_COLUMNS, "batch_id"]
+    assert read_silver(spark, str(tmp_path / "silver")).count() == 0
+
+
+def test_revised_merchant_risk_changes_only_the_rows_it_concerns(spark, tmp_path):
+    import json
+
+    from tests.rows import merchants
+    from txnrisk.operators.merchants import enrich_as_of
+    from txnrisk.streaming.silver import append_silver, revise_silver
+
+    # made-up transactions; M1's risk rises between the first and the second, and M2's falls later
+    messages = [("a", "M1", 1, 0), ("b", "M1", 3, 1), ("c", "M2", 3, 2), ("d", "M3", 3, 3), (None, None, 3, 4)]
+    rows = [(None, json.dumps({"transaction_id": t, "merchant": m, "cc_num": f"card {t}", "amt": 300.0}).encode(), "raw.transactions", 0, offset,
+             datetime(2025, 1, day), 0) for t, m, day, offset in messages]
+    feed = [("M1", 10, False, None, "clear", "2024-12-01T00:00:00"), ("M1", 90, True, None, "flagged", "2025-01-02T00:00:00.5"),
+            ("M2", 80, False, None, "clear", "2025-01-03T00:00:00"), ("M2", 5, False, None, "clear", "2025-01-04T00:00:00"),
+            ("M3", 71, False, None, "clear", None), ("M3", 72, False, None, "clear", "soon")]
+    staged, updates, silver = staged_records(spark.createDataFrame(rows, TOPIC_RECORD_DDL)), merchants(spark, *feed), str(tmp_path / "silver")
+    append_silver(staged, 0, enrich_as_of(staged, updates, "arrived_at"), silver)
+    before = {r["transaction_id"]: r.asDict() for r in read_silver(spark, silver).collect()}
+    assert {t: r["risk_score_computed"] for t, r in before.items()} == {"a": 25, "b": 70, "c": 50, "d": 25, None: 25}
+    changed = {r["transaction_id"]: (r["score_on_arrival"], r["score_now"]) for r in revise_silver(spark, silver, updates).collect()}
+    assert changed == {"a": (25, 70), "c": (50, 25), "d": (25, 50)}
+    after = {r["transaction_id"]: r.asDict() for r in read_silver(spark, silver).collect()}
+    assert {t: r["risk_score_computed"] for t, r in after.items()} == {"a": 70, "b": 70, "c": 25, "d": 50, None: 25}
+    assert after["a"]["is_blacklisted"] and after["c"]["risk_score"] == 5 and after["b"] == before["b"] and after[None] == before[None]
+    assert revise_silver(spark, silver, updates).count() == 0

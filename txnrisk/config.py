@@ -57,6 +57,3 @@ RISK_BUCKET_TOP = "Very High (75-100)"
 # Hours 6..21 are day time in the reports and the time dimension.
 DAY_START_HOUR = 6
 DAY_END_HOUR = 21
-
-# Largest current-merchant table that enrichment broadcasts to every task.
-MAX_BROADCAST_MERCHANTS = 2_000_000

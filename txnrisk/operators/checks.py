@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import join_lookup
-from txnrisk.operators.merchants import broadcast_if_small
 
 CHECK_COLUMNS = ["check_name", "failures", "should_warn", "should_error"]
 
@@ -56,10 +55,10 @@ def gold_checks(customers: DataFrame, merchants: DataFrame, times: DataFrame, fa
     """The Gold data tests: not-null keys, unique customers, both foreign keys, no negative amounts.
 
     The relationship checks compare the fact table with the distinct keys of
-    each dimension; a dimension under the broadcast limit is broadcast.
+    each dimension.
     """
-    customer_keys = broadcast_if_small(customers.select("customer_id").distinct())
-    merchant_keys = broadcast_if_small(merchants.select("merchant_id").distinct())
+    customer_keys = customers.select("customer_id").distinct()
+    merchant_keys = merchants.select("merchant_id").distinct()
     return check_report(
         [
             ("not_null_dim_customers_customer_id", check_not_null(customers, "customer_id")),

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.config import MAX_BROADCAST_MERCHANTS
 from txnrisk.functions.numeric import pct_half_up
 from txnrisk.operators.joins import join_lookup
 from txnrisk.schemas import MERCHANT_COLUMNS
@@ -67,21 +66,50 @@ def blacklisted_merchants(updates: DataFrame) -> DataFrame:
     return updates.filter(F.col("is_blacklisted")).select("merchant", "is_blacklisted")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_MERCHANTS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def enrich(txns: DataFrame, latest: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_MERCHANTS) -> DataFrame:
+def enrich(txns: DataFrame, latest: DataFrame) -> DataFrame:
     """Left join transactions to the current merchant record on exact merchant text.
 
     Unknown and null merchants keep null risk fields; every transaction row is
-    kept exactly once (``latest`` has one row per merchant). The merchant table
-    is broadcast when its counted size is under the limit, which also keeps the
-    busiest merchant from skewing a shuffle; beyond it, the join shuffles and
-    adaptive execution splits skewed partitions.
+    kept exactly once (``latest`` has one row per merchant). Spark broadcasts the
+    merchant table while its size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``;
+    beyond it, the join shuffles and busy merchants are split over tasks.
+    """
+    return join_lookup(txns, latest, ["merchant"], "left")
+
+
+def merchant_versions(updates: DataFrame) -> DataFrame:
+    """What was known of each merchant when: the current record from each update's time on.
+
+    ``(merchant, known_from, known_until, *risk fields)``; the last version has no end. Times are
+    ``last_updated`` read as UTC; records without a readable time were never known in time and
+    are left out. Of the records up to a moment, the one :func:`latest_merchant_risk` would choose counts.
+    """
+    text = F.col("last_updated")
+    readable = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z")
+    time = F.when(readable, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    timed = updates.withColumn("known_from", time).filter(F.col("merchant").isNotNull() & F.col("known_from").isNotNull())
+    by_time = Window.partitionBy("merchant").orderBy("known_from")
+    best = timed.groupBy("merchant", "known_from").agg(F.max(F.struct(*_LATEST_ORDER)).alias("best"))
+    return best.select("merchant", "known_from", F.lead("known_from").over(by_time).alias("known_until"), F.max("best").over(by_time).alias("best")).select(
+        "merchant", "known_from", "known_until", *[F.col(f"best.{c}").alias(c) for c in MERCHANT_COLUMNS if c != "merchant"])
+
+
+def enrich_as_of(txns: DataFrame, updates: DataFrame, at: str) -> DataFrame:
+    """Left join transactions to the merchant record that was current at their time ``at`` (a timestamp column).
+
+    Versions are listed for each day that they cover, so a transaction meets only those of its own
+    day, and a busy merchant's days lie in different tasks.
     """
-    return join_lookup(txns, broadcast_if_small(latest, max_broadcast_rows), ["merchant"], "left")
+    day = lambda time: F.floor(F.unix_seconds(time) / 86400)
+    first, last = txns.agg(F.min(day(F.col(at))), F.max(day(F.col(at)))).first()
+    covered = F.sequence(F.greatest(day(F.col("known_from")), F.lit(first)), F.least(F.coalesce(day(F.col("known_until")), F.lit(last)), F.lit(last)))
+    fields = [c for c in MERCHANT_COLUMNS if c != "merchant"]
+    until_first = F.coalesce(day(F.col("known_until")) >= F.lit(first), F.lit(True))
+    versions = merchant_versions(updates).filter((day(F.col("known_from")) <= F.lit(last)) & until_first).select(
+        F.explode(F.transform(covered, lambda d: F.struct("merchant", d.alias("day")))).alias("_known"), "known_from", "known_until", *fields)
+    keyed = txns.withColumn("_asked", F.when(F.col("merchant").isNotNull(), F.struct("merchant", day(F.col(at)).alias("day"))))
+    then = (F.col("_asked") == F.col("_known")) & (F.col("known_from") <= F.col(at)) & (F.col("known_until").isNull() | (F.col(at) < F.col("known_until")))
+    return keyed.join(versions, then, "left").drop("_asked", "_known", "known_from", "known_until")
 
 
 def enrichment_coverage(txns: DataFrame, latest: DataFrame) -> DataFrame:
@@ -91,7 +119,7 @@ def enrichment_coverage(txns: DataFrame, latest: DataFrame) -> DataFrame:
     null-merchant rows and the match rate in percent (half-up, 2 places).
     """
     known = latest.select("merchant").withColumn("_known", F.lit(True))
-    joined = join_lookup(txns.select("merchant"), broadcast_if_small(known), ["merchant"], "left")
+    joined = join_lookup(txns.select("merchant"), known, ["merchant"], "left")
     agg = joined.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("_known").isNotNull()).alias("matched_rows"),

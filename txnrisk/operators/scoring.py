@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.config import DEFAULT_RULES, MAX_BROADCAST_MERCHANTS, RuleConfig
+from txnrisk.config import DEFAULT_RULES, RuleConfig
 from txnrisk.functions.age import age_band
 from txnrisk.functions.privacy import card_hash, mask_lines
 from txnrisk.functions.timefmt import event_slot
@@ -81,21 +81,31 @@ def possible_scores(rules: RuleConfig = DEFAULT_RULES) -> list[int]:
     return sorted(sums)
 
 
-def enrich_and_mask(
-    txns: DataFrame,
-    latest: DataFrame,
-    as_of: str | date | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_MERCHANTS,
-) -> DataFrame:
+def mask(enriched: DataFrame, as_of: str | date | None = None) -> DataFrame:
+    """Age band derived, card hashed, personal lines masked. ``cc_num`` is still there for the caller to leave out."""
+    banded = enriched.withColumns({"age_group": age_band(F.col("dob"), as_of), "cc_num_hash": card_hash(F.col("cc_num"))})
+    return banded.withColumns({c: mask_lines(F.col(c)) for c in MASKED_COLUMNS})
+
+
+def enrich_and_mask(txns: DataFrame, latest: DataFrame, as_of: str | date | None = None) -> DataFrame:
     """Silver before scoring: merchant risk joined, age band derived, card hashed, personal lines masked.
 
     Enough for every use that reads no velocity, signal or score, and free of the join that counts velocity.
     ``cc_num`` is still there; whoever stores or shows the rows must leave it out.
     """
-    enriched = enrich(txns, latest, max_broadcast_rows)
-    enriched = enriched.withColumn("age_group", age_band(F.col("dob"), as_of))
-    enriched = enriched.withColumn("cc_num_hash", card_hash(F.col("cc_num")))
-    return enriched.withColumns({c: mask_lines(F.col(c)) for c in MASKED_COLUMNS})
+    return mask(enrich(txns, latest), as_of)
+
+
+def score(
+    masked: DataFrame, counts: DataFrame, rules: RuleConfig = DEFAULT_RULES, batch_col: str = "batch_id", keep: list[str] | None = None
+) -> DataFrame:
+    """Silver rows from masked ones: velocity from ``counts`` (see :func:`card_velocity_counts`), signals, score and flag.
+
+    Output columns are the Silver order followed by ``batch_col`` and any ``keep`` columns.
+    """
+    keyed = masked.select("*", *_velocity_key(F.col(batch_col), F.col("cc_num_hash")))
+    with_velocity = join_lookup(keyed, counts, ["_vk_batch", "_vk_card"], "inner")
+    return signal_flags(with_velocity, rules).select(*SILVER_COLUMNS, batch_col, *(keep or []))
 
 
 def build_silver(
@@ -105,7 +115,6 @@ def build_silver(
     as_of: str | date | None = None,
     batch_col: str = "batch_id",
     keep: list[str] | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_MERCHANTS,
 ) -> DataFrame:
     """Enrich, mask and score canonical transactions; one Silver row per input row.
 
@@ -113,43 +122,27 @@ def build_silver(
     left join to the current merchant record; age band from the clear birth
     date; SHA-256 card hash (the card number is dropped); every non-empty line
     of both names, street and birth date masked; per-(batch, card) velocity;
-    the four rule signals, weighted score and fraud flag. Output columns are the
-    Silver order followed by ``batch_col`` and any ``keep`` columns.
+    the four rule signals, weighted score and fraud flag. Output columns are those of :func:`score`.
 
     Velocity is counted by an aggregate joined back on (batch, card) rather than
     an analytic window, so a hot card's count is pre-aggregated map-side and
     its rows can be split over tasks.
     """
-    keep = list(keep or [])
-    counts = card_velocity_counts(txns, batch_col)
-    enriched = enrich_and_mask(txns, latest, as_of, max_broadcast_rows)
-    keyed = enriched.select("*", *_velocity_key(F.col(batch_col), F.col("cc_num_hash")))
-    with_velocity = join_lookup(keyed, counts, ["_vk_batch", "_vk_card"], "inner")
-    scored = signal_flags(with_velocity, rules)
-    return scored.select(*SILVER_COLUMNS, batch_col, *keep)
+    return score(enrich_and_mask(txns, latest, as_of), card_velocity_counts(txns, batch_col), rules, batch_col, keep)
 
 
-def rescore_velocity(
-    silver: DataFrame, counts: DataFrame, rules: RuleConfig = DEFAULT_RULES, batch_col: str = "batch_id"
+def rescore(
+    silver: DataFrame, changes: DataFrame, keys: list[str], values: list[str], rules: RuleConfig = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace velocity, signals and score of Silver rows whose (batch, card) appears in ``counts``.
+    """Silver rows with newer ``values`` (velocity or merchant fields) where ``changes`` has their ``keys``, scored again.
 
-    ``counts`` comes from :func:`silver_velocity_counts`. Rows without a
-    matching key keep their values; the column order is unchanged.
+    ``changes`` has one row per key, and its values replace the old ones, nulls too. All other rows
+    stay as they are; so does the column order.
     """
-    cols = silver.columns
-    keyed = silver.select("*", *_velocity_key(F.col(batch_col), F.col("cc_num_hash")))
-    fresh = counts.withColumnRenamed("txn_count_in_batch", "_new_count")
-    joined = join_lookup(keyed, fresh, ["_vk_batch", "_vk_card"], "left")
-    updated = joined.withColumn(
-        "txn_count_in_batch", F.coalesce(F.col("_new_count"), F.col("txn_count_in_batch"))
-    ).drop("_new_count", "_vk_batch", "_vk_card", *SIGNAL_COLUMNS, "risk_score_computed", "fraud_flag")
-    return signal_flags(updated, rules).select(*cols)
-
-
-def silver_velocity_counts(silver: DataFrame, batch_col: str = "batch_id") -> DataFrame:
-    """Velocity counts (non-null ids per batch and card hash) recomputed from Silver rows."""
-    return _velocity_counts(silver, F.col(batch_col), F.col("cc_num_hash"))
+    fresh = changes.select(*keys, F.struct(*values).alias("_fresh"))
+    joined = join_lookup(silver, fresh, keys, "left")
+    updated = joined.withColumns({v: F.when(F.col("_fresh").isNotNull(), F.col(f"_fresh.{v}")).otherwise(F.col(v)) for v in values})
+    return signal_flags(updated, rules).select(*silver.columns)
 
 
 def with_event_batches(txns: DataFrame, slot_seconds: int, batch_col: str = "batch_id") -> DataFrame:

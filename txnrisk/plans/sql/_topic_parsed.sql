@@ -1,6 +1,6 @@
 -- Topic records parsed the way Spark's JSON reader fills a typed schema: a value that does not
 -- fit its column is null, numbers in text columns keep their text, a bare NaN amount is null.
-SELECT "timestamp",
+SELECT "timestamp", "partition", "offset",
        CASE json_type(j, '$.transaction_id') WHEN 'VARCHAR' THEN json_extract_string(j, '$.transaction_id') WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.transaction_id') AS VARCHAR) END AS transaction_id,
        CASE json_type(j, '$.event_timestamp') WHEN 'VARCHAR' THEN json_extract_string(j, '$.event_timestamp') WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.event_timestamp') AS VARCHAR) END AS event_timestamp,
        CASE json_type(j, '$.cc_num') WHEN 'VARCHAR' THEN json_extract_string(j, '$.cc_num') WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.cc_num') AS VARCHAR) END AS cc_num,
@@ -23,10 +23,10 @@ SELECT "timestamp",
        CASE WHEN json_type(j, '$.merch_long') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.merch_long') AS DOUBLE) END AS merch_long,
        CASE WHEN json_type(j, '$.is_fraud') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.is_fraud') AS INTEGER) END AS is_fraud
 FROM (
-    SELECT "timestamp",
+    SELECT "timestamp", "partition", "offset",
            CASE WHEN json_valid(v) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT' THEN v END AS j
     FROM (
-        SELECT "timestamp", regexp_replace(decode(value), '(:\s*)NaN(\s*[,}])', '\1null\2', 'g') AS v
+        SELECT "timestamp", "partition", "offset", regexp_replace(decode(value), '(:\s*)NaN(\s*[,}])', '\1null\2', 'g') AS v
         FROM txn_topic
     )
 )

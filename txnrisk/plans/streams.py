@@ -8,15 +8,18 @@ The transaction topic table is read as a stream of Kafka-shaped records
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnrisk.config import REPORT_AS_OF, TOPIC_BATCH_SECONDS
-from txnrisk.plans.inputs import table_path
+from txnrisk.config import DEFAULT_RULES, REPORT_AS_OF, TOPIC_BATCH_SECONDS, RuleConfig
+from txnrisk.operators.merchants import enrich_as_of
+from txnrisk.plans.inputs import read_input, table_path
 from txnrisk.session import new_run_folder
 from txnrisk.sources.tables import Lake
 from txnrisk.sources.topic import stream_topic_records
 from txnrisk.streaming.alerts import start_fraud_alert
 from txnrisk.streaming.bronze import start_bronze_transactions
-from txnrisk.streaming.silver import batch_metrics, read_silver, start_silver
+from txnrisk.streaming.clean import read_clean_transactions, start_clean_transactions, start_unusable_messages
+from txnrisk.streaming.silver import append_silver, batch_metrics, read_silver, revise_silver, staged_records, start_silver
 
 RUN_TO_END = {"availableNow": True}
 
@@ -37,6 +40,20 @@ def stream_bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(lake.bronze_transactions)
 
 
+def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a table with each transaction once; unusable messages go to a quarantine table."""
+    lake = Lake(new_run_folder(spark, "stream-clean"))
+    clean = lake.path("bronze", "clean_transactions")
+    running = [
+        start_clean_transactions(topic_stream(spark, data_dir), clean, lake.checkpoint("clean_transactions"), RUN_TO_END),
+        start_unusable_messages(topic_stream(spark, data_dir), lake.path("bronze", "unusable_messages"),
+                                lake.checkpoint("unusable_messages"), RUN_TO_END),
+    ]
+    for query in running:
+        query.awaitTermination()
+    return read_clean_transactions(spark, clean)
+
+
 def run_silver_stream(spark: SparkSession, data_dir: str, slot_seconds: int = TOPIC_BATCH_SECONDS,
                       as_of: str = REPORT_AS_OF) -> Lake:
     """Run the Silver stream over the whole topic; returns the lake it wrote."""
@@ -65,7 +82,22 @@ def stream_silver(spark: SparkSession, data_dir: str, slot_seconds: int = TOPIC_
 def silver_batch_metrics(spark: SparkSession, data_dir: str, slot_seconds: int = TOPIC_BATCH_SECONDS) -> DataFrame:
     """Rows written and flagged per Silver batch of the streamed topic."""
     lake = run_silver_stream(spark, data_dir, slot_seconds)
-    return batch_metrics(spark.read.parquet(lake.silver_transactions))
+    return batch_metrics(read_silver(spark, lake.silver_transactions))
+
+
+def rescore_silver(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Bring streamed Silver up to date with today's merchant risk; the records whose score that changes, with both scores.
+
+    Silver is first written as it was scored on arrival, each record with the merchant risk known at that moment.
+    """
+    silver_path = Lake(new_run_folder(spark, "rescore")).silver_transactions
+    staged = staged_records(read_input(spark, data_dir, "txn_topic"))
+    updates = read_input(spark, data_dir, "merchant_updates")
+    append_silver(staged, 0, enrich_as_of(staged, updates, "arrived_at"), silver_path, rules=rules, as_of=as_of)
+    flagged = lambda score: F.col(score) >= rules.fraud_cutoff
+    return revise_silver(spark, silver_path, updates, rules).select(
+        F.col("topic_partition").alias("partition"), F.col("topic_offset").alias("offset"), "transaction_id", "score_on_arrival", "score_now",
+        flagged("score_on_arrival").alias("flagged_on_arrival"), flagged("score_now").alias("flagged_now"))
 
 
 def stream_fraud_alert(spark: SparkSession, data_dir: str) -> DataFrame:

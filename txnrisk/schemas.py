@@ -72,6 +72,15 @@ SILVER_COLUMNS = [
     "risk_score_computed", "age_group", "fraud_flag",
 ]
 
+#: Types of the Silver columns.
+_SILVER_TYPES = {
+    **{f.name: f.dataType.simpleString() for f in [*TRANSACTION_SCHEMA, *MERCHANT_SCHEMA]},
+    **dict.fromkeys(["txn_count_in_batch", "high_amount_flag", "high_velocity_flag", "high_risk_merchant_flag",
+                     "blacklisted_merchant_flag", "risk_score_computed"], "int"),
+    "cc_num_hash": "string", "age_group": "string", "fraud_flag": "boolean",
+}
+SILVER_DDL = ", ".join(f"`{c}` {_SILVER_TYPES[c]}" for c in SILVER_COLUMNS) + ", batch_id bigint"
+
 SIGNAL_COLUMNS = [
     "high_amount_flag",
     "high_velocity_flag",

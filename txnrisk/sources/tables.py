@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.schemas import MERCHANT_SCHEMA, SILVER_COLUMNS, TRANSACTION_SCHEMA
+from txnrisk.schemas import MERCHANT_SCHEMA, SILVER_DDL, TRANSACTION_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -81,16 +81,7 @@ def create_layers(spark: SparkSession, lake: Lake) -> None:
         f"CREATE TABLE IF NOT EXISTS bronze.merchant_updates ({_ddl(MERCHANT_SCHEMA)}) "
         f"USING parquet LOCATION '{lake.bronze_merchant_updates}'"
     )
-    silver_types = {f.name: f.dataType.simpleString() for f in TRANSACTION_SCHEMA.fields}
-    silver_types.update(
-        cc_num_hash="string", risk_score="int", is_blacklisted="boolean", last_flagged_date="string",
-        compliance_status="string", last_updated="string", txn_count_in_batch="int",
-        high_amount_flag="int", high_velocity_flag="int", high_risk_merchant_flag="int",
-        blacklisted_merchant_flag="int", risk_score_computed="int", age_group="string",
-        fraud_flag="boolean",
-    )
-    cols = ", ".join(f"`{c}` {silver_types[c]}" for c in SILVER_COLUMNS)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS silver.transactions_enriched ({cols}, batch_id bigint) "
+        f"CREATE TABLE IF NOT EXISTS silver.transactions_enriched ({SILVER_DDL}) "
         f"USING parquet LOCATION '{lake.silver_transactions}'"
     )
