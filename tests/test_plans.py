@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from txnrisk.plans import batch, feeds, gold
+from txnrisk.plans import batch, feeds, gold, inputs
 from txnrisk.session import lake_root
 from txnrisk.sources.tables import Lake
 
@@ -27,7 +27,7 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
 
 @pytest.mark.parametrize(
     "job",
-    [batch.build_silver_history, batch.fraud_rate_by_signals, batch.describe_numeric, batch.dim_merchants,
+    [inputs.silver, batch.fraud_rate_by_signals, batch.describe_numeric, batch.dim_merchants,
      batch.top_groups_by_avg_amount, feeds.duplicate_messages, feeds.validate_merchant_feed],
 )
 def test_no_python_udfs_or_cartesian_products(spark, sf001, job):
@@ -55,6 +55,20 @@ def test_jobs_without_scores_do_not_count_card_velocity(spark, sf001, job):
 def test_each_alert_run_appends_to_the_same_table(spark, sf001):
     alerts = Lake(lake_root(spark)).gold("alerts")
     metrics = [gold.fraud_alert(spark, sf001).first() for _ in range(2)]
-    found = spark.read.parquet(alerts).orderBy("alerted_at").collect()[-2:]
+    found = spark.read.parquet(alerts).filter("source = 'batch'").orderBy("alerted_at").collect()[-2:]
     assert [(r["high_risk_count"], r["total_exposure_amount"]) for r in found] == [(m[0], m[1]) for m in metrics]
     assert len({r["alerted_at"] for r in found}) == 2
+
+
+def test_a_second_refresh_leaves_one_current_set_of_gold_tables(spark, sf001):
+    register = Lake(lake_root(spark)).gold("current")
+    runs = [(sorted(map(tuple, gold.refresh_gold(spark, sf001).collect())), gold.current_tables(spark, register)) for _ in range(2)]
+    (first, before), (second, after) = runs
+    assert first == second and before.keys() == after.keys() and not set(before.values()) & set(after.values())
+    for name, path in after.items():
+        assert spark.read.parquet(before[name]).exceptAll(spark.read.parquet(path)).count() == 0  # the former tables are still there
+
+
+def test_silver_history_is_stored(spark, sf001):
+    stored = batch.build_silver_history(spark, sf001)
+    assert stored.inputFiles() and "txn_history" not in " ".join(stored.inputFiles())

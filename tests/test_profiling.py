@@ -171,3 +171,8 @@ def test_top_groups_by_share_and_by_amount(spark):
     assert [(r["value"], r["avg_amount"]) for r in mean] == [("NY", 9.0), ("CA", 1.5), ("TX", 1.5)]
     often = profiling.top_groups_by_avg_amount(df, ["state"], k=3, min_rows={"state": 2}).collect()
     assert [r["value"] for r in often] == ["NY", "CA"]
+
+
+def test_numeric_summary_of_an_empty_table_has_a_row_per_column(spark):
+    empty = spark.createDataFrame([], "a double, name string, b long")
+    assert [(r["column_name"], r["count"], r["mean"], r["max"]) for r in profiling.describe_numeric(empty).collect()] == [("a", 0, None, None), ("b", 0, None, None)]

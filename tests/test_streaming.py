@@ -18,7 +18,14 @@ from txnrisk.sources.tables import Lake
 from txnrisk.sources.topic import TOPIC_RECORD_DDL
 from txnrisk.streaming.alerts import start_fraud_alert
 from txnrisk.streaming.bronze import start_bronze_transactions
-from txnrisk.streaming.feed import start_merchant_feed, stream_landed_files
+from txnrisk.streaming.feed import (
+    LANDED_FILE_DDL,
+    MESSAGE_DDL,
+    land_drop_files,
+    start_merchant_feed,
+    start_merchant_publisher,
+    stream_landed_files,
+)
 from txnrisk.streaming.silver import read_silver, staged_records, start_silver
 
 RUN_TO_END = {"availableNow": True}
@@ -133,13 +140,11 @@ def test_merchant_feed_takes_at_most_ten_files_per_batch_and_each_once(spark, tm
         name = f"dz/2025/01/{i:02d}/" + ("." if i == 3 else "_" if i == 4 else "") + f"merchant_batch_{i}.json"
         content = json.dumps([{**good, "merchant": f"M{i}"}]) if i != 5 else "not json"
         rows.append((name, content))
-    landed = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "seq int, file_path string, content string")
-    landed.withColumn("modified_at", F.current_timestamp()).select(
-        "seq", "file_path", "modified_at", "content"
-    ).repartition("seq").write.partitionBy("seq").parquet(landing)
+    drops = spark.createDataFrame([(n, datetime(2025, 1, 1 + (i * 7) % 23), c) for i, (n, c) in enumerate(rows)], LANDED_FILE_DDL)
+    land_drop_files(drops, landing, 10)
     lake = Lake(str(tmp_path / "lake"))
     for trigger in (FIRST_BATCH, RUN_TO_END):
-        q = start_merchant_feed(stream_landed_files(spark, landing, 10), lake.bronze_merchant_updates,
+        q = start_merchant_feed(stream_landed_files(spark, landing, 1), lake.bronze_merchant_updates,
                                 lake.merchant_rejects, lake.checkpoint("feed"), trigger_of(trigger))
         finish(q, trigger)
     valid = spark.read.parquet(lake.bronze_merchant_updates)
@@ -148,6 +153,9 @@ def test_merchant_feed_takes_at_most_ten_files_per_batch_and_each_once(spark, tm
     per_batch = valid.select("feed_batch").unionByName(rejects.select("feed_batch")).groupBy("feed_batch").count()
     counts = [r["count"] for r in per_batch.collect()]
     assert len(counts) >= 3 and max(counts) <= 10
+    # the oldest files come first
+    first = {int(r["merchant"][1:]) * 7 % 23 for r in valid.filter("feed_batch = 0").collect()}
+    assert max(first) < 10
     assert sorted(r["merchant"] for r in valid.collect()) == sorted(f"M{i}" for i in range(23) if i not in (3, 5))
     assert [r["file_path"] for r in rejects.collect()] == ["dz/2025/01/05/merchant_batch_5.json"]
 
@@ -250,3 +258,49 @@ def test_revised_merchant_risk_changes_only_the_rows_it_concerns(spark, tmp_path
     assert {t: r["risk_score_computed"] for t, r in after.items()} == {"a": 70, "b": 70, "c": 25, "d": 50, None: 25}
     assert after["a"]["is_blacklisted"] and after["c"]["risk_score"] == 5 and after["b"] == before["b"] and after[None] == before[None]
     assert revise_silver(spark, silver, updates).count() == 0
+
+
+def test_published_files_are_archived_and_published_once(spark, tmp_path):
+    import json
+
+    # made-up records; one field is extra, one is missing, and every second record is invalid
+    record = {"last_updated": "2025-01-01T00:00:00", "extra": 1, "merchant": 'A "B" \\ \n\u0001 é', "risk_score": 7, "is_blacklisted": False,
+              "compliance_status": "clear"}
+    drops = [(f"dz/{i:02d}.json", datetime(2025, 1, 1 + i), json.dumps([record, {**record, "risk_score": "x"}])) for i in range(9)]
+    landing, archive, topic, rejects = (str(tmp_path / n) for n in ("landing", "archive", "topic", "rejects"))
+    land_drop_files(spark.createDataFrame(drops, LANDED_FILE_DDL), landing, 4)
+    for trigger in (FIRST_BATCH, RUN_TO_END, RUN_TO_END):
+        finish(start_merchant_publisher(stream_landed_files(spark, landing, 1, archive=archive), topic, rejects, str(tmp_path / "c"), trigger_of(trigger)), trigger)
+    messages = spark.read.schema(MESSAGE_DDL).parquet(topic).collect()
+    assert sorted((m["file_path"], m["position"]) for m in messages) == [(d[0], 0) for d in drops]
+    assert {bytes(m["value"]).decode() for m in messages} == {
+        '{"merchant":"A \\"B\\" \\\\ \\n\\u0001 é","risk_score":7,"is_blacklisted":false,"last_flagged_date":null,'
+        '"compliance_status":"clear","last_updated":"2025-01-01T00:00:00"}'}
+    assert spark.read.parquet(rejects).count() == 9
+    left, moved = (len(list((tmp_path / n).rglob("part-*.parquet"))) for n in ("landing", "archive"))
+    assert left <= 1 and left + moved == 5
+
+
+def test_application_runs_with_a_clean_feed_and_an_empty_topic(spark, tmp_path):
+    import json
+
+    from txnrisk.plans.merchant_feed import run_streaming_app
+    from txnrisk.schemas import MERCHANT_SCHEMA
+
+    good = {"merchant": "M", "risk_score": 7, "is_blacklisted": False, "compliance_status": "clear", "last_updated": "2025-01-01T00:00:00"}
+    spark.createDataFrame([("dz/1.json", datetime(2025, 1, 1), json.dumps(good))], LANDED_FILE_DDL).write.parquet(str(tmp_path / "merchant_drops.parquet"))
+    spark.createDataFrame([], TOPIC_RECORD_DDL).write.parquet(str(tmp_path / "txn_topic.parquet"))
+    spark.createDataFrame([], MERCHANT_SCHEMA).write.parquet(str(tmp_path / "merchant_updates.parquet"))
+    counts = {r["table_name"]: r["row_count"] for r in run_streaming_app(spark, str(tmp_path)).collect()}
+    assert counts == {"bronze_transactions": 0, "bronze_merchant_updates": 1, "merchant_rejects": 0, "silver_transactions": 0}
+
+
+def test_application_accounts_for_every_input(spark, sf001):
+    from txnrisk.plans.feeds import validate_merchant_feed
+    from txnrisk.plans.merchant_feed import run_streaming_app
+
+    counts = {r["table_name"]: r["row_count"] for r in run_streaming_app(spark, sf001).collect()}
+    records, checked = read_input(spark, sf001, "txn_topic").count(), validate_merchant_feed(spark, sf001)
+    assert counts["bronze_transactions"] == counts["silver_transactions"] == records
+    assert counts["bronze_merchant_updates"] == checked.filter("is_valid").count()
+    assert counts["merchant_rejects"] == checked.filter("not is_valid").count()

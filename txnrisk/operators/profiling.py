@@ -115,7 +115,9 @@ def describe_numeric(raw: DataFrame, columns: list[str] | None = None) -> DataFr
         return F.when(~F.isnan(col), col)
 
     long = _unpivot(raw, columns, as_double)
-    out = _describe(long, ["column_name"])
+    names = raw.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    described = names.join(_describe(long, ["column_name"]), "column_name", "left")  # a column without values has a row, too
+    out = described.withColumn("count", F.coalesce("count", F.lit(0)))
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return out.orderBy(order)
 

@@ -22,14 +22,18 @@ from txnrisk.operators.merchants import (
 )
 from txnrisk.plans.inputs import canonical, merchant_updates, read_input, silver, unscored_silver
 from txnrisk.schemas import TRANSACTION_COLUMNS
+from txnrisk.session import new_run_folder
+from txnrisk.sources.tables import Lake, read_table, write_table
 
 
 # Silver
 
 
 def build_silver_history(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Enriched, masked and scored history in the fixed Silver column order, with its six-hour batch id."""
-    return silver(spark, data_dir, as_of=as_of)
+    """Enriched, masked and scored history in the fixed Silver column order, with its six-hour batch id, as stored."""
+    path = Lake(new_run_folder(spark, "silver")).silver_transactions
+    write_table(silver(spark, data_dir, as_of=as_of), path)
+    return read_table(spark, path)
 
 
 def latest_merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:

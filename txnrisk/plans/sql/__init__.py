@@ -26,6 +26,7 @@ _CTES = {
     "canonical_holdout": ("_canonical", {"history": "txn_holdout"}, []),
     "topic_parsed": ("_topic_parsed", {}, []),
     "latest": ("_latest", {}, []),
+    "feed_records": ("validate_merchant_feed", {}, []),
     "silver": ("_silver", {"canonical": "canonical", "batch_id": _EVENT_BATCH}, ["canonical", "latest"]),
     "silver_holdout": (
         "_silver", {"canonical": "canonical_holdout", "batch_id": _EVENT_BATCH}, ["canonical_holdout", "latest"]

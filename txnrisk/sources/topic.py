@@ -58,6 +58,15 @@ def parse_merchant_updates(messages: DataFrame) -> DataFrame:
     return messages.select(F.inline(records)).select(*MERCHANT_COLUMNS)
 
 
+def encode_merchant_updates(records: DataFrame) -> DataFrame:
+    """Merchant records as messages ``(file_path, position, value)`` without keys.
+
+    ``value`` is the UTF-8 JSON of the six merchant fields, nulls included; other fields are left out.
+    """
+    value = F.to_json(F.struct(*MERCHANT_COLUMNS), {"ignoreNullFields": "false"})
+    return records.select("file_path", "position", F.encode(value, "UTF-8").alias("value"))
+
+
 def encode_events(df: DataFrame, key: str = "cc_num", extra: list[str] | None = None) -> DataFrame:
     """Encode canonical rows as ``(key, value)`` messages.
 

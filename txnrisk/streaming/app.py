@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.config import DEFAULT_RULES, TOPIC_BATCH_SECONDS, RuleConfig
-from txnrisk.schemas import MERCHANT_COLUMNS
+from txnrisk.schemas import MERCHANT_COLUMNS, MERCHANT_SCHEMA
 from txnrisk.sources.tables import Lake
 from txnrisk.streaming.bronze import start_bronze_transactions
-from txnrisk.streaming.common import path_exists
+from txnrisk.streaming.common import read_stored
 from txnrisk.streaming.feed import start_merchant_feed
 from txnrisk.streaming.silver import start_silver
 
@@ -41,22 +41,8 @@ def merchant_history_reader(spark: SparkSession, app: StreamingApp) -> Callable[
     """Reads the merchant history as it stands: the seed history plus every record the feed has landed."""
 
     def read() -> DataFrame:
-        history = None
-        if app.merchant_seed:
-            history = spark.read.parquet(app.merchant_seed).select(*MERCHANT_COLUMNS)
-        landed = None
-        if path_exists(spark, app.lake.bronze_merchant_updates):
-            landed = spark.read.parquet(app.lake.bronze_merchant_updates).select(*MERCHANT_COLUMNS)
-        parts = [p for p in (history, landed) if p is not None]
-        if not parts:
-            return spark.createDataFrame([], ", ".join(f"{c} string" for c in MERCHANT_COLUMNS)).selectExpr(
-                "merchant", "cast(risk_score as int) risk_score", "cast(is_blacklisted as boolean) is_blacklisted",
-                "last_flagged_date", "compliance_status", "last_updated",
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        landed = read_stored(spark, app.lake.bronze_merchant_updates, MERCHANT_SCHEMA)
+        return landed.unionByName(spark.read.parquet(app.merchant_seed).select(*MERCHANT_COLUMNS)) if app.merchant_seed else landed
 
     return read
 

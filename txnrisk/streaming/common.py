@@ -33,6 +33,12 @@ def read_partitions(spark, root: str, column: str, values: list) -> DataFrame:
     return spark.read.option("basePath", root).parquet(*paths)
 
 
+def read_stored(spark, path: str, schema) -> DataFrame:
+    """The columns of ``schema`` of the table at ``path``; the table is empty as long as nothing has been written."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
+
+
 def path_exists(spark, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -28,7 +28,7 @@ from txnrisk.operators.merchants import enrich, latest_merchant_risk
 from txnrisk.operators.scoring import card_velocity_counts, mask, rescore, score, signal_flags
 from txnrisk.schemas import MERCHANT_COLUMNS, SILVER_COLUMNS, SILVER_DDL, TRANSACTION_COLUMNS
 from txnrisk.sources.topic import parse_transactions
-from txnrisk.streaming.common import overwrite_partitions, path_exists, read_partitions, with_trigger
+from txnrisk.streaming.common import overwrite_partitions, path_exists, read_partitions, read_stored, with_trigger
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +52,6 @@ def staged_records(records: DataFrame, slot_seconds: int = TOPIC_BATCH_SECONDS)
         F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"))
 
 
-def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A table that may not have been written yet."""
-    return spark.read.schema(ddl).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], ddl)
-
-
 def append_silver(
     staged: DataFrame,
     epoch: int,
@@ -126,7 +121,7 @@ def read_silver(spark: SparkSession, silver_path: str, rules: RuleConfig = DEFAU
     fields, are scored again. Before the first micro-batch the table is empty.
     """
     path = silver_path.rstrip("/")
-    rows, velocity, revisions = (_stored(spark, p, ddl) for p, ddl in (
+    rows, velocity, revisions = (read_stored(spark, p, ddl) for p, ddl in (
         (path, _STORED_DDL), (f"{path}_velocity", _VELOCITY_DDL), (f"{path}_revisions", _REVISION_DDL)))
     grown = velocity.groupBy(*_VELOCITY_KEY).agg(F.sum("txn_count_in_batch").cast("int").alias("txn_count_in_batch"), F.count("*").alias("parts"))
     keyed = rows.withColumns({"_vk_batch": F.col("batch_id"), "_vk_card": F.coalesce("cc_num_hash", F.lit(""))})
@@ -149,7 +144,7 @@ def revise_silver(spark: SparkSession, silver_path: str, merchants: DataFrame, r
     changed = now.filter("score_now <> score_on_arrival").select(
         *RECORD_KEY, "transaction_id", "score_on_arrival", "score_now", *RISK_FIELDS, F.current_timestamp().alias("revised_at"))
     path = f"{silver_path.rstrip('/')}_revisions"
-    earlier = _stored(spark, path, _REVISION_DDL).agg(F.max("revised_at")).first()[0]
+    earlier = read_stored(spark, path, _REVISION_DDL).agg(F.max("revised_at")).first()[0]
     changed.write.mode("append").parquet(path)
     written = spark.read.schema(_REVISION_DDL).parquet(path)
     return written if earlier is None else written.filter(F.col("revised_at") > F.lit(earlier))
