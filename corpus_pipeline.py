@@ -3,13 +3,16 @@
 Each stage takes the documents that the one before has kept and returns those it keeps, with
 the same columns; the last returns the encoded documents. Stages are written as Parquet and
 read again, so a lost executor costs no earlier stage, and each can be looked at by itself.
+
+In every stage a null text is an empty one, a null id an id like any other, and columns besides
+``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import language_id, line_dedup, mixing, pieces, simhash
@@ -22,34 +25,54 @@ MAX_PASSES = 2.0
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each row as one column ``row``, and the columns an operator reads: none of its own can clash with the row's."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The rows that :func:`packed` has packed, with some columns ``changed``."""
+    return rows.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in some language: those without a letter go. A missing language label is filled in."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = language_id.identify(rows, language_id.prototypes(docs), "row").filter(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.select(*(F.coalesce("id.lang", "lang_pred").alias(c) if c == "lang" else F.col("id").getField(c).alias(c) for c in docs.columns))
+    found = language_id.identify(packed(docs, "text"), language_id.prototypes(docs), "row").filter(F.col("lang_pred") != language_id.UNDETERMINED)
+    return unpacked(found.withColumnRenamed("id", "row"), docs, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stand earlier in the corpus; a document with no other line goes."""
-    left = line_dedup.dedup_lines(docs).filter("removed_lines = 0 or text rlike '\\\\S'")
-    return left.select(*(F.char_length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns))
+    """Documents without lines that stand earlier in the corpus; a document with no other line goes.
+
+    Rows equal in id and text count as one document: what one keeps, the others keep.
+    """
+    left = line_dedup.dedup_lines(packed(docs, "doc_id", "text")).filter("removed_lines = 0 or text rlike '\\\\S'")
+    return unpacked(left, docs, text=F.col("text"), n_chars=F.char_length("text").cast("long"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates. Of rows equal in id and text one stays."""
-    groups = simhash.near_duplicates(docs, shingle_words=simhash.SHINGLE_WORDS, max_bits=simhash.MAX_BITS)
-    first = groups.filter(F.col("id").eqNullSafe(F.col("component"))).select("id").distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["id"]), "left_semi")
-    return kept.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
+    """One document of each group of near duplicates: the first by id, then by a hash of its text.
+
+    A document without an id stays only if no other of its group has one.
+    """
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("mark"))
+    rows = packed(docs, identity.alias("key"), "text")
+    groups = simhash.near_duplicates(rows, "key", "text", shingle_words=simhash.SHINGLE_WORDS, max_bits=simhash.MAX_BITS)
+    first = groups.filter("id = component").select(F.col("id").alias("key")).distinct()
+    return unpacked(rows.join(first, "key", "left_semi").dropDuplicates(["key"]), docs)
 
 
 def training_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, and those of small sources again, by the sources' weights."""
-    return mixing.mix(docs, max_passes=MAX_PASSES).select(*docs.columns)
+    """Every document at least once, and those of small sources again, by the sources' weights, in training order.
+
+    Rows equal in id and text are repeated alike.
+    """
+    mixed = mixing.mix(packed(docs, "doc_id", "source", "text"), max_passes=MAX_PASSES)
+    return unpacked(mixed.orderBy("position"), docs)
 
 
 def encoded_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each document; the environment variable ``TOKENIZER_DIR`` names the model's folder."""
+    """Piece ids of each document, repeated ones included; the environment variable ``TOKENIZER_DIR`` names the model's folder."""
     return pieces.encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
