@@ -57,6 +57,20 @@ def test_keys_in_indented_and_escaped_lines():
         assert kinds(escaped) == [(json.dumps(lines)[1:-1], "der_key")]
 
 
+def test_each_of_several_keys_in_a_row_is_found():
+    private = secrets.SSH_MAGIC + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + b"\0\0\0\1" + b"".join(
+        len(x).to_bytes(4, "big") + x for x in (SSH, bytes(range(120))))
+    keys = [(RSA, "der_key"), (WRAPPED, "der_key"), (SSH, "ssh_key"), (private, "ssh_key")]
+    for wrap in (lambda data: base64.b64encode(data).decode(), lambda data: base64.encodebytes(data).decode().strip()):
+        for between in ("\n", "\n  ", "\\n"):
+            texts = [(wrap(data).replace("\n", between), kind) for data, kind in keys]
+            for one in texts:
+                assert kinds(between.join([one[0]] * 3)) == [one] * 3
+                assert kinds(between.join([one[0], "first", "second", "third"])) == [one]
+                assert kinds(between.join(["x" * 50, one[0], "word"])) == [one]
+            assert kinds(between.join(t for t, _ in texts)) == texts
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     token = f"{HEADER}.eyJzdWIiOiIxIn0.c2lnbmF0dXJl"
     assert kinds(f"Bearer {token}") == [(token, "signed_token")]

@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,7 +43,10 @@ HEX_ENCODED = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){32,}(?![0-9A-Za-z]
 
 SEQUENCE, INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID = 0x30, 0x02, 0x03, 0x04, 0x06
 SSH_MAGIC = b"openssh-key-v1\0"
-SSH_NAMES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-")
+#: Kinds of SSH key records, and how many fields they have.
+SSH_NAMES = {b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-ed25519": 2, b"ecdsa-sha2-": 3}
+#: How an encoded key starts: a DER sequence, an SSH record or an SSH private key.
+KEY_START = re.compile(r"M[A-P]|AAAA|b3BlbnNz")
 
 
 def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -100,12 +104,14 @@ def is_ssh_key(data: bytes) -> bool:
             return False
         fields.append(data[at + 4:at + 4 + size])
         at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith(SSH_NAMES)
+    return at == len(data) and len(fields) >= 2 and fields[0].startswith(tuple(SSH_NAMES))
 
 
-def decoded(text: str) -> bytes:
-    """Bytes of a base64 or base64url string; empty if it is none."""
+def decoded(text: str, most: int | None = None) -> bytes:
+    """Bytes of a base64 or base64url string; empty if it is none. ``most`` limits the characters read, in fours."""
     plain = LINE_BREAK.sub("", text).replace("=", "").translate(str.maketrans("-_", "+/"))
+    if most is not None:
+        plain = plain[: min(most, len(plain)) // 4 * 4]
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -116,6 +122,27 @@ def key_kind(data: bytes) -> str | None:
     return "der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None
 
 
+def key_length(data: bytes) -> int | None:
+    """Bytes of the key that ``data`` starts with, by its own lengths; None if they don't tell."""
+
+    def fields_end(at: int, count: int) -> int:
+        for _ in range(count):
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        return at
+
+    if data[:1] == bytes([SEQUENCE]):
+        wide = data[1] & 0x7F if len(data) > 1 and data[1] & 0x80 else 0
+        return 2 + wide + int.from_bytes(data[2:2 + wide] if wide else data[1:2], "big")
+    if data.startswith(SSH_MAGIC):  # cipher, key derivation and its options, the number of keys, each public key, the private part
+        at = fields_end(len(SSH_MAGIC), 3)
+        keys = int.from_bytes(data[at:at + 4], "big")
+        return fields_end(at + 4, keys + 1) if 1 <= keys <= len(data) else None
+    for name, count in SSH_NAMES.items():
+        if data[4:].startswith(name):
+            return fields_end(0, count)
+    return None
+
+
 def is_token_header(part: str) -> bool:
     """Whether a token's first part decodes to a JSON object that names a signing algorithm."""
     try:
@@ -135,16 +162,39 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return spans + [(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
+def keys_in_lines(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """Keys among the base64 lines of ``text[start:end]``: each starts and ends with a line.
+
+    A key's own length tells where it ends, so other keys or words may follow on the next lines.
+    """
+    breaks = [m.span() for m in LINE_BREAK.finditer(text, start, end)]
+    lines = list(zip([start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end], strict=True))
+    ends = [0]  # code points of base64 up to each line's end
+    for a, b in lines:
+        ends.append(ends[-1] + len(text[a:b].rstrip("=")))
+    first = 0
+    while first < len(lines):
+        a, found = lines[first][0], None
+        if KEY_START.match(text, a):
+            head = decoded(text[a:min(end, a + 100)], 40)
+            if not head.startswith(bytes([SEQUENCE])) and (head.startswith(SSH_MAGIC) or head[4:].startswith(tuple(SSH_NAMES))):
+                head = decoded(text[a:end], end - a)
+            if length := key_length(head):
+                chars = ends[first] + (4 * length + 2) // 3
+                line = bisect_left(ends, chars) - 1
+                tried = [line] if line < len(lines) and ends[line + 1] == chars else []
+            else:  # an unfinished private key: the word after it may have been taken for its last line
+                tried = [len(lines) - 1, len(lines) - 2] if head.startswith(SSH_MAGIC) else []
+            found = next((x for x in tried if x >= first and key_kind(decoded(text[a:lines[x][1]]))), None)
+        if found is not None:
+            yield a, lines[found][1], key_kind(decoded(text[a:lines[found][1]]))
+            first = found
+        first += 1
+
+
 def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
     """Encoded strings whose bytes parse as a key or whose header parses as a signed token's."""
-    spans = []
-    for m in ENCODED.finditer(text):
-        # The line after a key may hold a word of the text, which the pattern takes for one more line of the key.
-        breaks = [m.start() + x.start() for x in LINE_BREAK.finditer(m[0])]
-        for end in (m.end(), *breaks[-1:]):
-            if kind := key_kind(decoded(text[m.start():end])):
-                spans.append((m.start(), end, kind))
-                break
+    spans = [key for m in ENCODED.finditer(text) for key in keys_in_lines(text, *m.span())]
     for m in HEX_ENCODED.finditer(text):
         if kind := key_kind(bytes.fromhex(m[0])):
             spans.append((*m.span(), kind))
@@ -157,6 +207,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``(id, spans)`` per row: all spans as structs of kind, start and end, by start and then kind.
 
     Offsets count code points; the end is exclusive. Null and empty texts have no spans.
+    Repeated rows are reported each, and columns other than id and text are ignored.
     """
     order = {kind: k for k, kind in enumerate(BASE_KINDS + CONFIRMED_KINDS)}
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
