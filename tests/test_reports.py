@@ -222,8 +222,8 @@ def test_malformed_message_is_kept_in_silver_and_left_out_of_the_fact(spark):
     when = dt.datetime(2025, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
     # made-up messages for the test; the second is deliberately cut off
     records = spark.createDataFrame(
-        [(b'{"transaction_id": "ok", "cc_num": 4000, "amt": 5.0}', when), (b'{"transaction_id": "bro', when)],
-        "value binary, timestamp timestamp",
+        [(b'{"transaction_id": "ok", "cc_num": 4000, "amt": 5.0}', when, 0, 0), (b'{"transaction_id": "bro', when, 0, 1)],
+        "value binary, timestamp timestamp, partition int, offset bigint",
     )
     latest = latest_merchant_risk(merchants(spark, ("M0", 1, False, None, "clear", "2024-01-01")))
     silver = build_silver(staged_records(records), latest, as_of="2025-02-01")
