@@ -17,7 +17,7 @@ from txnrisk.functions.privacy import card_hash, mask_lines
 from txnrisk.functions.timefmt import event_slot
 from txnrisk.operators.joins import join_lookup
 from txnrisk.operators.merchants import enrich
-from txnrisk.schemas import MASKED_COLUMNS, SIGNAL_COLUMNS, SILVER_COLUMNS
+from txnrisk.schemas import MASKED_COLUMNS, SILVER_COLUMNS
 
 # Stand-ins that let null batch ids and null card hashes join as ordinary keys.
 _NULL_BATCH = -(2**63)
