@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 #: The end of a text is a token of its own; no word is empty.
 END = b""
 
-#: Words with counts in every task, and words that the network predicts one by one.
-KNOWN_WORDS, NETWORK_WORDS = 65_536, 4096
+#: Most words with counts in every task, and words that the network predicts one by one. All others are joined with their
+#: counts, so the first number changes no result.
+KNOWN_WORDS, NETWORK_WORDS = 262_144, 4096
 HIDDEN, CLASSES = 32, 64
 
 #: Parts of the training texts, after each of which the tasks' weights are averaged; tokens below which a part is not
@@ -39,8 +41,8 @@ TRAIN_LANES, TRAIN_WINDOW, RATE, SEED = 512, 16, 0.012, 3
 #: The network's arrays that training changes.
 WEIGHTS = ("enter", "turn", "to_class", "class_offset", "to_word", "word_offset")
 
-#: Texts scored side by side, and steps after which their words' probabilities are taken.
-LANES, WINDOW = 384, 64
+#: Texts scored side by side, and words after which their probabilities are taken.
+LANES, SCORED_WORDS = 384, 8192
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -89,10 +91,17 @@ class Network:
     def step(self, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state, and what the way back needs. A text starts from an empty state."""
         state = state * (inputs != self.end)[:, None]
-        entering, turned = self.enter[inputs], state @ self.turn
-        gates = 1 / (1 + np.exp(-(entering[:, :2 * HIDDEN] + turned[:, :2 * HIDDEN])))
+        entering, turned = self.enter.take(inputs, axis=0), state @ self.turn
+        # The logistic function by way of tanh, which takes a third of the time.
+        gates = entering[:, :2 * HIDDEN] + turned[:, :2 * HIDDEN]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(entering[:, 2 * HIDDEN:] + reset * turned[:, 2 * HIDDEN:])
+        new = reset * turned[:, 2 * HIDDEN:]
+        new += entering[:, 2 * HIDDEN:]
+        np.tanh(new, out=new)
         return new + keep * (state - new), state, keep, reset, new, turned[:, 2 * HIDDEN:]
 
     def losses(self, states: np.ndarray, targets: np.ndarray, gradients: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -102,10 +111,12 @@ class Network:
 
         def choose(rows: np.ndarray | slice, weights: str, offsets: str, part: slice, chosen: np.ndarray) -> np.ndarray:
             own, matrix = states[rows], getattr(self, weights)[:, part]
-            logits = own @ matrix + getattr(self, offsets)[part]
-            logits -= logits.max(axis=1, keepdims=True)
+            logits = own @ matrix
+            logits += getattr(self, offsets)[part]
+            # States lie between -1 and 1, so one maximum serves all rows; a row far below it must not divide by zero.
+            logits -= logits.max()
             shares = np.exp(logits)
-            total = shares.sum(axis=1)
+            total = np.maximum(shares @ np.ones(shares.shape[1], np.float32), np.finfo(np.float32).tiny)
             at = np.arange(len(own))
             found = logits[at, chosen] - np.log(total)
             if gradients is not None:
@@ -170,10 +181,13 @@ class Network:
         for t in reversed(range(len(inputs))):
             _, before, keep, reset, new, turned = trace[t]
             wanted = back[t] + later
-            to_new = wanted * (1 - keep) * (1 - new**2)
-            to_gates = np.hstack([wanted * (before - new) * keep * (1 - keep), to_new * turned * reset * (1 - reset)])
-            entered[t] = np.hstack([to_gates, to_new])
-            to_turned = np.hstack([to_gates, to_new * reset])
+            open_part = wanted * (1 - keep)
+            to_new = open_part * (1 - new * new)
+            entered[t, :, :HIDDEN] = open_part * keep * (before - new)
+            entered[t, :, HIDDEN:2 * HIDDEN] = to_new * turned * reset * (1 - reset)
+            entered[t, :, 2 * HIDDEN:] = to_new
+            to_turned = entered[t].copy()
+            to_turned[:, 2 * HIDDEN:] *= reset
             gradients["turn"] += before.T @ to_turned
             later = (wanted * keep + to_turned @ self.turn.T) * (inputs[t] != self.end)[:, None]
         order = np.argsort(inputs, axis=None, kind="stable")
@@ -199,17 +213,18 @@ class Network:
             owners[:filled[column], column] = np.repeat(lanes[lane], [len(texts[k]) for k in lanes[lane]])
         totals = np.zeros(len(texts))
         state, inputs = np.zeros((len(lanes), HIDDEN), np.float32), np.full(len(lanes), self.end)
-        for start in range(0, len(targets), WINDOW):
-            states, wanted, whose = [], [], []
-            for t in range(start, min(start + WINDOW, len(targets))):
-                active = int(np.searchsorted(-filled, -t, side="left"))  # lanes longer than t come first
-                state = self.step(state[:active], inputs[:active])[0]
-                inputs = targets[t, :active]
+        widths = np.searchsorted(-filled, -np.arange(len(targets)), side="left")  # the longest lanes come first
+        blocks = np.flatnonzero(np.diff(np.cumsum(widths) // SCORED_WORDS)) + 1
+        for start, stop in zip([0, *blocks], [*blocks, len(targets)], strict=True):
+            states = []
+            for t in range(start, stop):
+                state = self.step(state[:widths[t]], inputs[:widths[t]])[0]
+                inputs = targets[t, :widths[t]]
                 states.append(state)
-                wanted.append(inputs)
-                whose.append(owners[t, :active])
-            found, _ = self.losses(np.concatenate(states), np.concatenate(wanted))
-            totals += np.bincount(np.concatenate(whose), weights=found, minlength=len(texts))
+            if states:
+                used = np.arange(len(lanes)) < widths[start:stop, None]
+                found, _ = self.losses(np.concatenate(states), targets[start:stop][used])
+                totals += np.bincount(owners[start:stop][used], weights=found, minlength=len(texts))
         return totals
 
 
@@ -235,6 +250,22 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The most frequent words, at most ``KNOWN_WORDS`` of them, and the end.
+
+    Words are taken by bands of counts two hundredths apart, so equally frequent words stay together and nothing is sorted.
+    """
+    band = F.floor(F.log2("count") * 32)
+    sizes = counts.groupBy(band.alias("band")).agg(F.count("*").alias("words")).collect()  # under 2,048 bands
+    room, lowest = KNOWN_WORDS, float("inf")
+    for row in sorted(sizes, key=lambda r: -r["band"]):
+        room -= row["words"]
+        if room < 0:
+            break
+        lowest = row["band"]
+    return counts.filter((band >= F.lit(lowest)) | (F.col("word") == F.lit(END)))
+
+
 def trained(network: Network, texts: DataFrame, streams: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], rate: float) -> Network:
     """The network after one pass over all texts: each task trains on its own rows, and the results are averaged by
     their numbers of tokens. ``streams`` turns a task's rows into words' numbers."""
@@ -280,11 +311,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     counts = cut_lineage(word_counts(training, text_col))
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     room = total + kinds + 1
-    top = {bytes(r["word"]): r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()}
-    if END not in top:
-        seen = counts.filter(F.col("word") == F.lit(END)).first()
-        top[END] = seen["count"] if seen else 0
+    top = {bytes(r["word"]): r["count"] for r in frequent_words(counts).collect()}
     # The end is always among the words that the network knows.
+    top.setdefault(END, 0)
     words = sorted(top, key=lambda w: (w != END, -top[w], w))
     network_words = sorted(words[:NETWORK_WORDS], key=lambda w: (-top[w], w))
     words = network_words + words[NETWORK_WORDS:]
@@ -292,18 +321,19 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     own = len(network_words)
     weights = np.append(known[:own] + 1, max(1.0, room - (known[:own] + 1).sum()))
 
-    def numbers(text: str | None, index: dict[bytes, int]) -> np.ndarray:
-        get, missing = index.get, len(words)
-        return np.array([get(w, missing) for w in words_of(text)] + [index[END]], dtype=np.int32)
+    def numbers(text: str | None, index: dict[bytes, int]) -> tuple[np.ndarray, list[bytes]]:
+        """A text's words with its end as numbers, words outside the index by the next free one; and the words."""
+        found = [*words_of(text), END]
+        return np.fromiter(map(index.get, found, repeat(len(index))), np.int32, len(found)), found
 
     network = Network.untrained(weights, words.index(END))
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        index = {w: k for k, w in enumerate(words)}
+        index = {w: k for k, w in enumerate(network_words)}
         texts, size = [], 0
         for batch in text_rows(batches, 100):
             for text in batch.column(0).to_pylist():
-                texts.append(np.minimum(numbers(text, index), own))
+                texts.append(numbers(text, index)[0])
                 size += len(texts[-1])
                 if size >= STREAM_TOKENS:
                     yield np.concatenate(texts)
@@ -317,52 +347,64 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         network = trained(network, texts, streams, RATE * (1 - 0.9 * number / (ROUNDS - 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per text, without a word, and one for each of its words that are not among ``words``."""
         index = {w: k for k, w in enumerate(words)}
         shares = np.append(np.log10(known + 1), 0.0)
         seen = np.append(known > 0, False)
-        for batch in text_rows(batches):
-            texts = [numbers(t, index) for t in batch.column(1).to_pylist()]
-            if texts:
-                scores = network.score([np.minimum(t, own) for t in texts]) / np.log(10)
-                sizes = [len(t) for t in texts]
-                starts = np.cumsum([0, *sizes[:-1]])
-                flat = np.concatenate(texts)
-                rare = flat >= own
-                # Words outside the network's vocabulary share their class by their counts.
-                scores += np.add.reduceat(np.where(rare, shares[flat] - np.log10(weights[-1]), 0), starts)
-                columns = [batch.column(0), batch.column(2), sizes, np.add.reduceat(seen[flat].astype(np.int64), starts),
-                           np.add.reduceat(shares[flat], starts), scores]
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
-                                                 names=["id", "mark", "n_tokens", "n_known", "base", "score"])
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = set(words)
+        texts: list[np.ndarray] = []
+        sums: list[pa.RecordBatch] = []
+
+        def scored() -> pa.RecordBatch:
+            """The texts' rows. Long texts take as many steps as they have words, so many texts are scored at once."""
+            rows = pa.Table.from_batches(sums).combine_chunks()
+            score = rows["score"].to_numpy() + network.score(texts) / np.log(10)
+            return rows.set_column(rows.num_columns - 1, "score", pa.array(score)).to_batches()[0]
+
         for batch in text_rows(batches, 500):
-            rows, found, times = [], [], []
-            for k, text in enumerate(batch.column(1).to_pylist()):
-                own_words = Counter(w for w in words_of(text) if w not in index)
-                rows += [k] * (len(own_words) + 1)
-                found += [None, *own_words]  # one row without a word counts the rows of equal documents
-                times += [1, *own_words.values()]
-            take = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(2).take(take), pa.array(found, pa.binary()), pa.array(times, pa.int64())],
-                                             names=["id", "mark", "word", "times"])
-
-    kind = docs.schema[id_col].dataType
+            found = [numbers(t, index) for t in batch.column(1).to_pylist()]
+            if not found:
+                continue
+            sizes = np.array([len(t) for t, _ in found])
+            starts = np.cumsum(sizes) - sizes
+            flat = np.concatenate([t for t, _ in found])
+            # Words outside the network's vocabulary share their class by their counts.
+            by_count = np.add.reduceat(np.where(flat >= own, shares[flat] - np.log10(weights[-1]), 0), starts)
+            columns = [batch.column(0), batch.column(2), pa.nulls(len(sizes), pa.binary()), pa.array(sizes),
+                       pa.array(np.add.reduceat(seen[flat].astype(np.int64), starts)), pa.array(np.add.reduceat(shares[flat], starts)), pa.array(by_count)]
+            sums.append(pa.RecordBatch.from_arrays(columns, names=names))
+            texts += [np.minimum(t, own) for t, _ in found]
+            missing = [np.flatnonzero(t == len(words)) for t, _ in found]
+            rare = pa.array([found[k][1][i] for k, at in enumerate(missing) for i in at.tolist()], pa.binary())
+            if len(rare):
+                whose = pa.array(np.repeat(np.arange(len(missing)), [len(at) for at in missing]))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(whose), batch.column(2).take(whose), rare,
+                                                  *(pa.nulls(len(rare), c.type) for c in columns[3:])], names=names)
+            if sum(map(len, texts)) >= STREAM_TOKENS:
+                yield scored()
+                texts.clear()
+                sums.clear()
+        if texts:
+            yield scored()
+
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
-    base = [T.StructField("id", kind), T.StructField("mark", T.LongType())]
-    scored = rows.mapInArrow(run, T.StructType([*base, T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
-                                                T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType())]))
-    rare = rows.mapInArrow(rare_words, T.StructType([*base, T.StructField("word", T.BinaryType()), T.StructField("times", T.LongType())]))
-    copies = F.sum(F.when(F.col("word").isNull(), F.col("times")))
-    more = (rare.join(counts.withColumnRenamed("word", "counted"), F.col("word") == F.col("counted"), "left")
-            .groupBy(F.col("id").alias("rare_id"), F.col("mark").alias("rare_mark"))
-            .agg((F.coalesce(F.sum(F.when(F.col("count") > 0, F.col("times"))), F.lit(0)) / copies).cast("long").alias("more_known"),
-                 (F.coalesce(F.sum(F.col("times") * F.log10(F.col("count") + 1)), F.lit(0.0)) / copies).alias("more")))
-    return scored.join(more, F.col("id").eqNullSafe(F.col("rare_id")) & F.col("mark").eqNullSafe(F.col("rare_mark")), "left").select(
-        "id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(np.log10(room)))).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("mark", T.LongType()), T.StructField("word", T.BinaryType()),
+                           T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+                           T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType())])
+    names = schema.names
+    # No word has a space: keys with one find no count and spread the texts' own rows over the tasks.
+    key = F.coalesce("word", F.concat(F.lit(" "), F.xxhash64("id", "mark").cast("string")).cast("binary"))
+    found = rows.mapInArrow(run, schema).join(counts.withColumnRenamed("word", "counted"), key == F.col("counted"), "left")
+    rare = F.sum(F.when(F.col("word").isNotNull(), F.log10(F.coalesce("count", F.lit(0)) + 1)))
+    # Rows equal in id and text are scored together and then repeated.
+    copies = F.count_if(F.col("word").isNull())
+    texts = found.groupBy("id", "mark").agg(
+        copies.alias("copies"), F.max("n_tokens").alias("n_tokens"),
+        (F.max("n_known") + (F.count_if(F.col("word").isNotNull() & (F.col("count") > 0)) / copies).cast("long")).alias("n_known"),
+        (F.coalesce(rare, F.lit(0.0)) / copies).alias("rare"), F.max("base").alias("base"), F.max("score").alias("score"))
+    return texts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        "id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("rare") - F.col("n_tokens") * F.lit(float(np.log10(room)))).alias("base_score"),
+        (F.col("score") + F.col("rare")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
