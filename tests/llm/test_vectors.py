@@ -26,7 +26,7 @@ def frame(spark, rows):
 
 def odd_rows(width):
     return [(90_001, None, 1), (90_002, [0.0] * width, 1), (90_003, [float("nan")] * width, 1), (90_004, [None] * width, 1),
-            (90_005, [], 1), (90_006, [float("inf")] + [1.0] * (width - 1), None)]
+            (90_005, [], 1), (90_006, [float("inf")] + [1.0] * (width - 1), None), (90_007, [1.0] * (width + 1), 1), (90_020, [1.0], 1)]
 
 
 def test_nearest_equal_brute_force(spark, vectors, monkeypatch):
@@ -54,7 +54,7 @@ def test_few_candidates_are_all_returned(spark):
     got = sorted((r["query_id"], r["rank"], r["vec_id"]) for r in neighbours.nearest(frame(spark, rows), "id % 20 = 0").collect())
     assert got == [(0, 1, 20), (0, 2, 3), (0, 3, 3), (20, 1, 0), (20, 2, 3), (20, 3, 3)]
     assert neighbours.nearest(frame(spark, []), "id % 20 = 0").count() == 0
-    assert neighbours.nearest(frame(spark, odd_rows(2)), "id % 20 = 0").count() == 0
+    assert neighbours.nearest(frame(spark, odd_rows(2)[:6]), "id % 20 = 0").count() == 0
 
 
 @pytest.mark.parametrize("block", [2000, 40])
@@ -73,7 +73,7 @@ def test_links_and_groups_equal_brute_force(spark, vectors, block, monkeypatch):
     for _ in range(20):
         label = np.minimum(label, np.where(linked, label[None, :], len(unit)).min(axis=1))
     assert {i: found[i] for i in range(len(unit))} == {i: (int(linked[i].sum()), int(label[i])) for i in range(len(unit))}
-    assert all(found[i] == (0, i) for i in range(90_001, 90_007)) and found[None] == (0, None)
+    assert all(found[i] == (0, i) for i in (*range(90_001, 90_008), 90_020)) and found[None] == (0, None)
 
 
 def test_no_vectors(spark):

@@ -38,20 +38,24 @@ def text_rows(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[p
             yield batch.slice(start, rows)
 
 
-def vectors_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def usual_length(vectors: DataFrame, vector_col: str) -> int:
+    """The most frequent length of the vectors that are not empty, the smaller of two equally frequent ones; 0 without any."""
+    lengths = vectors.groupBy(F.size(vector_col).alias("length")).count().filter("length > 0")
+    found = lengths.agg(F.max(F.struct("count", -F.col("length"))).alias("best")).first()["best"]
+    return -found[1] if found else 0
+
+
+def vectors_of(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Usable vectors of a list column, in double precision, and their row numbers.
 
-    A vector is usable if it is not null, empty or zero and has only finite
-    components. All usable vectors must have the length of the first one.
+    A vector is usable if it has ``width`` components, all of them finite, and is not zero.
     """
     lengths = np.asarray(column.value_lengths().fill_null(0))
-    rows = np.flatnonzero(lengths > 0)
+    fits = (lengths == width) & (lengths > 0)
+    rows = np.flatnonzero(fits)
     if not len(rows):
         return np.zeros((0, 0)), rows
-    width = int(lengths[rows[0]])
-    if (lengths[rows] != width).any():
-        raise ValueError("vectors of different lengths can't be compared")
-    values = column.filter(pa.array(lengths > 0)).flatten().cast(pa.float64()).fill_null(np.nan)
+    values = column.filter(pa.array(fits)).flatten().cast(pa.float64()).fill_null(np.nan)
     matrix = values.to_numpy(zero_copy_only=False).reshape(-1, width)
     good = np.isfinite(matrix).all(axis=1) & (matrix != 0).any(axis=1)
     return matrix[good], rows[good]

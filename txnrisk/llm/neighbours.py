@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from txnrisk.llm.common import read_embeddings, vectors_of
+from txnrisk.llm.common import read_embeddings, usual_length, vectors_of
 
 NEIGHBOURS = 20
 QUERY_STEP = 20
@@ -88,10 +88,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, code: tuple[np.ndarray, n
 
 def index_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``(id, vector, code, length, correction)`` for each usable vector with an id; vectors as doubles in bytes."""
+    width = usual_length(table, vector_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, rows = vectors_of(batch.column(1))
+            vectors, rows = vectors_of(batch.column(1), width)
             if len(vectors):
                 codes, lengths, corrections = encode(vectors)
                 yield pa.RecordBatch.from_arrays(
@@ -114,7 +115,8 @@ def nearest(table: DataFrame, is_query: str, count: int = NEIGHBOURS, id_col: st
 
     ``is_query`` is a condition on ``id``. Queries and vectors are dealt into blocks, and each task compares one
     block of queries with one of vectors, so no task or broadcast grows with the table. Null ids and vectors that are
-    null, zero or not finite take no part; a row is no neighbour of rows with its own id.
+    null, zero or not finite take no part, nor do those of another than the usual length; a row is no neighbour of rows
+    with its own id.
     """
     index = index_vectors(table, id_col, vector_col)
     sizes = table.select(F.col(id_col).alias("id")).agg(F.count("id").alias("all"), F.count_if(F.expr(is_query)).alias("asked")).first()

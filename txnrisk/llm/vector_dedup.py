@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import cut_lineage, read_embeddings, vectors_of
+from txnrisk.llm.common import cut_lineage, read_embeddings, usual_length, vectors_of
 from txnrisk.llm.components import connected_components, spanning_links
 
 MIN_COSINE = 0.95
@@ -25,7 +25,7 @@ SEED = 11
 #: Half the width of the zone around a split that goes to both sides, for vectors of length one.
 SPILL = 0.02
 
-#: Vectors from which the splits are learned, chosen by a hash of their ids; all vectors are searched.
+#: Vectors from which the splits are learned, give or take a few, chosen by a hash of their ids; all vectors are searched.
 SAMPLE_ROWS = 30_000
 
 #: Vectors aimed at per leaf, and the most that one task compares with as many others.
@@ -87,10 +87,11 @@ def grow(sample: np.ndarray, rows: int) -> Forest:
 
 def unit_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``(id, vector)``: usable vectors with an id, scaled to length one, as doubles in bytes."""
+    width = usual_length(table, vector_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, rows = vectors_of(batch.column(1))
+            vectors, rows = vectors_of(batch.column(1), width)
             if len(vectors):
                 vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
                 vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -132,7 +133,7 @@ def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, id_col: str =
 
     Equal vectors are searched once and count as that many links. A leaf too large for one task is compared block
     by block. Rows equal in id and vector count as one vector; rows that share only the id act as one, whose links add
-    up. Vectors that are null, zero or not finite have no links and are their own component, and so have rows without id.
+    up. Vectors that are null, zero, not finite or of another than the usual length have no links and are their own component, and so have rows without id.
     """
     units = unit_vectors(table, id_col, vector_col)
     marked = cut_lineage(units.select("id", F.xxhash64("vector").alias("a"), F.xxhash64(F.lit("vector"), "vector").alias("b")).distinct())
@@ -141,7 +142,8 @@ def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, id_col: str =
     nodes = cut_lineage(units.select("id", "vector", F.xxhash64("vector").alias("a"), F.xxhash64(F.lit("vector"), "vector").alias("b"))
                         .join(kinds, ["a", "b"]).filter("id = node").select("id", "copies", "vector").dropDuplicates(["id", "vector"]))
     total = nodes.count()
-    sample = [r["vector"] for r in nodes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").collect()]
+    chosen = F.xxhash64("id") / 2.0**64 + 0.5 <= SAMPLE_ROWS / max(1, total)
+    sample = [r["vector"] for r in sorted(nodes.filter(chosen).select("id", "vector").collect())]
     forest = grow(np.frombuffer(b"".join(sample), dtype=np.float64).reshape(len(sample), -1), total) if total else None
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
