@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.llm import line_dedup
@@ -16,18 +17,17 @@ def one_edit(a, b):
     return a[k + 1:] == b[k + 1:] or a[k + 1:] == b[k:] or a[k:] == b[k + 1:]
 
 
-def slow(rows):
+def slow(rows, min_chars):
     """Texts after the removal of each line that equals an earlier one or is one edit away from it."""
     seen, out = [], {}
     for i, text in sorted(rows, key=lambda r: r[0]):
         kept = []
         for line in (text or "").split("\n"):
-            if line.strip(" ") and any(line == s or min(len(line), len(s)) >= 20 and one_edit(line, s) for s in seen):
-                continue
-            seen.append(line)
-            kept.append(line)
-        # Removed lines still count as earlier lines.
-        seen += [x for x in (text or "").split("\n") if x.strip(" ")]
+            blank = not line.strip(" ")
+            if blank or not any(line == s or min(len(line), len(s)) >= min_chars and one_edit(line, s) for s in seen):
+                kept.append(line)
+            if not blank:
+                seen.append(line)  # removed lines still count as earlier lines
         out[i] = None if text is None else "\n".join(kept)
     return out
 
@@ -37,9 +37,11 @@ def mutate(rng, line):
     return rng.choice([line[:k] + line[k + 1:], line[:k] + "é" + line[k:], line[:k] + "#" + line[k + 1:]])
 
 
-def test_removes_what_the_slow_search_removes(make_docs):
+@pytest.mark.parametrize("min_chars", [1, 20])
+def test_removes_what_the_slow_search_removes(make_docs, min_chars):
     rng = random.Random(4)
     pool = ["".join(rng.choices("ab c😀d", k=rng.randint(1, 45))) + "." for _ in range(60)] + ["aaaaaaaaaaaaaaaaaaaaaaaa", "", "  "]
+    pool += ["".join(rng.choices("ab", k=k)) for k in range(1, 19)]
     pool += [mutate(rng, x) for x in pool[:60] for _ in range(2) if len(x) > 3]
     rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(0, 9)))) for i in range(70)]
     rows += [(100, None), (101, ""), (102, "\n\n"), (103, "end\n"), (104, "x" * 3000), (105, "x" * 1500 + "y" + "x" * 1499)]
@@ -48,10 +50,10 @@ def test_removes_what_the_slow_search_removes(make_docs):
         pair = [line, line[:k] + line[k + 1:]]
         rows += [(200 + 2 * k + i, x) for i, x in enumerate(pair if k % 2 else pair[::-1])]
     docs = make_docs(rows).withColumn("words", F.lit("clash")).withColumn("row", F.lit(1))
-    got = line_dedup.dedup_lines(docs)
+    got = line_dedup.dedup_lines(docs, near_min_chars=min_chars)
     assert got.columns == [*docs.columns, "removed_lines"]
     got = got.collect()
-    assert {r["doc_id"]: r["text"] for r in got} == slow(rows) and len(got) == len(rows)
+    assert {r["doc_id"]: r["text"] for r in got} == slow(rows, min_chars) and len(got) == len(rows)
     assert all(r["removed_lines"] == (r2 or "").count("\n") - (r["text"] or "").count("\n") or not r["text"]
                for r, r2 in ((r, dict(rows)[r["doc_id"]]) for r in got))
 

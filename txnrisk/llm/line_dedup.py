@@ -17,8 +17,8 @@ from txnrisk.llm.common import cut_lineage, read_documents
 #: Edits within which two lines count as the same.
 MAX_EDITS = 1
 
-#: Shorter lines, such as numbered headings, repeat only if they are equal.
-NEAR_MIN_CHARS = 20
+#: Least characters in the blocks' measure; lines of no more characters are all compared by their deletions.
+LEAST_STEP = 8
 
 #: Blocks of the finer search for lines that may be one edit apart.
 SMALL_BLOCKS = 32
@@ -45,10 +45,11 @@ def intact_keys(words: str, blocks: int) -> Column:
 
     The edit lies in one block, and the text before and behind that block is the same in both lines. Blocks are
     measured on the line's length rounded down to a multiple of ``blocks`` (of 8, if that is more). A line whose
-    length is such a multiple also offers the keys of lines with one character less.
+    length is such a multiple also offers the keys of lines with one character less, unless those are too short.
     """
-    length, step = F.char_length(words), max(8, blocks)
+    length, step = F.char_length(words), max(LEAST_STEP, blocks)
     sizes = F.array_distinct(F.array(*(((length - less) / step).cast("int") * step for less in (0, 1))))
+    sizes = F.filter(sizes, lambda size: size > 0)
     return F.flatten(F.transform(sizes, lambda size: F.array(*(
         F.xxhash64(size, F.lit(block), F.left(F.col(words), (size / blocks).cast("int") * block),
                    F.right(F.col(words), size - (size / blocks).cast("int") * (block + 1)))
@@ -79,16 +80,19 @@ def deletion_keys(lines: DataFrame) -> DataFrame:
     return chars.select("a", keys.alias("keys")).select("a", F.explode("keys").alias("key")).distinct()
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
-    """Hashes ``(a, b)`` of distinct lines for which an earlier line lies one edit away.
+def near_repeats(lines: DataFrame, min_chars: int) -> DataFrame:
+    """Hashes ``(a, b)`` of distinct lines of at least ``min_chars`` for which an earlier such line lies one edit away.
 
     A line with such a neighbour shares a half with it, and of many small blocks all but one; the deletions are made
     only for lines that do. Lines that share a deletion number at most a line's length times the alphabet, however
     often each repeats, since repeats of a line count once.
     """
-    long = lines.filter(F.char_length("words") >= NEAR_MIN_CHARS)
-    texts = cut_lineage(long.join(with_partner(long, 2), "a", "left_semi")
-                        .groupBy("a", "b").agg(F.min("place").alias("place"), F.first("words").alias("words")))
+    length = F.char_length("words")
+    long = lines.filter(length >= max(min_chars, LEAST_STEP))
+    found = long.join(with_partner(long, 2), "a", "left_semi")
+    if min_chars <= LEAST_STEP:
+        found = found.filter(length > LEAST_STEP).unionByName(lines.filter(length.between(min_chars, LEAST_STEP)))
+    texts = cut_lineage(found.groupBy("a", "b").agg(F.min("place").alias("place"), F.first("words").alias("words")))
     is_short = F.char_length("words") < 2 * SMALL_BLOCKS
     # The only neighbour of the shortest of the other lines may have one character less.
     partners = texts.filter(F.char_length("words") >= 2 * SMALL_BLOCKS - 1)
@@ -114,16 +118,17 @@ def without_lines(text: Column, numbers: Column) -> Column:
     return F.array_join(F.filter(marked, lambda x: x.isNotNull()), "\n")
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", near_min_chars: int = 1) -> DataFrame:
     """All rows and columns of ``docs`` with repeated lines cut from the text, and ``removed_lines``, their number.
 
     Blank lines always stay, and a null text stays null. A null id comes before all others. Rows that are equal in
     id and text count as one document: each gets the same text back. A column named ``removed_lines`` is replaced.
+    Lines of fewer than ``near_min_chars`` characters, such as numbered headings, repeat only if they are equal.
     """
     lines = corpus_lines(docs, id_col, text_col)
     repeated = cut_lineage(lines.groupBy("a", "b").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
                            .filter("copies > 1").select("a", "b", "first"))
-    near = cut_lineage(near_repeats(lines))
+    near = cut_lineage(near_repeats(lines, near_min_chars))
     # Near repeats have no place at which they may stay.
     rules = cut_lineage(repeated.join(near, ["a", "b"], "left_anti").union(
         near.select("a", "b", F.lit(None).cast(repeated.schema["first"].dataType))))
