@@ -19,6 +19,9 @@ from txnrisk.llm import language_id, line_dedup, mixing, pieces, simhash
 from txnrisk.llm.common import read_documents
 from txnrisk.session import new_run_folder
 
+#: Shorter lines, such as numbered headings and list items, are cut from training texts only if they repeat exactly.
+NEAR_LINE_CHARS = 20
+
 #: Passes over small sources in the training mixture.
 MAX_PASSES = 2.0
 
@@ -46,7 +49,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows equal in id and text count as one document: what one keeps, the others keep.
     """
-    left = line_dedup.dedup_lines(packed(docs, "doc_id", "text")).filter("removed_lines = 0 or text rlike '\\\\S'")
+    left = line_dedup.dedup_lines(packed(docs, "doc_id", "text"), near_min_chars=NEAR_LINE_CHARS).filter("removed_lines = 0 or text rlike '\\\\S'")
     return unpacked(left, docs, text=F.col("text"), n_chars=F.char_length("text").cast("long"))
 
 
