@@ -41,6 +41,17 @@ def test_parse_keeps_every_record_and_nulls_what_does_not_fit(spark):
         assert all(r[c] is None for c in TRANSACTION_COLUMNS)
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    # made-up messages for the test; the second holds text that looks like a field, the third is not valid JSON
+    values = [
+        '{"zip": 1.50, "cc_num" : -2.0E+3, "amt": 2.50, "other": {"zip": 3.0}}',
+        r'{"street": "say \"zip\": 1.50, ok", "zip": "2.0"}',
+        '{"zip": 1.5.0}',
+    ]
+    found = [(r["zip"], r["cc_num"], r["street"], r["amt"]) for r in parse_transactions(messages(spark, *values)).collect()]
+    assert found == [("1.50", "-2.0E+3", None, 2.5), ("2.0", None, 'say "zip": 1.50, ok', None), (None,) * 4]
+
+
 def test_encode_round_trips_canonical_rows(spark):
     rows = txns(spark, {"amt": None, "street": "1 Main\nApt 2", "zip": "00501"}, {"cc_num": None}).drop("batch_id")
     encoded = encode_events(rows).collect()
@@ -182,3 +193,12 @@ def test_one_record_with_a_repeated_key_leaves_the_others_valid(spark):
     found = validate_merchant_files(files).orderBy("file_path", "position").collect()
     assert [(r["file_path"][-6], r["position"], r["is_valid"]) for r in found] == [
         ("a", 0, True), ("a", 1, False), ("a", 2, True), ("b", 0, False), ("c", 0, False), ("c", 1, False)]
+
+
+def test_a_repeated_key_among_elements_that_are_not_objects(spark):
+    # Made-up file: text, a number, null and an array stand beside a valid record and one that names a key twice.
+    good = '{"merchant": "M", "risk_score": 5, "is_blacklisted": false, "compliance_status": "ok", "last_updated": "t"%s}'
+    content = '["note", ' + good % ', "x": 1, "x": 2' + ", 7, null, [1], " + good % "" + "]"
+    found = validate_merchant_files(files(spark, ("dz/a.json", content))).orderBy("position").collect()
+    assert [r["is_valid"] for r in found] == [False] * 5 + [True]
+    assert ["not valid JSON" in (r["reason"] or "") for r in found] == [False, True, False, False, False, False]

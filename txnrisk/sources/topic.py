@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from txnrisk.schemas import MERCHANT_COLUMNS, MERCHANT_SCHEMA, TOPIC_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from txnrisk.session import ANY_FILE_AGE
@@ -22,6 +22,12 @@ TOPIC_RECORD_DDL = (
 )
 
 
+# A number in a text field, which the JSON parser would write anew: 1.50 as 1.5. Quotes within JSON text are escaped,
+# so the pattern matches names of fields only.
+_TEXT_FIELDS = "|".join(f.name for f in TRANSACTION_SCHEMA if isinstance(f.dataType, StringType))
+_NUMBER_AS_TEXT = rf'"({_TEXT_FIELDS})"(\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
+
+
 def parse_transactions(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode each ``value`` as one JSON object into the 21 canonical columns.
 
@@ -31,7 +37,8 @@ def parse_transactions(messages: DataFrame, keep: list[str] | None = None) -> Da
     A null, empty, truncated or non-object value gives a row of 21 nulls, so no
     record is ever dropped. ``keep`` names record columns carried along in front.
     """
-    parsed = F.from_json(F.col("value").cast("string"), TRANSACTION_SCHEMA, {"mode": "PERMISSIVE"})
+    text = F.regexp_replace(F.col("value").cast("string"), _NUMBER_AS_TEXT, '"$1"$2"$3"')
+    parsed = F.from_json(text, TRANSACTION_SCHEMA, {"mode": "PERMISSIVE"})
     carried = [F.col(c) for c in (keep or [])]
     out = messages.select(*carried, parsed.alias("_txn"))
     cols = []
