@@ -49,3 +49,25 @@ def test_budget_is_met_within_a_document_per_source(make_docs, spark):
 def test_repeated_rows_are_dealt_alike(make_docs):
     got = mixing.mix(make_docs([(1, "a b", "en", "x")] * 3 + [(2, "a b c d", "en", "x")]), budget=5).collect()
     assert Counter(r["doc_id"] for r in got)[1] in (0, 3)
+
+
+def test_mixture_equals_a_plain_search_for_the_flattest_weights(make_docs):
+    budget, most = 2000, 4
+    sizes = {"big": 1000, "middle": 100, "small": 10}
+    docs = make_docs([(1000 * k + i, "a b c d e", "en", s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)])
+    got = mixing.mix(docs, budget=budget, max_passes=most).orderBy("position").collect()
+
+    def shares(power):
+        raised = {s: n**power for s, n in sizes.items()}
+        return {s: r / sum(raised.values()) for s, r in raised.items()}
+
+    weights = next(w for w in (shares(k / 10_000) for k in range(10_001)) if all(budget * w[s] <= most * 5 * n for s, n in sizes.items()))
+    for source, documents in sizes.items():
+        copies = Counter(r["doc_id"] for r in got if r["source"] == source)
+        assert sum(copies.values()) == pytest.approx(budget * weights[source] / 5, abs=1.1)
+        # No document is used twice before all others have been used once.
+        assert max(copies.values()) - (min(copies.values()) if len(copies) == documents else 0) <= 1
+    # Each source reaches to the end of the order, also one that is used only in part; some eight of its blocks are.
+    for source in sizes:
+        places = [r["position"] for r in got if r["source"] == source]
+        assert 0 <= min(places) < 0.5 and 0.85 < max(places) <= 1

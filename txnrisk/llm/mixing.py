@@ -138,7 +138,10 @@ def mix(docs: DataFrame, budget: float | None = None, max_passes: float = MAX_PA
     copies = F.col("whole") + F.coalesce(in_last, F.lit(False)).cast("int")
     dealt = rows.filter(copies > 0).withColumn("pass", F.explode(F.sequence(F.lit(1), copies)))
     block_at, row_at = place(F.col("pass"))
-    position = (F.col("pass") - 1 + block_at + row_at / 2**20) / F.greatest(F.col("passes"), F.col("pass"))
+    at = block_at + row_at / 2**20
+    # The last pass ends early; what it uses is spread over the part of the order that it has.
+    used = at / (F.col("end_block") + F.col("end_row") / 2**20) * (F.col("passes") - F.col("whole"))
+    position = (F.col("pass") - 1 + F.when(F.col("pass") > F.col("whole"), used).otherwise(at)) / F.col("passes")
     return dealt.select(*(F.col("row").getField(c).alias(c) for c in kept), "pass", F.least(position, F.lit(1.0)).alias("position"))
 
 
