@@ -142,6 +142,31 @@ def test_cutoff_tradeoff_laws(spark):
         assert sum(r["txn_count"] for r in lift if r["signal"] == signal) == 5
 
 
+def test_the_fitted_cutoff_has_the_best_precision_among_those_with_enough_recall(spark):
+    def scored(*rows):
+        return spark.createDataFrame(list(rows), "risk_score_computed int, is_fraud int")
+
+    train = scored((80, 1), (50, 1), (50, 0), (25, 1), (0, 0), (100, None))
+    holdout = scored((25, 1), (0, 1), (100, 0))
+
+    def fitted(min_recall):
+        return [tuple(r) for r in evaluation.fit_rule_cutoff(train, holdout, min_recall).collect()]
+
+    # At 25 and at 20 three of four flagged rows are fraud: the higher cutoff wins.
+    assert fitted(60.0) == [(25, 75.0, 100.0, 50.0, 50.0)]
+    assert fitted(30.0) == [(80, 100.0, 33.33, 0.0, 0.0)]
+    assert fitted(101.0) == [(0, 60.0, 100.0, 66.67, 100.0)]
+
+
+def test_detection_quality_of_each_day(spark):
+    rows = [("2024-01-05 23:59:59", True, 1), ("2024-01-05 00:00:00", True, 0), ("2024-01-05 10:00:00", False, 1),
+            ("2024-01-06 00:00:00", False, 0), ("2024-01-06 01:00:00", False, None), ("no time", True, 1), (None, False, 1)]
+    silver = spark.createDataFrame(rows, "event_timestamp string, fraud_flag boolean, is_fraud int")
+    found = [(str(r["event_date"]), *tuple(r)[1:]) for r in evaluation.daily_detection_quality(silver).collect()]
+    assert found == [("2024-01-05", 3, 2, 2, 1, 1, 1, 50.0, 50.0), ("2024-01-06", 2, 0, 0, 0, 0, 0, None, None),
+                     ("None", 2, 1, 2, 1, 0, 1, 100.0, 50.0)]
+
+
 def test_empty_inputs_give_null_rates_not_errors(spark):
     empty = silver_of(spark, {}).limit(0)
     assert evaluation.flag_rate(empty).collect()[0]["my_detection_flag_rate_pct"] is None
