@@ -173,3 +173,10 @@ def test_silver_plan_has_no_python_udf_or_cartesian_product(spark):
     plan = silver_of(spark, {}, {"cc_num": "B"})._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_velocity_join_shuffles_neither_card_hash_nor_merchant_fields(spark):
+    silver = build_silver(txns(spark, {}, {"cc_num": None}), merchants(spark, ("M1", 80, False, None, "ok", None)))
+    silver = silver.select("cc_num_hash", "txn_count_in_batch", "risk_score")
+    above, below = silver._jdf.queryExecution().optimizedPlan().toString().split("Join Inner", 1)
+    assert "Join LeftOuter" in above and "sha2(" in above and "sha2(" not in below

@@ -81,10 +81,14 @@ def possible_scores(rules: RuleConfig = DEFAULT_RULES) -> list[int]:
     return sorted(sums)
 
 
+def mask_person(txns: DataFrame, as_of: str | date | None = None) -> DataFrame:
+    """Age band derived from the clear birth date, personal lines masked; the card number stays."""
+    return txns.withColumn("age_group", age_band(F.col("dob"), as_of)).withColumns({c: mask_lines(F.col(c)) for c in MASKED_COLUMNS})
+
+
 def mask(enriched: DataFrame, as_of: str | date | None = None) -> DataFrame:
     """Age band derived, card hashed, personal lines masked. ``cc_num`` is still there for the caller to leave out."""
-    banded = enriched.withColumns({"age_group": age_band(F.col("dob"), as_of), "cc_num_hash": card_hash(F.col("cc_num"))})
-    return banded.withColumns({c: mask_lines(F.col(c)) for c in MASKED_COLUMNS})
+    return mask_person(enriched, as_of).withColumn("cc_num_hash", card_hash(F.col("cc_num")))
 
 
 def enrich_and_mask(txns: DataFrame, latest: DataFrame, as_of: str | date | None = None) -> DataFrame:
@@ -108,6 +112,21 @@ def score(
     return signal_flags(with_velocity, rules).select(*SILVER_COLUMNS, batch_col, *(keep or []))
 
 
+def with_velocity(txns: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """``txns`` with ``txn_count_in_batch``: non-null transaction ids of the same batch and card, nulls being equal.
+
+    All columns of ``txns`` are shuffled here, so callers add what can be derived from them afterwards.
+    Batch and card travel inside the join key. A struct is never null itself, and its null fields are equal.
+    The counts are grouped by the two columns and not by the struct, so that adaptive execution may
+    split a busy card's rows, see :func:`join_lookup`.
+    """
+    key = F.struct(F.col(batch_col).alias("batch"), F.col("cc_num").alias("card")).alias("_velocity_key")
+    counts = txns.groupBy(batch_col, "cc_num").agg(F.count("transaction_id").cast("int").alias("txn_count_in_batch"))
+    keyed = txns.select(key, *(c for c in txns.columns if c not in (batch_col, "cc_num")))
+    counted = keyed.join(counts.select(key, "txn_count_in_batch"), "_velocity_key")
+    return counted.withColumns({batch_col: F.col("_velocity_key.batch"), "cc_num": F.col("_velocity_key.card")}).drop("_velocity_key")
+
+
 def build_silver(
     txns: DataFrame,
     latest: DataFrame,
@@ -119,16 +138,19 @@ def build_silver(
     """Enrich, mask and score canonical transactions; one Silver row per input row.
 
     ``txns`` holds the 21 canonical columns and ``batch_col``. Steps, in order:
-    left join to the current merchant record; age band from the clear birth
-    date; SHA-256 card hash (the card number is dropped); every non-empty line
-    of both names, street and birth date masked; per-(batch, card) velocity;
+    age band from the clear birth date; every non-empty line of both names,
+    street and birth date masked; per-(batch, card) velocity; left join to the
+    current merchant record; SHA-256 card hash (the card number is dropped);
     the four rule signals, weighted score and fraud flag. Output columns are those of :func:`score`.
 
     Velocity is counted by an aggregate joined back on (batch, card) rather than
     an analytic window, so a hot card's count is pre-aggregated map-side and
-    its rows can be split over tasks.
+    its rows can be split over tasks. That join shuffles whole rows, so the merchant
+    fields and the long card hash are added behind it.
     """
-    return score(enrich_and_mask(txns, latest, as_of), card_velocity_counts(txns, batch_col), rules, batch_col, keep)
+    enriched = enrich(with_velocity(mask_person(txns, as_of), batch_col), latest)
+    hashed = enriched.withColumn("cc_num_hash", card_hash(F.col("cc_num")))
+    return signal_flags(hashed, rules).select(*SILVER_COLUMNS, batch_col, *(keep or []))
 
 
 def rescore(
