@@ -180,3 +180,12 @@ def test_velocity_join_shuffles_neither_card_hash_nor_merchant_fields(spark):
     silver = silver.select("cc_num_hash", "txn_count_in_batch", "risk_score")
     above, below = silver._jdf.queryExecution().optimizedPlan().toString().split("Join Inner", 1)
     assert "Join LeftOuter" in above and "sha2(" in above and "sha2(" not in below
+
+
+def test_null_batches_and_cards_are_counted_apart_from_empty_ones(spark):
+    rows = [{"cc_num": card, "batch_id": batch} for card, batch in ((None, None), (None, None), (None, 0), ("", None), ("", 0), ("", 0), ("", 0))]
+    given = txns(spark, *({"cc_num": r["cc_num"]} for r in rows)).drop("batch_id")
+    batches = spark.createDataFrame([(f"T{i}", r["batch_id"]) for i, r in enumerate(rows)], "transaction_id string, batch_id bigint")
+    out = build_silver(given.join(batches, "transaction_id"), merchants(spark, ("M1", 80, False, None, "ok", None)))
+    counts = {r["transaction_id"]: (r["batch_id"], r["txn_count_in_batch"]) for r in out.collect()}
+    assert [counts[f"T{i}"] for i in range(len(rows))] == [(None, 2), (None, 2), (0, 1), (None, 1), (0, 3), (0, 3), (0, 3)]
