@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators.fraud_model import fit_fraud_model, fraud_probability, model_features, ranking_quality
+from txnrisk.operators.fraud_model import MEASURES, fit_fraud_model, fraud_probability, model_features, ranking_quality
 from txnrisk.operators.merchants import latest_merchant_risk
 from txnrisk.plans.inputs import merchant_updates, read_input, silver
 
@@ -35,3 +35,11 @@ def test_without_any_fraud_there_is_no_model(spark, sf001):
     features = model_features(rows, latest_merchant_risk(merchant_updates(spark, sf001)))
     assert fit_fraud_model(features) is None
     assert {r["fraud_probability"] for r in fraud_probability(None, features).collect()} == {0.0}
+
+
+def test_all_categories_are_one_feature_of_the_trees(spark):
+    rows = [(i, int(i % 4 == 0), f"kind {i % 4}", *[1.0] * len(MEASURES)) for i in range(200)]
+    features = spark.createDataFrame(rows, "row_index long, is_fraud int, category string, " + ", ".join(f"{m} double" for m in MEASURES))
+    model = fit_fraud_model(features, trees=5, depth=2)
+    assert model.stages[-1].numFeatures == len(MEASURES) + 1
+    assert ranking_quality(fraud_probability(model, features).join(features, "row_index"), "fraud_probability", "is_fraud") == 1.0

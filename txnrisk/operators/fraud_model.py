@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from txnrisk.operators.merchants import enrich
 #: Stands for an unknown value: below all known ones.
 UNKNOWN = -1.0
 
+#: Groups that categories are hashed to, however many there are.
+KINDS = 64
+
 MEASURES = ["amount", "hour", "recent_txns", "recent_amount", "times_usual", "merchant_risk", "blacklisted", "km_from_home"]
 
 
@@ -44,21 +47,31 @@ def model_features(txns: DataFrame, latest: DataFrame) -> DataFrame:
                                                  *(c.alias(name) for name, c in measures.items()))
 
 
+def with_kind(features: DataFrame) -> DataFrame:
+    """``features`` with ``kind``, the hash group of the category, marked as categorical for Spark's trees.
+
+    A tree then looks at one feature for all categories instead of one for each.
+    """
+    kind = F.pmod(F.xxhash64("category"), F.lit(KINDS)).cast("double")
+    return features.withColumn("kind", kind).withMetadata("kind", {"ml_attr": {"type": "nominal", "name": "kind", "num_vals": KINDS}})
+
+
 def fit_fraud_model(features: DataFrame, trees: int = 60, depth: int = 8, seed: int = 7) -> PipelineModel | None:
     """Random forest over all rows labelled 0 or 1; None if either label is missing.
 
-    Fraud is rare, so its rows get the same total weight as the genuine ones.
+    Fraud is rare, so its rows get the same total weight as the genuine ones. The features are read
+    several times, so callers with many rows store them first.
     """
     labelled = features.filter(F.col("is_fraud").isin(0, 1))
     total, fraud = labelled.agg(F.count("*"), F.coalesce(F.sum("is_fraud"), F.lit(0))).first()
     if fraud in (0, total):
         return None
     weight = F.when(F.col("is_fraud") == 1, (total - fraud) / fraud).otherwise(1.0)
-    rows = labelled.select("category", *MEASURES, F.col("is_fraud").cast("double").alias("label"), weight.alias("weight"))
+    rows = with_kind(labelled).select("kind", *MEASURES, F.col("is_fraud").cast("double").alias("label"), weight.alias("weight"))
     steps = [
-        FeatureHasher(inputCols=["category"], outputCol="kind", numFeatures=64),
         VectorAssembler(inputCols=[*MEASURES, "kind"], outputCol="features"),
-        RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, weightCol="weight", featureSubsetStrategy="onethird", minInstancesPerNode=5),
+        RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=KINDS, seed=seed, weightCol="weight", featureSubsetStrategy="onethird",
+                               minInstancesPerNode=5),
     ]
     return Pipeline(stages=steps).fit(rows)
 
@@ -67,12 +80,17 @@ def fraud_probability(model: PipelineModel | None, features: DataFrame) -> DataF
     """``(row_index, fraud_probability)`` of every row; 0 if there is no model."""
     if model is None:
         return features.select("row_index", F.lit(0.0).alias("fraud_probability"))
-    return model.transform(features).select("row_index", vector_to_array("probability")[1].alias("fraud_probability"))
+    return model.transform(with_kind(features)).select("row_index", vector_to_array("probability")[1].alias("fraud_probability"))
 
 
 def ranking_quality(scored: DataFrame, score: str, label: str) -> float:
     """Chance that a random fraud scores above a random genuine row, ties counting half; NaN if either is missing."""
     rows = scored.filter(F.col(label).isin(0, 1)).select(F.col(score).cast("double").alias("score"), F.col(label).cast("double").alias("label"))
-    if rows.select("label").distinct().count() < 2:
-        return float("nan")
-    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(rows)
+    # The evaluator sorts and reads its input several times: it gets each score once, with its number of rows.
+    counts = rows.groupBy("score", "label").agg(F.count("*").cast("double").alias("rows")).persist()
+    try:
+        if counts.select("label").distinct().count() < 2:
+            return float("nan")
+        return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", weightCol="rows", numBins=0).evaluate(counts)
+    finally:
+        counts.unpersist()

@@ -14,12 +14,14 @@ from txnrisk.sources.tables import Lake, read_table, write_table
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability of every held-out transaction, by a model learned from the labelled history.
 
-    The run's folder keeps the model (``models/fraud``), the scores and ``gold/model_quality``: the ranking
-    quality of model and rules side by side.
+    The run's folder keeps the features learned from, the model (``models/fraud``), the scores and
+    ``gold/model_quality``: the ranking quality of model and rules side by side.
     """
     lake = Lake(new_run_folder(spark, "fraud-model"))
     latest = latest_merchant_risk(merchant_updates(spark, data_dir))
-    model = fit_fraud_model(model_features(read_input(spark, data_dir, "txn_history"), latest))
+    # Training reads its input several times; stored, the cards' histories are gone through only once.
+    write_table(model_features(read_input(spark, data_dir, "txn_history"), latest), lake.gold("fraud_features"))
+    model = fit_fraud_model(read_table(spark, lake.gold("fraud_features")))
     if model is not None:
         model.save(lake.path("models", "fraud"))
     holdout = read_input(spark, data_dir, "txn_holdout")
