@@ -57,3 +57,11 @@ def test_null_keys_match_nothing(spark):
     lookup = spark.createDataFrame([("a", 1, "x"), (None, 2, "y"), ("a", None, "z")], "k string, n int, found string")
     out = join_lookup(rows, lookup, ["k", "n"], "left").collect()
     assert sorted(map(tuple, out), key=repr) == sorted([("a", 1, "x"), (None, 2, None), ("a", None, None)], key=repr)
+
+
+def test_relationship_check_joins_each_key_once(spark):
+    child = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), ("b",), (None,)], "merchant string")
+    failures = check_relationship(child, "merchant", spark.createDataFrame([("a",), (None,)], "merchant string"), "merchant")
+    assert failures.first()["failures"] == 3
+    assert failures._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti", 1)[1].count("Aggregate") == 2
+    assert check_relationship(child.filter("merchant = 'a'"), "merchant", child, "merchant").first()["failures"] == 0

@@ -33,10 +33,14 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-null ``column`` has no matching ``field`` in ``parent``."""
+    """Child rows whose non-null ``column`` has no matching ``field`` in ``parent``.
+
+    The child's rows are counted by key first, so the join gets each key once.
+    """
     keys = parent.select(F.col(field).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    orphans = join_lookup(child.filter(F.col(column).isNotNull()), keys, [column], "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failures"))
+    asked = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = join_lookup(asked, keys, [column], "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
 
 
 def check_no_negative_amounts(fact: DataFrame) -> DataFrame:
