@@ -74,6 +74,14 @@ def test_scores_do_not_depend_on_lanes_and_windows(monkeypatch):
     assert alone[2] == pytest.approx(total, rel=1e-4)
 
 
+def test_rows_add_up_by_word_whether_frequent_or_rare():
+    rng = np.random.default_rng(3)
+    words = np.concatenate([np.full(100, 7), rng.integers(0, 50, 80), [59]]).astype(np.int32)
+    rows, sums = rng.normal(size=(len(words), 6)), np.ones((60, 6))
+    lm.add_by_word(sums, words, rows)
+    assert sums == pytest.approx(1 + np.array([rows[words == w].sum(axis=0) for w in range(60)]))
+
+
 def test_gradients_equal_differences():
     net = network()
     net = replace(net, **{n: getattr(net, n).astype(np.float64) for n in lm.WEIGHTS})

@@ -44,12 +44,30 @@ WEIGHTS = ("enter", "turn", "to_class", "class_offset", "to_word", "word_offset"
 #: Texts scored side by side, and words after which their probabilities are taken.
 LANES, SCORED_WORDS = 384, 8192
 
+#: Rows and weights worked on at once, so that they stay in the processor's cache; they change no result.
+CACHED_ROWS, CACHED_WEIGHTS = 1024, 32_768
+TINY = np.finfo(np.float32).tiny
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case."""
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def add_by_word(sums: np.ndarray, words: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its word's sum: a frequent word's rows at once, of all other words one row each at a time."""
+    order = np.argsort(words.astype(np.min_scalar_type(len(sums))), kind="stable")  # short numbers are sorted faster
+    counts = np.bincount(words, minlength=len(sums))
+    starts = np.cumsum(counts) - counts
+    frequent = np.flatnonzero(counts > 16)
+    for word in frequent:
+        sums[word] += rows[order[starts[word]:starts[word] + counts[word]]].sum(axis=0)
+    counts[frequent] = 0
+    for k in range(counts.max()):
+        left = np.flatnonzero(counts > k)
+        sums[left] += rows[order[starts[left] + k]]
+
+
 @dataclass
 class Network:
     """Weights: ``enter`` per input word, ``turn`` from state to gates, ``to_class`` and ``to_word`` with their offsets.
@@ -90,50 +108,68 @@ class Network:
 
     def step(self, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state, and what the way back needs. A text starts from an empty state."""
-        state = state * (inputs != self.end)[:, None]
+        state = state.copy()
+        state[inputs == self.end] = 0
         entering, turned = self.enter.take(inputs, axis=0), state @ self.turn
+        # The gates lie apart, as unbroken memory is worked through several times faster than parts of rows.
+        gates = np.empty((2, *state.shape), state.dtype)
+        for k, gate in enumerate(gates):
+            part = slice(k * HIDDEN, (k + 1) * HIDDEN)
+            np.add(entering[:, part], turned[:, part], out=gate)
         # The logistic function by way of tanh, which takes a third of the time.
-        gates = entering[:, :2 * HIDDEN] + turned[:, :2 * HIDDEN]
         gates *= 0.5
         np.tanh(gates, out=gates)
         gates *= 0.5
         gates += 0.5
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+        keep, reset = gates
         new = reset * turned[:, 2 * HIDDEN:]
         new += entering[:, 2 * HIDDEN:]
         np.tanh(new, out=new)
-        return new + keep * (state - new), state, keep, reset, new, turned[:, 2 * HIDDEN:]
+        after = state - new
+        after *= keep
+        after += new
+        return after, state, keep, reset, new, turned[:, 2 * HIDDEN:]
 
     def losses(self, states: np.ndarray, targets: np.ndarray, gradients: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each target; with ``gradients``, adds to them and returns the states' gradient."""
-        groups = np.searchsorted(self.starts, targets, side="right") - 1
+        sizes = np.diff(self.starts, append=self.starts[-1] + 1)
+        groups = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)[targets]
+        # Sorted by class, the rows of a class are a slice.
+        order = np.argsort(groups, kind="stable")
+        groups, targets, states = groups[order], targets[order], states[order]
+        found = np.zeros(len(states), states.dtype)
         back = None if gradients is None else np.zeros_like(states)
+        ones, numbers = np.ones(max(len(states), len(sizes), sizes.max()), states.dtype), np.arange(len(states))
 
-        def choose(rows: np.ndarray | slice, weights: str, offsets: str, part: slice, chosen: np.ndarray) -> np.ndarray:
-            own, matrix = states[rows], getattr(self, weights)[:, part]
-            logits = own @ matrix
-            logits += getattr(self, offsets)[part]
+        def choose(rows: slice, weights: str, offsets: str, part: slice, chosen: np.ndarray) -> None:
+            own, matrix, at = states[rows], getattr(self, weights)[:, part], numbers[:len(chosen)]
+            shares = own @ matrix
+            shares += getattr(self, offsets)[part]
             # States lie between -1 and 1, so one maximum serves all rows; a row far below it must not divide by zero.
-            logits -= logits.max()
-            shares = np.exp(logits)
-            total = np.maximum(shares @ np.ones(shares.shape[1], np.float32), np.finfo(np.float32).tiny)
-            at = np.arange(len(own))
-            found = logits[at, chosen] - np.log(total)
+            shares -= shares.max()
+            wanted = shares[at, chosen]
+            np.exp(shares, out=shares)
+            total = np.maximum(shares @ ones[:shares.shape[1]], TINY)
+            found[rows] += wanted - np.log(total)
             if gradients is not None:
                 shares /= total[:, None]
                 shares[at, chosen] -= 1
                 gradients[weights][:, part] += own.T @ shares
-                gradients[offsets][part] += shares.sum(axis=0)
+                gradients[offsets][part] += ones[:len(own)] @ shares
                 back[rows] += shares @ matrix.T
-            return found
 
-        result = choose(slice(None), "to_class", "class_offset", slice(None), groups)
-        order = np.argsort(groups, kind="stable")
-        ends = np.searchsorted(groups[order], np.arange(len(self.starts) + 1))
-        for k, (low, high) in enumerate(zip(self.starts[:-1], self.starts[1:], strict=True)):
-            if ends[k] < ends[k + 1] and high - low > 1:
-                rows = order[ends[k]:ends[k + 1]]
-                result[rows] += choose(rows, "to_word", "word_offset", slice(low, high), targets[rows] - low)
+        for start in range(0, len(states), CACHED_ROWS):
+            rows = slice(start, start + CACHED_ROWS)
+            choose(rows, "to_class", "class_offset", slice(None), groups[rows])
+        ends = np.searchsorted(groups, np.arange(len(sizes) + 1))
+        for k, low in enumerate(self.starts[:-1]):
+            if ends[k] < ends[k + 1] and sizes[k] > 1:
+                rows = slice(ends[k], ends[k + 1])
+                choose(rows, "to_word", "word_offset", slice(low, low + sizes[k]), targets[rows] - low)
+        result = np.empty_like(found)
+        result[order] = found
+        if back is not None:
+            back[order] = back.copy()
         return result, back
 
     def train(self, streams: Iterable[np.ndarray], rate: float) -> None:
@@ -154,18 +190,20 @@ class Network:
                 number += 1
                 part = slice(start, start + TRAIN_WINDOW)
                 state, gradients = self.slopes(state, inputs[part], targets[part], len(tokens) - start * lanes)
-                for name, (mean, square) in means.items():
-                    slope = gradients[name]
-                    slope /= lanes
-                    mean += 0.1 * (slope - mean)
-                    slope *= slope
-                    square += 0.01 * (slope - square)
-                    np.sqrt(square, out=slope)
-                    slope *= (1 - 0.99**number) ** -0.5
-                    slope += 1e-6
-                    np.divide(mean, slope, out=slope)
-                    slope *= rate / (1 - 0.9**number)
-                    getattr(self, name)[...] -= slope
+                for name, averages in means.items():
+                    arrays = [x.reshape(-1) for x in (*averages, gradients[name], getattr(self, name))]
+                    for first in range(0, len(arrays[0]), CACHED_WEIGHTS):
+                        mean, square, slope, weights = (x[first:first + CACHED_WEIGHTS] for x in arrays)
+                        slope /= lanes
+                        mean += 0.1 * (slope - mean)
+                        slope *= slope
+                        square += 0.01 * (slope - square)
+                        np.sqrt(square, out=slope)
+                        slope *= (1 - 0.99**number) ** -0.5
+                        slope += 1e-6
+                        np.divide(mean, slope, out=slope)
+                        slope *= rate / (1 - 0.9**number)
+                        weights -= slope
 
     def slopes(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """State after a window of steps, and the gradients of the first ``count`` targets' log-loss."""
@@ -181,18 +219,25 @@ class Network:
         for t in reversed(range(len(inputs))):
             _, before, keep, reset, new, turned = trace[t]
             wanted = back[t] + later
-            open_part = wanted * (1 - keep)
-            to_new = open_part * (1 - new * new)
-            entered[t, :, :HIDDEN] = open_part * keep * (before - new)
-            entered[t, :, HIDDEN:2 * HIDDEN] = to_new * turned * reset * (1 - reset)
+            later = wanted * keep
+            wanted -= later
+            to_keep = before - new
+            to_keep *= keep
+            to_keep *= wanted
+            to_new = new * new
+            to_new *= wanted
+            np.subtract(wanted, to_new, out=to_new)
             entered[t, :, 2 * HIDDEN:] = to_new
-            to_turned = entered[t].copy()
-            to_turned[:, 2 * HIDDEN:] *= reset
+            to_new *= reset
+            to_reset = 1 - reset
+            to_reset *= to_new
+            to_reset *= turned
+            to_turned = np.concatenate([to_keep, to_reset, to_new], axis=1)
+            entered[t, :, :2 * HIDDEN] = to_turned[:, :2 * HIDDEN]
             gradients["turn"] += before.T @ to_turned
-            later = (wanted * keep + to_turned @ self.turn.T) * (inputs[t] != self.end)[:, None]
-        order = np.argsort(inputs, axis=None, kind="stable")
-        words, starts = np.unique(inputs.ravel()[order], return_index=True)
-        gradients["enter"][words] = np.add.reduceat(entered.reshape(-1, 3 * HIDDEN)[order], starts)
+            later += to_turned @ self.turn.T
+            later[inputs[t] == self.end] = 0
+        add_by_word(gradients["enter"], inputs.ravel(), entered.reshape(-1, 3 * HIDDEN))
         return state, gradients
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
